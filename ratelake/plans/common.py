@@ -80,3 +80,39 @@ def load_kept(spark: SparkSession, data_dir: str, base: DataFrame | None = None)
     lo, hi = prepare.scale_values(base)
     kept = prepare.clean_new_ratings(read_table(spark, data_dir, SUBMITTED_RATINGS), lo, hi)
     return kept, lo, hi
+
+
+def als_ctes(train: str, epochs: int = 10, reg_i: float = 10, reg_u: float = 15) -> str:
+    """Bias ALS unrolled into SQL common table expressions over the view ``train``.
+
+    Defines ``als_mu(mu)``, ``als_items(item_id, bias)`` and ``als_users(user_id, bias)``.
+    """
+    parts = [f"als_mu AS (SELECT avg(rating) AS mu FROM {train})"]
+    prev = None
+    for k in range(1, epochs + 1):
+        if prev is None:
+            parts.append(
+                f"bi{k} AS (SELECT item_id, sum(rating - mu) / ({reg_i} + count(*)) AS bias "
+                f"FROM {train}, als_mu GROUP BY item_id)"
+            )
+        else:
+            parts.append(
+                f"bi{k} AS (SELECT t.item_id, sum(t.rating - mu - u.bias) / ({reg_i} + count(*)) AS bias "
+                f"FROM {train} t JOIN {prev} u ON t.user_id = u.user_id, als_mu GROUP BY t.item_id)"
+            )
+        parts.append(
+            f"bu{k} AS (SELECT t.user_id, sum(t.rating - mu - i.bias) / ({reg_u} + count(*)) AS bias "
+            f"FROM {train} t JOIN bi{k} i ON t.item_id = i.item_id, als_mu GROUP BY t.user_id)"
+        )
+        prev = f"bu{k}"
+    parts.append(f"als_items AS (SELECT item_id, bias FROM bi{epochs})")
+    parts.append(f"als_users AS (SELECT user_id, bias FROM bu{epochs})")
+    return ",\n".join(parts)
+
+
+def score_sql(user: str, item: str) -> str:
+    """SQL expression of a clipped, rounded bias-model score; needs als_mu and scale in scope."""
+    return (
+        f"round(least(greatest((SELECT mu FROM als_mu) + coalesce({user}, 0) + coalesce({item}, 0), "
+        f"(SELECT min_rating FROM scale)), (SELECT max_rating FROM scale)), 6)"
+    )
