@@ -78,7 +78,7 @@ def _read_progress(spark, state_dir: str):
     return max(rows, key=lambda r: r["epoch"])
 
 
-def fit_als(
+def iterate_als(
     train: DataFrame,
     epochs: int = 10,
     reg_i: float = 10.0,
@@ -87,19 +87,11 @@ def fit_als(
     max_rating: float | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     checkpoint_interval: int = 5,
-    on_epoch: EpochHook | None = None,
     state_dir: str | None = None,
     stop_after: int | None = None,
     lr: float | None = None,
-) -> RatingModel:
-    """Fit the bias model on (user_id, item_id, rating) rows.
-
-    ``min_rating``/``max_rating`` give the scale predictions are clipped to
-    (default: the training rows' own range).  With ``state_dir`` every epoch
-    is committed there and a later call with the same folder continues from
-    the last committed epoch; ``stop_after`` ends a run early after that
-    epoch, as an interruption would.
-    """
+):
+    """Yield the model after each finished epoch (see ``fit_als``)."""
     spark = train.sparkSession
     checkpoint_root(spark)
     epochs = int(epochs)
@@ -124,8 +116,9 @@ def fit_als(
     def model_of(u: DataFrame, i: DataFrame, k: int) -> RatingModel:
         return RatingModel("als", mu, lo, hi, u, i, k, lr, 0, n_users, n_items)
 
+    if users is not None and start >= epochs:
+        yield start, model_of(users, items, start)
     held: list[DataFrame] = []
-    last = start
     for epoch in range(start + 1, epochs + 1):
         if stop_after is not None and epoch > stop_after:
             break
@@ -139,7 +132,7 @@ def fit_als(
             )
             items = spark.read.parquet(f"{state_dir}/epoch={epoch}/items")
             users = spark.read.parquet(f"{state_dir}/epoch={epoch}/users")
-            keep = []
+            keep: list[DataFrame] = []
         elif epoch % checkpoint_interval == 0 or epoch == epochs:
             items = new_items.checkpoint(eager=True)
             users = new_users.checkpoint(eager=True)
@@ -150,18 +143,50 @@ def fit_als(
             keep = [new_items, new_users]
         for old in held:
             old.unpersist()
-        held = keep + ([] if keep else [new_items, new_users])
-        if not keep:
-            for df in held:
-                df.unpersist()
+        if keep:
+            held = keep
+        else:
+            new_items.unpersist()
+            new_users.unpersist()
             held = []
-        last = epoch
-        if on_epoch is not None:
-            on_epoch(epoch, model_of(users, items, epoch))
+        yield epoch, model_of(users, items, epoch)
 
     if users is None:
         items = ratings.select("item_id").distinct().withColumn("bias", F.lit(0.0))
         users = ratings.select("user_id").distinct().withColumn("bias", F.lit(0.0))
+        yield 0, model_of(users, items, 0)
     else:
         ratings.unpersist()
-    return model_of(users, items, last)
+
+
+def fit_als(
+    train: DataFrame,
+    epochs: int = 10,
+    reg_i: float = 10.0,
+    reg_u: float = 15.0,
+    min_rating: float | None = None,
+    max_rating: float | None = None,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    checkpoint_interval: int = 5,
+    on_epoch: EpochHook | None = None,
+    state_dir: str | None = None,
+    stop_after: int | None = None,
+    lr: float | None = None,
+) -> RatingModel:
+    """Fit the bias model on (user_id, item_id, rating) rows.
+
+    ``min_rating``/``max_rating`` give the scale predictions are clipped to
+    (default: the training rows' own range).  With ``state_dir`` every epoch
+    is committed there and a later call with the same folder continues from
+    the last committed epoch; ``stop_after`` ends a run early after that
+    epoch, as an interruption would.  ``lr`` is recorded but unused: least
+    squares has no learning rate.
+    """
+    model = None
+    for epoch, model in iterate_als(
+        train, epochs, reg_i, reg_u, min_rating, max_rating, broadcast_rows, checkpoint_interval,
+        state_dir, stop_after, lr,
+    ):
+        if on_epoch is not None and epoch > 0:
+            on_epoch(epoch, model)
+    return model

@@ -206,12 +206,7 @@ def genre_shares(hist: DataFrame) -> DataFrame:
 
 def genre_pivot(hist: DataFrame, genre_list: list[str]) -> DataFrame:
     """The genre histogram as a matrix: a row per (user, bin), a column per genre."""
-    return (
-        hist.groupBy("user_id", "bin_lo")
-        .pivot("genre", sorted(genre_list))
-        .agg(F.sum("n"))
-        .na.fill(0, subset=sorted(genre_list))
-    )
+    return hist.groupBy("user_id", "bin_lo").pivot("genre", sorted(genre_list)).agg(F.sum("n")).na.fill(0)
 
 
 def empty_like(spark: SparkSession, schema: str) -> DataFrame:

@@ -122,12 +122,12 @@ ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY predi
 SELECT r.user_id, r.rank, r.item_id{select_extra}, r.prediction FROM ranked r {join_extra} WHERE r.rank <= 10"""
 
 
-_REPRESENTATIVE_CTE = """SELECT DISTINCT user_id FROM (
+REPRESENTATIVE_USERS_CTE = """SELECT DISTINCT user_id FROM (
   SELECT user_id, row_number() OVER (PARTITION BY th ORDER BY degree DESC, user_id) AS rn FROM
     (SELECT unnest(range(10, 100, 10)) AS th) t JOIN
     (SELECT user_id, count(*) AS degree FROM base GROUP BY user_id) d ON d.degree < t.th) WHERE rn = 1"""
 
-RECOMMEND_SQL = _ALS_BASE + _top_sql(_REPRESENTATIVE_CTE, "base")
+RECOMMEND_SQL = _ALS_BASE + _top_sql(REPRESENTATIVE_USERS_CTE, "base")
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

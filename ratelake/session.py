@@ -17,9 +17,10 @@ from pyspark.sql import SparkSession
 STORE_CONF = "spark.ratelake.storeDir"
 
 
-def build_session(master: str | None = None, partitions: int = 8, app: str = "ratelake") -> SparkSession:
+def build_session(master: str | None = None, partitions: int = 8, app: str = "ratelake",
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with settings suited to these jobs."""
-    builder = SparkSession.builder.appName(app)
+    builder = SparkSession.builder.appName(app).config("spark.driver.memory", driver_memory)
     if master:
         builder = builder.master(master)
     return (
