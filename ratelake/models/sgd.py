@@ -195,6 +195,7 @@ def fit_sgd(
     updater = make_cell_updater(mu, float(lr), float(reg), int(n_factors))
     held: list[DataFrame] = []
     for epoch in range(1, epochs + 1):
+        start_params = params
         for s in range(b):
             cell = rows.where(F.col("stratum") == s).select(
                 F.col("ub").alias("g"), "user_id", F.col("shard").alias("ushard"), "item_id", "rating", "ord"
@@ -211,13 +212,15 @@ def fit_sgd(
             params = params.persist(StorageLevel.MEMORY_AND_DISK)
             params.count()
             for old in held:
-                old.unpersist()
+                if old is not start_params:
+                    old.unpersist()
             held = [params]
         if has_shards:
-            params = _mix_shards(params, n_factors).persist(StorageLevel.MEMORY_AND_DISK)
-            params.count()
-            for old in held:
+            mixed = _mix_shards(params, start_params, n_factors).persist(StorageLevel.MEMORY_AND_DISK)
+            mixed.count()
+            for old in held + [start_params]:
                 old.unpersist()
+            params = mixed
             held = [params]
         if epoch % checkpoint_interval == 0 or epoch == epochs:
             params = params.checkpoint(eager=True)
@@ -235,28 +238,29 @@ def fit_sgd(
     return RatingModel(alg, mu, lo, hi, user_tab, item_tab, epochs, float(lr), int(n_factors))
 
 
-def _mix_shards(params: DataFrame, n_factors: int) -> DataFrame:
-    """Replace the shard copies of each user by their mean."""
-    users = params.where(F.col("side") == "u")
+def _mix_shards(params: DataFrame, before: DataFrame, n_factors: int) -> DataFrame:
+    """Merge the shard copies of each hot user: start value plus the sum of every copy's change.
+
+    Each shard applied the updates of its own ratings to the same start value,
+    so adding up the changes approximates applying them all in sequence.
+    """
+    users = params.where(F.col("side") == "u").withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("id")))
     items = params.where(F.col("side") != "u")
-    n_sh = F.count(F.lit(1)).over(Window.partitionBy("id"))
-    users = users.withColumn("_n", n_sh)
     single = users.where(F.col("_n") == 1).drop("_n")
-    multi = users.where(F.col("_n") > 1).drop("_n")
+    old = before.where(F.col("side") == "u").select(
+        "id", "shard", F.col("bias").alias("_b0"), F.col("factors").alias("_f0")
+    )
+    multi = users.where(F.col("_n") > 1).drop("_n").join(old, ["id", "shard"])
+    aggs = [F.first("_b0").alias("_b0"), F.sum(F.col("bias") - F.col("_b0")).alias("_db"),
+            F.collect_list("shard").alias("shards")]
     if n_factors:
-        agg = multi.groupBy("id").agg(
-            F.avg("bias").alias("bias"),
-            F.collect_list("shard").alias("shards"),
-            *[F.avg(F.col("factors")[k]).alias(f"f{k}") for k in range(n_factors)],
-        )
-        mixed = agg.select(
-            F.lit("u").alias("side"), "id", F.explode("shards").alias("shard"), "bias",
-            F.array(*[F.col(f"f{k}") for k in range(n_factors)]).alias("factors"),
-        )
+        aggs += [F.first(F.col("_f0")[k]).alias(f"s{k}") for k in range(n_factors)]
+        aggs += [F.sum(F.col("factors")[k] - F.col("_f0")[k]).alias(f"d{k}") for k in range(n_factors)]
+        factors = F.array(*[F.col(f"s{k}") + F.col(f"d{k}") for k in range(n_factors)])
     else:
-        agg = multi.groupBy("id").agg(F.avg("bias").alias("bias"), F.collect_list("shard").alias("shards"))
-        mixed = agg.select(
-            F.lit("u").alias("side"), "id", F.explode("shards").alias("shard"), "bias",
-            F.array().cast("array<double>").alias("factors"),
-        )
-    return single.unionByName(mixed).unionByName(items)
+        factors = F.array().cast("array<double>")
+    merged = multi.groupBy("id").agg(*aggs).select(
+        F.lit("u").alias("side"), "id", F.explode("shards").alias("shard"),
+        (F.col("_b0") + F.col("_db")).alias("bias"), factors.alias("factors"),
+    )
+    return single.unionByName(merged).unionByName(items)

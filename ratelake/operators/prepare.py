@@ -138,7 +138,7 @@ def parsed_entries(submitted: DataFrame) -> DataFrame:
     )
 
 
-def _on_scale(rating: Column, min_rating: float, max_rating: float) -> Column:
+def on_scale(rating: Column, min_rating: float, max_rating: float) -> Column:
     lo, hi = F.lit(float(min_rating)), F.lit(float(max_rating))
     steps = (rating - lo) * 2
     return (rating >= lo) & (rating <= hi) & (steps == F.floor(steps))
@@ -162,7 +162,7 @@ def clean_new_ratings(submitted: DataFrame, min_rating: float, max_rating: float
     per-(submission, item) aggregate.
     """
     last = _last_entries(parsed_entries(submitted))
-    return last.where((F.col("rating") != 0.0) & _on_scale(F.col("rating"), min_rating, max_rating)).select(
+    return last.where((F.col("rating") != 0.0) & on_scale(F.col("rating"), min_rating, max_rating)).select(
         "submission_id", "user_id", "item_id", "rating"
     )
 
@@ -190,7 +190,7 @@ def dropped_entries(submitted: DataFrame, min_rating: float, max_rating: float)
             "rating_text",
             F.when(F.col("seq") < F.col("last_seq"), "superseded")
             .when(F.col("rating") == 0.0, "unrated")
-            .when(~_on_scale(F.col("rating"), min_rating, max_rating), "off_scale")
+            .when(~on_scale(F.col("rating"), min_rating, max_rating), "off_scale")
             .alias("reason"),
         )
         .where(F.col("reason").isNotNull())

@@ -210,3 +210,79 @@ def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
 BEST_TRIAL_SQL = _TRIALS + """, best AS (SELECT * FROM trials ORDER BY rmse, trial LIMIT 1)
 SELECT 'als' AS scope, 'als' AS alg, trial, CAST(epoch AS INTEGER) AS n_epochs, 0.005 AS lr, rmse FROM best
 UNION ALL SELECT 'all', 'als', trial, CAST(epoch AS INTEGER), 0.005, rmse FROM best"""
+
+
+# --- copying a user and predicting the rest of that user -----------------------
+
+
+def _clone_scores(spark: SparkSession, data_dir: str, request_id: int | None) -> DataFrame:
+    from ratelake.sources.tables import COPY_PICKS, read_table
+    from pyspark.sql import Window
+
+    base = load_base(spark, data_dir)
+    lo, hi = prepare.scale_values(base)
+    picks = read_table(spark, data_dir, COPY_PICKS)
+    if request_id is not None:
+        picks = picks.where(F.col("request_id") == F.lit(request_id))
+    copies = prepare.clone_user(base, picks).checkpoint(eager=True)
+    model = fit_als(prepare.add_ratings(base, copies), 10, min_rating=lo, max_rating=hi)
+    holdout = prepare.holdout_items(base, picks)
+    clones = picks.select("request_id", "clone_user_id").distinct()
+    pairs = holdout.join(clones, "request_id").select(
+        "request_id", F.col("clone_user_id").alias("user_id"), "item_id", "rating"
+    )
+    scored = predict(model, pairs)
+    err = F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)).over(Window.partitionBy("request_id")))
+    return scored.withColumn("rmse", err)
+
+
+def clone_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy each request's picks to its new user, fit once, and score the source's other items."""
+    return _clone_scores(spark, data_dir, None).select("request_id", "item_id", "rating", "prediction", "rmse")
+
+
+def first_request(spark: SparkSession, data_dir: str) -> int | None:
+    from ratelake.sources.tables import COPY_PICKS, read_table
+
+    return read_table(spark, data_dir, COPY_PICKS).agg(F.min("request_id")).first()[0]
+
+
+def clone_evaluation(spark: SparkSession, data_dir: str, request_id: int | None = None) -> DataFrame:
+    """One copy request (default: the first): fit on base plus that copy, score the uncopied items."""
+    from ratelake.plans.common import load_items
+
+    rid = request_id if request_id is not None else first_request(spark, data_dir)
+    scored = _clone_scores(spark, data_dir, rid)
+    names = load_items(spark, data_dir).select("item_id", F.col("title").alias("name"))
+    return scored.join(names, "item_id", "left").select("item_id", "name", "rating", "prediction", "rmse")
+
+
+def _clone_sql(one_request: bool) -> str:
+    picks = "(SELECT * FROM copy_picks WHERE request_id = (SELECT min(request_id) FROM copy_picks))" \
+        if one_request else "copy_picks"
+    head = with_ctes(
+        BASE_CTE,
+        SCALE_CTE,
+        f"picks AS (SELECT DISTINCT request_id, source_user_id, clone_user_id, item_id FROM {picks})",
+        """copies AS (SELECT p.clone_user_id AS user_id, b.item_id, b.rating FROM base b
+  JOIN picks p ON b.user_id = p.source_user_id AND b.item_id = p.item_id)""",
+        "working AS (SELECT user_id, item_id, rating FROM base UNION ALL SELECT * FROM copies)",
+        als_ctes("working"),
+        """hold AS (SELECT DISTINCT r.request_id, r.clone_user_id, b.item_id, b.rating
+  FROM base b JOIN (SELECT DISTINCT request_id, source_user_id, clone_user_id FROM picks) r
+  ON b.user_id = r.source_user_id
+  WHERE NOT EXISTS (SELECT 1 FROM picks p WHERE p.request_id = r.request_id AND p.item_id = b.item_id))""",
+        f"""scored AS (SELECT h.request_id, h.item_id, h.rating, {score_sql('u.bias', 'i.bias')} AS prediction
+  FROM hold h LEFT JOIN als_users u ON h.clone_user_id = u.user_id LEFT JOIN als_items i ON h.item_id = i.item_id)""",
+    )
+    return head
+
+
+CLONE_EVALUATIONS_SQL = _clone_sql(False) + """SELECT request_id, item_id, rating, prediction,
+  sqrt(avg(power(rating - prediction, 2)) OVER (PARTITION BY request_id)) AS rmse FROM scored"""
+
+CLONE_EVALUATION_SQL = _clone_sql(True) + """, named AS (SELECT s.*, it.title AS name FROM scored s
+  LEFT JOIN (SELECT item_id, title FROM (SELECT item_id, title, row_number() OVER (PARTITION BY item_id
+    ORDER BY title ASC NULLS LAST, genres ASC NULLS LAST, release_year ASC NULLS LAST) AS rn
+    FROM item_meta WHERE item_id IS NOT NULL) WHERE rn = 1) it USING (item_id))
+SELECT item_id, name, rating, prediction, sqrt(avg(power(rating - prediction, 2)) OVER ()) AS rmse FROM named"""

@@ -38,9 +38,18 @@ ENRICHED_SQL = with_ctes(BASE_CTE, ITEMS_CTE) + """SELECT b.user_id, b.item_id,
 FROM base b LEFT JOIN items i USING (item_id)"""
 
 
-def clean_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid new ratings from the web form: last choice per item, unrated and invalid dropped."""
-    kept, _, _ = load_kept(spark, data_dir)
+def clean_new_ratings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Valid new ratings from the web form: last choice per item, unrated and invalid dropped.
+
+    Entries that do not become ratings are stored with their reason.
+    """
+    from ratelake.session import fresh_folder
+
+    root = root or fresh_folder(spark, "form")
+    base = load_base(spark, data_dir)
+    kept, lo, hi = load_kept(spark, data_dir, base)
+    prepare.dropped_entries(read_table(spark, data_dir, SUBMITTED_RATINGS), lo, hi).write.mode(
+        "overwrite").parquet(f"{root}/form/dropped")
     return kept
 
 

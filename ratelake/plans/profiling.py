@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratelake.operators import prepare, profile
 from ratelake.plans.common import BASE_CTE, ITEMS_CTE, load_base, load_items, load_raw_ratings, with_ctes
+from ratelake.session import fresh_folder
 from ratelake.sources.tables import ITEM_META, read_table
 
 _BASE = with_ctes(BASE_CTE)
@@ -186,9 +187,16 @@ SELECT
   (SELECT count(*) FROM meta WHERE has_genre = 0) AS null_genre_items"""
 
 
-def dedupe_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly one metadata row per item, chosen deterministically."""
-    return load_items(spark, data_dir)
+def dedupe_catalog(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Exactly one metadata row per item, chosen deterministically.
+
+    The ids that had conflicting rows are stored beside the chosen rows.
+    """
+    root = root or fresh_folder(spark, "catalog")
+    meta = read_table(spark, data_dir, ITEM_META)
+    prepare.conflicting_item_ids(meta).write.mode("overwrite").parquet(f"{root}/catalog/conflicting_ids")
+    prepare.chosen_items(meta).write.mode("overwrite").parquet(f"{root}/catalog/items")
+    return spark.read.parquet(f"{root}/catalog/items")
 
 
 DEDUPE_CATALOG_SQL = with_ctes(ITEMS_CTE) + "SELECT item_id, title, genres, release_year FROM items"
@@ -261,9 +269,21 @@ cells AS (SELECT CAST(r AS INTEGER) AS row_cell, CAST(cc AS INTEGER) AS col_cell
 SELECT cells.row_cell, cells.col_cell, coalesce(c.n, 0) AS n FROM cells LEFT JOIN c USING (row_cell, col_cell)"""
 
 
-def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, distinct pairs, rating range and density of a rating set, in one row."""
-    return profile.profile_row(load_base(spark, data_dir))
+def profile_dataset(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Counts, distinct pairs, rating range and density of a rating set, in one row.
+
+    The distributions behind it are stored: ratings per value, user and item
+    degree distributions, and both sides' bucket counts with shares.
+    """
+    root = root or fresh_folder(spark, "profile")
+    base = load_base(spark, data_dir)
+    profile.rating_counts(base).write.mode("overwrite").parquet(f"{root}/profile/rating_counts")
+    profile.degree_distribution(base, "user_id", "n_users").write.mode("overwrite").parquet(
+        f"{root}/profile/user_degree_distribution")
+    profile.degree_distribution(base, "item_id", "n_items").write.mode("overwrite").parquet(
+        f"{root}/profile/item_degree_distribution")
+    profile.degree_bucket_shares(spark, base).write.mode("overwrite").parquet(f"{root}/profile/bucket_shares")
+    return profile.profile_row(base)
 
 
 PROFILE_DATASET_SQL = _BASE + """SELECT count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,

@@ -30,6 +30,8 @@ from ratelake.plans.common import (
     score_sql,
     with_ctes,
 )
+from ratelake.session import fresh_folder
+from ratelake.sources import store
 from ratelake.sources.tables import COPY_PICKS, read_table
 
 
@@ -100,14 +102,31 @@ FROM pairs p LEFT JOIN als_users u ON p.user_id = u.user_id LEFT JOIN als_items
 # --- top-N ------------------------------------------------------------------
 
 
-def recommend(spark: SparkSession, data_dir: str, users: list[int] | None = None, n: int = 10) -> DataFrame:
-    """Top-10 unrated items for a set of existing users (default: representative users)."""
+def store_outputs(root: str, model: RatingModel, scored: DataFrame, top: DataFrame) -> None:
+    """Store scored candidates, the top-N and the score histogram under the model's algorithm."""
+    scored = scored.checkpoint(eager=True)
+    store.write_results(scored, root, "scored_candidates", model.alg)
+    store.write_results(top, root, "top_n", model.alg)
+    store.write_results(R.prediction_histogram(scored), root, "score_histogram", model.alg)
+
+
+def recommend(spark: SparkSession, data_dir: str, users: list[int] | None = None, n: int = 10,
+              root: str | None = None) -> DataFrame:
+    """Top-10 unrated items for a set of existing users (default: representative users).
+
+    All scored candidates, the top 10 and the score histogram are stored
+    under the algorithm.
+    """
+    root = root or fresh_folder(spark, "recommend")
     fitted = fit_on_base(spark, data_dir)
     targets = (
         spark.createDataFrame([(int(u),) for u in users], "user_id bigint") if users is not None
         else default_users(fitted.base)
-    )
-    return R.top_n_bias(fitted.model, targets, fitted.base, n).select("user_id", "rank", "item_id", "prediction")
+    ).join(fitted.model.users.select("user_id"), "user_id", "left_semi")
+    top = R.top_n_bias(fitted.model, targets, fitted.base, n).select("user_id", "rank", "item_id", "prediction")
+    scored = R.score_candidates(fitted.model, R.unrated_items(fitted.base, targets))
+    store_outputs(root, fitted.model, scored, top)
+    return store.read_results(spark, root, "top_n", "als", "user_id bigint").drop("alg")
 
 
 def _top_sql(targets_cte: str, train: str, select_extra: str = "", join_extra: str = "") -> str:
@@ -130,11 +149,15 @@ REPRESENTATIVE_USERS_CTE = """SELECT DISTINCT user_id FROM (
 RECOMMEND_SQL = _ALS_BASE + _top_sql(REPRESENTATIVE_USERS_CTE, "base")
 
 
-def recommend_all_users(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Top-10 unrated items for every user of the base ratings."""
+def recommend_all_users(spark: SparkSession, data_dir: str, n: int = 10, root: str | None = None) -> DataFrame:
+    """Top-10 unrated items for every user of the base ratings; model and lists are stored."""
+    root = root or fresh_folder(spark, "recommend-all")
     fitted = fit_on_base(spark, data_dir)
+    store.save_model(fitted.model, root, "main")
     users = fitted.base.select("user_id").distinct()
-    return R.top_n_bias(fitted.model, users, fitted.base, n).select("user_id", "rank", "item_id", "prediction")
+    top = R.top_n_bias(fitted.model, users, fitted.base, n).select("user_id", "rank", "item_id", "prediction")
+    store.write_results(top, root, "top_n", fitted.model.alg)
+    return store.read_results(spark, root, "top_n", "als", "user_id bigint").drop("alg")
 
 
 _ALS_WORKING = with_ctes(BASE_CTE, SCALE_CTE, KEPT_CTE, WORKING_CTE, ITEMS_CTE, als_ctes("working"))
@@ -154,11 +177,21 @@ TOP_N_SQL = _ALS_WORKING + _top_sql(
 )
 
 
-def new_user_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Add the form submissions as new users, fit, and rank each new user's top 10."""
+def new_user_recommendations(spark: SparkSession, data_dir: str, n: int = 10, root: str | None = None) -> DataFrame:
+    """Add the form submissions as new users, fit, and rank each new user's top 10.
+
+    Stored: the added ratings (the working set is the base ratings plus
+    these), the model, all scored candidates, the top 10 and the score
+    histogram, under the algorithm.
+    """
+    root = root or fresh_folder(spark, "new-users")
     fitted = fit_on_working_set(spark, data_dir)
-    top = R.top_n_bias(fitted.model, fitted.kept, fitted.training, n)
-    return top.select("user_id", "rank", "item_id", "prediction")
+    fitted.kept.write.mode("overwrite").parquet(f"{root}/datasets/main/added")
+    store.save_model(fitted.model, root, "main")
+    top = R.top_n_bias(fitted.model, fitted.kept, fitted.training, n).select("user_id", "rank", "item_id", "prediction")
+    scored = R.score_candidates(fitted.model, R.unrated_items(fitted.training, fitted.kept))
+    store_outputs(root, fitted.model, scored, top)
+    return store.read_results(spark, root, "top_n", "als", "user_id bigint").drop("alg")
 
 
 NEW_USER_RECOMMENDATIONS_SQL = _ALS_WORKING + _top_sql("SELECT DISTINCT user_id FROM kept", "working")
@@ -276,11 +309,22 @@ def genre_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.genre_pivot(hist, genres)
 
 
-def recommend_by_genre(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Each new user's top 10 with the item's genre tokens."""
+def recommend_by_genre(spark: SparkSession, data_dir: str, n: int = 10, root: str | None = None) -> DataFrame:
+    """Each new user's top 10 with the item's genre tokens.
+
+    Stored: the score histogram, the genre histogram and shares, and every
+    scored candidate with both its score and its bin.
+    """
+    root = root or fresh_folder(spark, "by-genre")
     fitted = fit_on_working_set(spark, data_dir)
     top = R.top_n_bias(fitted.model, fitted.kept, fitted.training, n)
     genres = prepare.item_genres(load_items(spark, data_dir))
+    scored = R.score_candidates(fitted.model, R.unrated_items(fitted.training, fitted.kept)).checkpoint(eager=True)
+    store.write_results(R.with_bins(scored).drop("_lo", "_hi"), root, "scored_candidates", "als")
+    store.write_results(R.prediction_histogram(scored), root, "score_histogram", "als")
+    hist = R.genre_histogram(scored, genres).checkpoint(eager=True)
+    store.write_results(hist, root, "genre_histogram", "als")
+    store.write_results(R.genre_shares(hist), root, "genre_shares", "als")
     return top.join(genres, "item_id", "left").select(
         "user_id", "rank", "item_id",
         F.coalesce(F.col("genres"), F.array(F.lit("No genre"))).alias("genres"), "prediction",
