@@ -13,9 +13,9 @@ one row per (task, key).  A hot user or item therefore never sits whole in
 one task.  Above the limit the join is left to Catalyst (sort-merge, with
 adaptive skew splitting).
 
-Each epoch's tables are cached, and every few epochs they are written as a
-reliable checkpoint, which keeps plans short and bounds the recomputation an
-executor loss can cause.  A fit can also keep its state in a folder, written
+The user table is written as a reliable checkpoint every epoch and the item
+table every ``checkpoint_interval`` epochs (and at the end), which keeps
+plans short and bounds the recomputation an executor loss can cause.  A fit can also keep its state in a folder, written
 after every epoch, so a stopped run resumes from its last finished epoch.
 """
 
@@ -86,7 +86,7 @@ def iterate_als(
     min_rating: float | None = None,
     max_rating: float | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    checkpoint_interval: int = 5,
+    checkpoint_interval: int = 10,
     state_dir: str | None = None,
     stop_after: int | None = None,
     lr: float | None = None,
@@ -124,6 +124,7 @@ def iterate_als(
             break
         new_items = _item_step(ratings, mu, users, n_users, reg_i, broadcast_rows).persist()
         new_users = _user_step(ratings, mu, new_items, n_items, reg_u, broadcast_rows).persist()
+        last = epoch == epochs or (stop_after is not None and epoch == stop_after)
         if state_dir is not None:
             new_items.write.mode("overwrite").parquet(f"{state_dir}/epoch={epoch}/items")
             new_users.write.mode("overwrite").parquet(f"{state_dir}/epoch={epoch}/users")
@@ -133,22 +134,23 @@ def iterate_als(
             items = spark.read.parquet(f"{state_dir}/epoch={epoch}/items")
             users = spark.read.parquet(f"{state_dir}/epoch={epoch}/users")
             keep: list[DataFrame] = []
-        elif epoch % checkpoint_interval == 0 or epoch == epochs:
-            items = new_items.checkpoint(eager=True)
-            users = new_users.checkpoint(eager=True)
-            keep = []
         else:
-            new_users.count()
-            items, users = new_items, new_users
-            keep = [new_items, new_users]
+            # The user table is cut from its lineage every epoch (its plan
+            # would otherwise nest every earlier epoch); the item table only
+            # depends on it and stays cached until the next epoch.
+            users = new_users.checkpoint(eager=True)
+            if last or epoch % checkpoint_interval == 0:
+                items = new_items.checkpoint(eager=True)
+                keep = []
+            else:
+                items = new_items
+                keep = [new_items]
         for old in held:
             old.unpersist()
-        if keep:
-            held = keep
-        else:
+        if new_items not in keep:
             new_items.unpersist()
-            new_users.unpersist()
-            held = []
+        new_users.unpersist()
+        held = keep
         yield epoch, model_of(users, items, epoch)
 
     if users is None:
@@ -167,7 +169,7 @@ def fit_als(
     min_rating: float | None = None,
     max_rating: float | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    checkpoint_interval: int = 5,
+    checkpoint_interval: int = 10,
     on_epoch: EpochHook | None = None,
     state_dir: str | None = None,
     stop_after: int | None = None,

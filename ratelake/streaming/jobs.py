@@ -27,16 +27,30 @@ from ratelake.functions.expressions import bucket_table, degree_bucket
 from ratelake.operators import prepare
 from ratelake.plans.preparing import CLEAN_NEW_RATINGS_SQL
 from ratelake.session import fresh_folder
-from ratelake.sources.tables import RATINGS, SUBMITTED_RATINGS, read_table
+from ratelake.sources.tables import RATINGS, SUBMITTED_RATINGS, read_table, table_path
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).isDirectory()
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table of the data folder as a stream of its Parquet files."""
+    """A table of the data folder as a stream of its Parquet files.
+
+    A table stored as a folder streams every file added to it; a table stored
+    as one file streams that file.
+    """
+    path = table_path(data_dir, name)
     schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def _latest(spark: SparkSession, folder: str, empty_schema: str) -> DataFrame:
