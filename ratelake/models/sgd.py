@@ -139,7 +139,7 @@ def fit_sgd(
     seed: int = 5,
     init_std: float = 0.1,
     max_user_rows: int = 1_000_000,
-    cell_rows: int = 2_000_000,
+    cell_rows: int = 150_000,
     checkpoint_interval: int = 1,
 ) -> RatingModel:
     """Fit bias SGD (``n_factors=0``) or SVD on (user_id, item_id, rating) rows.
