@@ -10,8 +10,10 @@ grouped sum.  The ratings are never shuffled by key: the bias table is
 broadcast when its (sketched) row count is under a limit, so the join is
 map-side and the sum is a partial aggregate per task followed by a shuffle of
 one row per (task, key).  A hot user or item therefore never sits whole in
-one task.  Above the limit the join is left to Catalyst (sort-merge, with
-adaptive skew splitting).
+one task.  Above the limit the ratings are cached once as a ``KeyedCopy``
+partitioned by (key, salt), and each epoch shuffles only the bias table, in
+the same partitioning, plus the partial sums: the ratings themselves never
+move again, and salting keeps a hot key's ratings spread over several tasks.
 
 The user table is written as a reliable checkpoint every epoch and the item
 table every ``checkpoint_interval`` epochs (and at the end), which keeps
@@ -47,10 +49,58 @@ def training_stats(train: DataFrame) -> dict:
     return row.asDict()
 
 
+class KeyedCopy:
+    """The ratings hash-partitioned by ``(key, salt)`` and cached, for bias tables too big to broadcast.
+
+    A key with more ratings than one partition's share is spread over
+    ``ceil(degree / share)`` salts by a hash of the other id, so no task holds
+    more than about one share.  At most ``partitions`` keys can be that hot,
+    which bounds the broadcast salt table.  A parameter table is replicated
+    once per salt of its key and partitioned the same way, so joining it to
+    the copy needs no shuffle of the ratings.
+    """
+
+    def __init__(self, ratings: DataFrame, key: str, other: str, n_rows: int, partitions: int):
+        self.key, self.partitions = key, partitions
+        share = max(1, n_rows // partitions)
+        deg = ratings.groupBy(key).agg(F.count(F.lit(1)).alias("_deg"))
+        self.salts = (
+            deg.where(F.col("_deg") > share)
+            .select(key, F.ceil(F.col("_deg") / F.lit(share)).cast("int").alias("_n_salt"))
+            .checkpoint(eager=True)
+        )
+        salt = F.when(F.col("_n_salt").isNull(), F.lit(0)).otherwise(
+            F.pmod(F.xxhash64(F.col(other)), F.col("_n_salt"))
+        ).cast("int")
+        self.rows = (
+            ratings.join(F.broadcast(self.salts), key, "left")
+            .select(key, other, "rating", salt.alias("salt"))
+            .repartition(partitions, key, "salt")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        self.rows.count()
+
+    def keyed(self, params: DataFrame, value: str) -> DataFrame:
+        """(key, salt, value) with every salt of a hot key, partitioned like the copy."""
+        n_salt = F.coalesce(F.col("_n_salt"), F.lit(1))
+        return (
+            params.join(F.broadcast(self.salts), self.key, "left")
+            .select(self.key, F.explode(F.sequence(F.lit(0), n_salt - 1)).alias("salt"), F.col("bias").alias(value))
+            .repartition(self.partitions, self.key, "salt")
+        )
+
+    def release(self) -> None:
+        self.rows.unpersist()
+
+
 def _item_step(ratings: DataFrame, mu: float, users: DataFrame | None, n_users: int, reg_i: float,
-               limit: int) -> DataFrame:
+               limit: int, by_user: KeyedCopy | None = None) -> DataFrame:
     if users is None:
         dev = ratings.select("item_id", (F.col("rating") - F.lit(mu)).alias("d"))
+    elif by_user is not None:
+        b = by_user.keyed(users, "bu").hint("shuffle_hash")
+        dev = by_user.rows.join(b, ["user_id", "salt"]).select(
+            "item_id", (F.col("rating") - F.lit(mu) - F.col("bu")).alias("d"))
     else:
         b = maybe_broadcast(users.select("user_id", F.col("bias").alias("bu")), n_users, limit)
         dev = ratings.join(b, "user_id").select("item_id", (F.col("rating") - F.lit(mu) - F.col("bu")).alias("d"))
@@ -60,14 +110,25 @@ def _item_step(ratings: DataFrame, mu: float, users: DataFrame | None, n_users:
 
 
 def _user_step(ratings: DataFrame, mu: float, items: DataFrame, n_items: int, reg_u: float,
-               limit: int) -> DataFrame:
-    b = maybe_broadcast(items.select("item_id", F.col("bias").alias("bi")), n_items, limit)
-    dev = ratings.join(b, "item_id").select("user_id", (F.col("rating") - F.lit(mu) - F.col("bi")).alias("d"))
+               limit: int, by_item: KeyedCopy | None = None) -> DataFrame:
+    if by_item is not None:
+        b = by_item.keyed(items, "bi").hint("shuffle_hash")
+        dev = by_item.rows.join(b, ["item_id", "salt"]).select(
+            "user_id", (F.col("rating") - F.lit(mu) - F.col("bi")).alias("d"))
+    else:
+        b = maybe_broadcast(items.select("item_id", F.col("bias").alias("bi")), n_items, limit)
+        dev = ratings.join(b, "item_id").select("user_id", (F.col("rating") - F.lit(mu) - F.col("bi")).alias("d"))
     return dev.groupBy("user_id").agg(
         (F.sum("d") / (F.lit(float(reg_u)) + F.count(F.lit(1)))).alias("bias")
     )
 
 
+def copy_partitions(spark, n_rows: int, rows_per_partition: int) -> int:
+    """Partitions for a keyed copy: the session's shuffle width, more when rows demand it."""
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(base, -(-n_rows // rows_per_partition))
+
+
 def _read_progress(spark, state_dir: str):
     try:
         rows = spark.read.parquet(f"{state_dir}/progress").collect()
@@ -90,6 +151,7 @@ def iterate_als(
     state_dir: str | None = None,
     stop_after: int | None = None,
     lr: float | None = None,
+    rows_per_partition: int = 2_000_000,
 ):
     """Yield the model after each finished epoch (see ``fit_als``)."""
     spark = train.sparkSession
@@ -103,6 +165,9 @@ def iterate_als(
     lo = float(stats["lo"] if min_rating is None else min_rating)
     hi = float(stats["hi"] if max_rating is None else max_rating)
     n_users, n_items = int(stats["nu"] * 1.2) + 1, int(stats["ni"] * 1.2) + 1
+    parts = copy_partitions(spark, int(stats["n"]), rows_per_partition)
+    by_user = KeyedCopy(ratings, "user_id", "item_id", int(stats["n"]), parts) if n_users > broadcast_rows else None
+    by_item = KeyedCopy(ratings, "item_id", "user_id", int(stats["n"]), parts) if n_items > broadcast_rows else None
 
     users = items = None
     start = 0
@@ -122,8 +187,8 @@ def iterate_als(
     for epoch in range(start + 1, epochs + 1):
         if stop_after is not None and epoch > stop_after:
             break
-        new_items = _item_step(ratings, mu, users, n_users, reg_i, broadcast_rows).persist()
-        new_users = _user_step(ratings, mu, new_items, n_items, reg_u, broadcast_rows).persist()
+        new_items = _item_step(ratings, mu, users, n_users, reg_i, broadcast_rows, by_user).persist()
+        new_users = _user_step(ratings, mu, new_items, n_items, reg_u, broadcast_rows, by_item).persist()
         last = epoch == epochs or (stop_after is not None and epoch == stop_after)
         if state_dir is not None:
             new_items.write.mode("overwrite").parquet(f"{state_dir}/epoch={epoch}/items")
@@ -153,6 +218,9 @@ def iterate_als(
         held = keep
         yield epoch, model_of(users, items, epoch)
 
+    for copy in (by_user, by_item):
+        if copy is not None:
+            copy.release()
     if users is None:
         items = ratings.select("item_id").distinct().withColumn("bias", F.lit(0.0))
         users = ratings.select("user_id").distinct().withColumn("bias", F.lit(0.0))
@@ -174,6 +242,7 @@ def fit_als(
     state_dir: str | None = None,
     stop_after: int | None = None,
     lr: float | None = None,
+    rows_per_partition: int = 2_000_000,
 ) -> RatingModel:
     """Fit the bias model on (user_id, item_id, rating) rows.
 
@@ -187,7 +256,7 @@ def fit_als(
     model = None
     for epoch, model in iterate_als(
         train, epochs, reg_i, reg_u, min_rating, max_rating, broadcast_rows, checkpoint_interval,
-        state_dir, stop_after, lr,
+        state_dir, stop_after, lr, rows_per_partition,
     ):
         if on_epoch is not None and epoch > 0:
             on_epoch(epoch, model)
