@@ -35,6 +35,7 @@ def test_hot_keys_are_salted_and_copy_is_not_reshuffled(spark, odd):
     plan = als._item_step(base, 3.0, users, 10**9, 10.0, 0, copy)._jdf.queryExecution().executedPlan().toString()
     lines = plan.splitlines()
     join = next(i for i, line in enumerate(lines) if "ShuffledHashJoin" in line)
-    assert "InMemoryTableScan" in lines[join + 1]
+    scan = next(i for i in range(join, len(lines)) if "InMemoryTableScan" in lines[i])
+    assert not any("Exchange" in line for line in lines[join:scan])
     copy.release()
     base.unpersist()
