@@ -355,3 +355,30 @@ TRAINING_SET_SQL = _WORKING + """SELECT user_id, item_id, rating, (SELECT avg(ra
 
 
 RECOMMEND_ALL_USERS_SQL = _ALS_BASE + _top_sql("SELECT DISTINCT user_id FROM base", "base")
+
+
+def new_user_recommendations_with(spark: SparkSession, data_dir: str, alg: str = "svd", n: int = 10,
+                                  epochs: int = 10, lr: float = 0.005) -> DataFrame:
+    """Each new user's top 10 from a model of any algorithm fitted on the working set.
+
+    Bias-only models use the exact prefix ranking; svd scores every candidate
+    of the (few) new users and ranks them, which is exact for any model.
+    """
+    from ratelake.plans.tuning import fit_by_name
+
+    base = load_base(spark, data_dir)
+    kept, lo, hi = load_kept(spark, data_dir, base)
+    kept = kept.checkpoint(eager=True)
+    working = prepare.add_ratings(base, kept)
+    model = fit_by_name(alg, working, epochs, lr, lo, hi)
+    if model.n_factors:
+        scored = R.score_candidates(model, R.unrated_items(working, kept))
+        top = R.rank_top(scored, n)
+    else:
+        top = R.top_n_bias(model, kept, working, n)
+    return top.select("user_id", "rank", "item_id", "prediction")
+
+
+def svd_new_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new user's top 10 from the svd model (100 factors, 10 epochs) on the working set."""
+    return new_user_recommendations_with(spark, data_dir, "svd")

@@ -144,3 +144,25 @@ def test_best_trial_ties(spark):
     ], "alg string, trial int, n_epochs int, lr double, rmse double, fit_seconds double")
     best = {r["scope"]: (r["alg"], r["trial"]) for r in best_of(trials).collect()}
     assert best == {"als": ("als", 3), "sgd": ("sgd", 2), "svd": ("svd", 5), "all": ("als", 3)}
+
+
+def test_prefix_ranking_for_sgd_model_equals_brute_force(spark, odd):
+    from ratelake.models.sgd import fit_sgd
+    from ratelake.plans.common import load_base
+
+    base = load_base(spark, odd)
+    model = fit_sgd(base, 3, 0.01)
+    users = base.select("user_id").distinct().orderBy("user_id").limit(40)
+    fast = {(r["user_id"], r["rank"]): r["item_id"] for r in R.top_n_bias(model, users, base, 10).collect()}
+    brute = {(r["user_id"], r["rank"]): r["item_id"] for r in
+             R.rank_top(R.score_candidates(model, R.unrated_items(base, users)), 10).collect()}
+    assert fast == brute
+
+
+def test_bucket_edges(spark):
+    edges = [1, 2, 3, 4, 6, 7, 10, 11, 15, 16, 30, 31, 50, 51, 60, 61, 100, 101, 200, 201, 500, 501, 1000, 1001]
+    # Made-up ratings for the test: user d has exactly d ratings.
+    rows = [(d, i, 3.0) for d in edges for i in range(d)]
+    base = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
+    got = {r["bucket"]: r["n_users"] for r in profile.degree_buckets(spark, base, "user_id", "n_users").collect()}
+    assert got == {0: 2, 1: 1, 2: 2, 3: 2, 4: 2, 5: 2, 6: 2, 7: 2, 8: 2, 9: 2, 10: 2, 11: 3}

@@ -9,7 +9,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ratelake.models.als import fit_als
 from ratelake.models.model import parameter_rows, predict
 from ratelake.plans import common, preparing, recommending, storing
 from ratelake.sources import store
