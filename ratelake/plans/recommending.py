@@ -103,11 +103,15 @@ FROM pairs p LEFT JOIN als_users u ON p.user_id = u.user_id LEFT JOIN als_items
 
 
 def store_outputs(root: str, model: RatingModel, scored: DataFrame, top: DataFrame) -> None:
-    """Store scored candidates, the top-N and the score histogram under the model's algorithm."""
-    scored = scored.checkpoint(eager=True)
+    """Store scored candidates, the top-N and the score histogram under the model's algorithm.
+
+    The histogram is computed from the stored candidates, so the scoring runs once.
+    """
+    spark = scored.sparkSession
     store.write_results(scored, root, "scored_candidates", model.alg)
+    stored = store.read_results(spark, root, "scored_candidates", model.alg, "user_id bigint").drop("alg")
     store.write_results(top, root, "top_n", model.alg)
-    store.write_results(R.prediction_histogram(scored), root, "score_histogram", model.alg)
+    store.write_results(R.prediction_histogram(stored), root, "score_histogram", model.alg)
 
 
 def recommend(spark: SparkSession, data_dir: str, users: list[int] | None = None, n: int = 10,
@@ -319,8 +323,9 @@ def recommend_by_genre(spark: SparkSession, data_dir: str, n: int = 10, root: st
     fitted = fit_on_working_set(spark, data_dir)
     top = R.top_n_bias(fitted.model, fitted.kept, fitted.training, n)
     genres = prepare.item_genres(load_items(spark, data_dir))
-    scored = R.score_candidates(fitted.model, R.unrated_items(fitted.training, fitted.kept)).checkpoint(eager=True)
-    store.write_results(R.with_bins(scored).drop("_lo", "_hi"), root, "scored_candidates", "als")
+    binned = R.with_bins(R.score_candidates(fitted.model, R.unrated_items(fitted.training, fitted.kept)))
+    store.write_results(binned.drop("_lo", "_hi"), root, "scored_candidates", "als")
+    scored = store.read_results(spark, root, "scored_candidates", "als", "user_id bigint").drop("alg", "bin_lo")
     store.write_results(R.prediction_histogram(scored), root, "score_histogram", "als")
     hist = R.genre_histogram(scored, genres).checkpoint(eager=True)
     store.write_results(hist, root, "genre_histogram", "als")

@@ -102,7 +102,7 @@ def test_clone_evaluation_rmse(spark, tables):
 
 
 def _plain_als(rows, epochs=10, reg_i=10.0, reg_u=15.0):
-    """The bias ALS loop written out sequentially, as the reference for the test."""
+    """The bias ALS loop written out sequentially, to check the distributed fit against."""
     mu = sum(r for _, _, r in rows) / len(rows)
     bu: dict = {}
     bi: dict = {}
