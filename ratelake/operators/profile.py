@@ -49,6 +49,19 @@ def degree_bucket_shares(spark: SparkSession, base: DataFrame) -> DataFrame:
     )
 
 
+def bucket_shares_from_distributions(spark: SparkSession, users: DataFrame, items: DataFrame) -> DataFrame:
+    """Bucket counts and shares of both sides from (degree, n_users) and (degree, n_items)."""
+
+    def side(dist: DataFrame, count_col: str, name: str) -> DataFrame:
+        per = dist.groupBy(degree_bucket(F.col("degree")).alias("bucket")).agg(F.sum(count_col).alias("n"))
+        return bucket_table(spark).join(F.broadcast(per), "bucket", "left").select(
+            F.lit(name).alias("side"), "bucket", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
+
+    both = side(users, "n_users", "user").unionByName(side(items, "n_items", "item"))
+    total = F.sum("n").over(Window.partitionBy("side"))
+    return both.select("side", "bucket", "n", F.round(F.try_divide(F.col("n") * 100.0, total), 2).alias("share_pct"))
+
+
 def rating_counts(base: DataFrame) -> DataFrame:
     """Ratings per rating value."""
     return base.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))

@@ -272,18 +272,35 @@ SELECT cells.row_cell, cells.col_cell, coalesce(c.n, 0) AS n FROM cells LEFT JOI
 def profile_dataset(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Counts, distinct pairs, rating range and density of a rating set, in one row.
 
-    The distributions behind it are stored: ratings per value, user and item
-    degree distributions, and both sides' bucket counts with shares.
+    The distributions behind it are stored first (ratings per value, user and
+    item degree distributions, both sides' bucket counts with shares); the
+    one-row summary is then read off those small stored tables, so the
+    ratings are scanned once per distribution plus once for distinct pairs.
     """
     root = root or fresh_folder(spark, "profile")
     base = load_base(spark, data_dir)
-    profile.rating_counts(base).write.mode("overwrite").parquet(f"{root}/profile/rating_counts")
+    out = f"{root}/profile"
+    profile.rating_counts(base).write.mode("overwrite").parquet(f"{out}/rating_counts")
     profile.degree_distribution(base, "user_id", "n_users").write.mode("overwrite").parquet(
-        f"{root}/profile/user_degree_distribution")
+        f"{out}/user_degree_distribution")
     profile.degree_distribution(base, "item_id", "n_items").write.mode("overwrite").parquet(
-        f"{root}/profile/item_degree_distribution")
-    profile.degree_bucket_shares(spark, base).write.mode("overwrite").parquet(f"{root}/profile/bucket_shares")
-    return profile.profile_row(base)
+        f"{out}/item_degree_distribution")
+    counts = spark.read.parquet(f"{out}/rating_counts")
+    users = spark.read.parquet(f"{out}/user_degree_distribution")
+    items = spark.read.parquet(f"{out}/item_degree_distribution")
+    profile.bucket_shares_from_distributions(spark, users, items).write.mode("overwrite").parquet(
+        f"{out}/bucket_shares")
+    n_pairs = base.select("user_id", "item_id").distinct().agg(F.count(F.lit(1)).alias("n_pairs"))
+    summary = counts.agg(
+        F.sum("n").cast("long").alias("n_ratings"), F.min("rating").alias("min_rating"),
+        F.max("rating").alias("max_rating"),
+    ).crossJoin(users.agg(F.sum("n_users").cast("long").alias("n_users"))).crossJoin(
+        items.agg(F.sum("n_items").cast("long").alias("n_items"))).crossJoin(n_pairs)
+    return summary.select(
+        "n_ratings", "n_users", "n_items", "n_pairs", "min_rating", "max_rating",
+        F.round(F.try_divide(F.col("n_ratings") * 100.0, F.col("n_users").cast("double") * F.col("n_items")), 2)
+        .alias("density_pct"),
+    )
 
 
 PROFILE_DATASET_SQL = _BASE + """SELECT count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
