@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratelake.operators import prepare
 from ratelake.plans.common import (
@@ -147,11 +146,3 @@ def dedupe_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     from ratelake.sources.tables import ITEM_META
 
     return prepare.conflicting_item_ids(read_table(spark, data_dir, ITEM_META))
-
-
-def base_scale(spark: SparkSession, data_dir: str) -> tuple[float, float]:
-    return prepare.scale_values(load_base(spark, data_dir))
-
-
-def submitted_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, SUBMITTED_RATINGS).select("user_id").distinct().where(F.col("user_id").isNotNull())
