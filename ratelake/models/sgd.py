@@ -72,17 +72,21 @@ def initial_factors(seed: int, side: str, id_col, n_factors: int, std: float = 0
     )
 
 
-def _levels(u: np.ndarray, i: np.ndarray) -> np.ndarray:
-    """Level of each row: one above the previous row of its user and of its item."""
-    last_u: dict = {}
-    last_i: dict = {}
-    out = np.empty(len(u), dtype=np.int64)
-    for j in range(len(u)):
-        lv = max(last_u.get(u[j], -1), last_i.get(i[j], -1)) + 1
+def _levels(u: np.ndarray, i: np.ndarray, n_params: int) -> np.ndarray:
+    """Level of each row: one above the previous row of its user and of its item.
+
+    ``u`` and ``i`` index one shared parameter array, so a single list of
+    last levels serves both sides.
+    """
+    last = [-1] * n_params
+    out = [0] * len(u)
+    for j, (a, b) in enumerate(zip(u.tolist(), i.tolist())):
+        la, lb = last[a], last[b]
+        lv = (la if la > lb else lb) + 1
         out[j] = lv
-        last_u[u[j]] = lv
-        last_i[i[j]] = lv
-    return out
+        last[a] = lv
+        last[b] = lv
+    return np.asarray(out, dtype=np.int64)
 
 
 def make_cell_updater(mu: float, lr: float, reg: float, n_factors: int):
@@ -98,22 +102,30 @@ def make_cell_updater(mu: float, lr: float, reg: float, n_factors: int):
             fac = np.stack([np.asarray(v, dtype=np.float64) for v in params["factors"]])
         if len(ratings):
             ratings = ratings.sort_values(["ord", "user_id", "ushard", "item_id", "rating"], kind="mergesort")
-            uidx = pd.MultiIndex.from_arrays([params["id"][is_user], params["shard"][is_user]])
-            upos = pd.Series(np.flatnonzero(is_user), index=uidx)
-            ipos = pd.Series(np.flatnonzero(~is_user), index=params["id"][~is_user].to_numpy())
-            ru = upos.loc[list(zip(ratings["user_id"], ratings["ushard"]))].to_numpy()
-            ri = ipos.loc[ratings["item_id"].to_numpy()].to_numpy()
+            user_rows = np.flatnonzero(is_user)
+            item_rows = np.flatnonzero(~is_user)
+            ukeys = pd.MultiIndex.from_arrays([params["id"].to_numpy()[user_rows], params["shard"].to_numpy()[user_rows]])
+            rkeys = pd.MultiIndex.from_arrays([ratings["user_id"].to_numpy(), ratings["ushard"].to_numpy()])
+            ru = user_rows[ukeys.get_indexer(rkeys)]
+            ri = item_rows[pd.Index(params["id"].to_numpy()[item_rows]).get_indexer(ratings["item_id"].to_numpy())]
             r = ratings["rating"].to_numpy(dtype=np.float64)
-            lv = _levels(ru, ri)
+            lv = _levels(ru, ri, len(params))
             order = np.argsort(lv, kind="stable")
-            bounds = np.flatnonzero(np.diff(lv[order])) + 1
-            for rows in np.split(order, bounds):
-                uu, ii = ru[rows], ri[rows]
+            ru, ri, r = ru[order], ri[order], r[order]
+            bounds = np.concatenate([[0], np.flatnonzero(np.diff(lv[order])) + 1, [len(order)]])
+            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                if b - a == 1 and not n_factors:
+                    uu, ii = ru[a], ri[a]
+                    e = r[a] - (mu + bias[uu] + bias[ii])
+                    bias[uu] += lr * (e - reg * bias[uu])
+                    bias[ii] += lr * (e - reg * bias[ii])
+                    continue
+                uu, ii = ru[a:b], ri[a:b]
                 est = mu + bias[uu] + bias[ii]
                 if n_factors:
                     pu, qi = fac[uu], fac[ii]
                     est = est + np.einsum("ij,ij->i", pu, qi)
-                e = r[rows] - est
+                e = r[a:b] - est
                 bias[uu] += lr * (e - reg * bias[uu])
                 bias[ii] += lr * (e - reg * bias[ii])
                 if n_factors:
