@@ -176,20 +176,24 @@ def fit_sgd(
     b = int(n_blocks or max(1, math.ceil(math.sqrt(stats["n"] / cell_rows))))
 
     # Hot users are split into shards by item so no cell holds all their rows.
+    # At most n / max_user_rows users can be hot, which bounds the broadcast.
     deg = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg"))
-    shards = deg.select("user_id", F.greatest(F.lit(1), F.ceil(F.col("deg") / F.lit(max_user_rows))).cast("int").alias("n_sh"))
+    shards = deg.where(F.col("deg") > max_user_rows).select(
+        "user_id", F.ceil(F.col("deg") / F.lit(max_user_rows)).cast("int").alias("n_sh")
+    ).checkpoint(eager=True)
+    shard = F.when(F.col("n_sh").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64(F.lit("shard"), "item_id"), F.col("n_sh"))
+    ).cast("int")
+    # The ratings are cached already partitioned by user block: every
+    # sub-epoch's cogroup then shuffles only the parameter rows.
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = (
-        ratings.join(shards, "user_id")
-        .select(
-            "user_id",
-            "item_id",
-            "rating",
-            F.pmod(F.xxhash64(F.lit("shard"), "item_id"), F.col("n_sh")).cast("int").alias("shard"),
-            portable_hash(seed, "user_id", "item_id").alias("ord"),
-        )
+        ratings.join(F.broadcast(shards), "user_id", "left")
+        .select("user_id", "item_id", "rating", shard.alias("shard"), portable_hash(seed, "user_id", "item_id").alias("ord"))
         .withColumn("ub", F.pmod(F.xxhash64(F.lit("u"), "user_id", "shard"), F.lit(b)).cast("int"))
         .withColumn("ib", _block(F.col("item_id"), b, "i"))
         .withColumn("stratum", F.pmod(F.col("ib") - F.col("ub"), F.lit(b)).cast("int"))
+        .repartition(width, "ub")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     user_keys = rows.select("user_id", "shard").distinct()
@@ -202,7 +206,7 @@ def fit_sgd(
         initial_factors(seed, "i", F.col("item_id"), n_factors, init_std).alias("factors"),
     )
     params = users.unionByName(items).checkpoint(eager=True)
-    has_shards = shards.where(F.col("n_sh") > 1).limit(1).count() > 0
+    has_shards = shards.limit(1).count() > 0
 
     updater = make_cell_updater(mu, float(lr), float(reg), int(n_factors))
     held: list[DataFrame] = []
@@ -215,7 +219,7 @@ def fit_sgd(
             block_of = F.when(
                 F.col("side") == "u", F.pmod(F.xxhash64(F.lit("u"), "id", "shard"), F.lit(b))
             ).otherwise(F.pmod(_block(F.col("id"), b, "i") - F.lit(s), F.lit(b))).cast("int")
-            keyed = params.withColumn("g", block_of)
+            keyed = params.withColumn("g", block_of).repartition(width, "g")
             params = (
                 cell.groupBy("g")
                 .cogroup(keyed.groupBy("g"))
