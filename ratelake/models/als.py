@@ -15,14 +15,15 @@ partitioned by (key, salt), and each epoch shuffles only the bias table, in
 the same partitioning, plus the partial sums: the ratings themselves never
 move again, and salting keeps a hot key's ratings spread over several tasks.
 
-The user table is written as a reliable checkpoint every epoch and the item
-table every ``checkpoint_interval`` epochs (and at the end), which keeps
-plans short and bounds the recomputation an executor loss can cause.  A fit can also keep its state in a folder, written
+The user table is written to the shared checkpoint folder every epoch and
+the item table every ``checkpoint_interval`` epochs (and at the end), which
+keeps plans short and bounds the recomputation an executor loss can cause.  A fit can also keep its state in a folder, written
 after every epoch, so a stopped run resumes from its last finished epoch.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -183,38 +184,36 @@ def iterate_als(
 
     if users is not None and start >= epochs:
         yield start, model_of(users, items, start)
+    # Each epoch's user table is written to a folder under the shared
+    # checkpoint root and read back: one job both materialises it and cuts
+    # its lineage (a plan nesting every earlier epoch would grow without
+    # bound).  The item table is cached and written every
+    # ``checkpoint_interval`` epochs and at the end.
+    scratch = state_dir or f"{checkpoint_root(spark).rstrip('/')}/als-{uuid.uuid4().hex[:12]}"
     held: list[DataFrame] = []
     for epoch in range(start + 1, epochs + 1):
         if stop_after is not None and epoch > stop_after:
             break
         new_items = _item_step(ratings, mu, users, n_users, reg_i, broadcast_rows, by_user).persist()
-        new_users = _user_step(ratings, mu, new_items, n_items, reg_u, broadcast_rows, by_item).persist()
+        new_users = _user_step(ratings, mu, new_items, n_items, reg_u, broadcast_rows, by_item)
         last = epoch == epochs or (stop_after is not None and epoch == stop_after)
+        new_users.write.mode("overwrite").parquet(f"{scratch}/epoch={epoch}/users")
+        users = spark.read.parquet(f"{scratch}/epoch={epoch}/users")
+        if state_dir is not None or last or epoch % checkpoint_interval == 0:
+            new_items.write.mode("overwrite").parquet(f"{scratch}/epoch={epoch}/items")
+            items = spark.read.parquet(f"{scratch}/epoch={epoch}/items")
+            keep: list[DataFrame] = []
+        else:
+            items = new_items
+            keep = [new_items]
         if state_dir is not None:
-            new_items.write.mode("overwrite").parquet(f"{state_dir}/epoch={epoch}/items")
-            new_users.write.mode("overwrite").parquet(f"{state_dir}/epoch={epoch}/users")
             spark.createDataFrame([(epoch, mu)], "epoch int, mu double").write.mode("overwrite").parquet(
                 f"{state_dir}/progress/at={epoch}"
             )
-            items = spark.read.parquet(f"{state_dir}/epoch={epoch}/items")
-            users = spark.read.parquet(f"{state_dir}/epoch={epoch}/users")
-            keep: list[DataFrame] = []
-        else:
-            # The user table is cut from its lineage every epoch (its plan
-            # would otherwise nest every earlier epoch); the item table only
-            # depends on it and stays cached until the next epoch.
-            users = new_users.checkpoint(eager=True)
-            if last or epoch % checkpoint_interval == 0:
-                items = new_items.checkpoint(eager=True)
-                keep = []
-            else:
-                items = new_items
-                keep = [new_items]
         for old in held:
             old.unpersist()
-        if new_items not in keep:
+        if not keep:
             new_items.unpersist()
-        new_users.unpersist()
         held = keep
         yield epoch, model_of(users, items, epoch)
 
