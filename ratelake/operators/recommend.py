@@ -17,12 +17,15 @@ result equals ranking every pair.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelake.functions.expressions import NO_GENRE, clip_score
 from ratelake.models.model import DEFAULT_BROADCAST_ROWS, RatingModel, maybe_broadcast, predict
 from ratelake.operators.indexing import dense_positions
+from ratelake.session import checkpoint_root
 
 
 def distinct_pairs(working: DataFrame) -> DataFrame:
@@ -75,6 +78,13 @@ def top_n_bias(
     """
     if model.n_factors:
         raise ValueError("the prefix ranking needs a bias-only model")
+    spark = targets.sparkSession
+    scratch = f"{checkpoint_root(spark).rstrip('/')}/top-n-{uuid.uuid4().hex[:12]}"
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{scratch}/{name}")
+        return spark.read.parquet(f"{scratch}/{name}")
+
     t = target_users(targets)
     ranked = dense_positions(model.items.select("item_id", "bias"), [F.desc("bias"), F.asc("item_id")], "pos")
     n_items = ranked.count()
@@ -84,35 +94,40 @@ def top_n_bias(
     ranked_b = maybe_broadcast(ranked.select("pos", "item_id", F.col("bias").alias("bi")), n_items, broadcast_rows)
     rated = distinct_pairs(working.join(t, "user_id", "left_semi")).persist()
     n_rated = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("nr"))
-    users = (
+    users = written(
         model.users.join(t, "user_id", "left_semi")
         .select("user_id", F.col("bias").alias("bu"))
         .join(n_rated, "user_id", "left")
-        .select("user_id", "bu", F.least(F.lit(n) + F.coalesce("nr", F.lit(0)), F.lit(n_items)).cast("long").alias("k"))
-        .checkpoint(eager=True)
+        .select("user_id", "bu", F.least(F.lit(n) + F.coalesce("nr", F.lit(0)), F.lit(n_items)).cast("long").alias("k")),
+        "users",
     )
+
+    def score(bu, bi):
+        return clip_score(F.lit(model.mu) + bu + bi, model.min_rating, model.max_rating)
+
     parts: list[DataFrame] = []
     todo = users
+    round_no = 0
     while True:
-        prefix = todo.select("user_id", "bu", "k", F.explode(F.sequence(F.lit(0).cast("long"), F.col("k") - 1)).alias("pos"))
+        round_no += 1
+        prefix = todo.select("user_id", "bu", F.explode(F.sequence(F.lit(0).cast("long"), F.col("k") - 1)).alias("pos"))
         scored = prefix.join(ranked_b, "pos").select(
-            "user_id",
-            "item_id",
-            "k",
-            clip_score(F.lit(model.mu) + F.col("bu") + F.col("bi"), model.min_rating, model.max_rating).alias(
-                "prediction"
-            ),
+            "user_id", "item_id", score(F.col("bu"), F.col("bi")).alias("prediction")
+        )
+        top = written(
+            rank_top(scored.join(rated, ["user_id", "item_id"], "left_anti"), n).select(
+                "user_id", "rank", "item_id", "prediction"),
+            f"top{round_no}",
         )
-        last = scored.groupBy("user_id").agg(F.min("prediction").alias("last_score"), F.max("k").alias("k"))
-        top = rank_top(scored.join(rated, ["user_id", "item_id"], "left_anti"), n).select(
-            "user_id", "rank", "item_id", "prediction"
-        ).checkpoint(eager=True)
+        # The lowest score of a user's prefix is that of its last item.
+        last = todo.join(ranked_b, todo["k"] - 1 == ranked_b["pos"]).select(
+            "user_id", "k", score(F.col("bu"), F.col("bi")).alias("last_score"))
         tail = top.groupBy("user_id").agg(F.count(F.lit(1)).alias("cnt"), F.min("prediction").alias("nth"))
-        still_open = (
+        still_open = written(
             tail.join(last, "user_id")
             .where((F.col("cnt") == n) & (F.col("last_score") == F.col("nth")) & (F.col("k") < n_items))
-            .select("user_id", "k")
-            .checkpoint(eager=True)
+            .select("user_id", "k"),
+            f"open{round_no}",
         )
         parts.append(top.join(still_open, "user_id", "left_anti"))
         if still_open.count() == 0:
