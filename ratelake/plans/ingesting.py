@@ -39,8 +39,13 @@ def ingest_rating_files(spark: SparkSession, data_dir: str, root: str | None = N
     """
     root = root or fresh_folder(spark, "uploads")
     files, lines = _inputs(spark, data_dir)
-    U.validate(files, lines).where(~F.col("accepted")).write.mode("overwrite").parquet(f"{root}/rejected_files")
-    typed = U.typed_ratings(files, lines).checkpoint(eager=True)
+    parsed = U.Parsed(files, lines)
+    U.validate(files, lines, parsed).where(~F.col("accepted")).write.mode("overwrite").parquet(
+        f"{root}/rejected_files")
+    typed = U.typed_ratings(files, lines, parsed)
+    typed.write.mode("overwrite").parquet(f"{root}/typed/ratings")
+    typed = spark.read.parquet(f"{root}/typed/ratings")
+    parsed.release()
     typed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason").write.mode("overwrite").parquet(
         f"{root}/quarantine/ratings"
     )
@@ -57,8 +62,13 @@ def ingest_catalog_files(spark: SparkSession, data_dir: str, root: str | None =
     """One metadata row per (dataset, item) from every accepted catalog upload."""
     root = root or fresh_folder(spark, "uploads")
     files, lines = _inputs(spark, data_dir)
-    U.validate(files, lines).where(~F.col("accepted")).write.mode("overwrite").parquet(f"{root}/rejected_files")
-    typed = U.typed_catalog(files, lines).checkpoint(eager=True)
+    parsed = U.Parsed(files, lines)
+    U.validate(files, lines, parsed).where(~F.col("accepted")).write.mode("overwrite").parquet(
+        f"{root}/rejected_files")
+    typed = U.typed_catalog(files, lines, parsed)
+    typed.write.mode("overwrite").parquet(f"{root}/typed/catalog")
+    typed = spark.read.parquet(f"{root}/typed/catalog")
+    parsed.release()
     typed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason").write.mode("overwrite").parquet(
         f"{root}/quarantine/catalog"
     )

@@ -193,10 +193,24 @@ def read_jsonl_pairs(files: DataFrame, lines: DataFrame) -> DataFrame:
 # --- validation and typed ingest ----------------------------------------------
 
 
-def file_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
+class Parsed:
+    """CSV records and JSON lines of an upload batch, parsed once and cached."""
+
+    def __init__(self, files: DataFrame, lines: DataFrame):
+        self.files = files
+        self.csv = csv_records(files, lines).persist()
+        self.json = jsonl_lines(files, lines).persist()
+
+    def release(self) -> None:
+        self.csv.unpersist()
+        self.json.unpersist()
+
+
+def file_columns(parsed: Parsed) -> DataFrame:
     """(file_id, columns): a CSV file's header fields, a JSONL file's union of keys."""
-    csv_cols = csv_headers(csv_records(files, lines)).select("file_id", F.col("header").alias("columns"))
-    json_cols = read_jsonl_pairs(files, lines).groupBy("file_id").agg(F.collect_set("key").alias("columns"))
+    csv_cols = csv_headers(parsed.csv).select("file_id", F.col("header").alias("columns"))
+    pairs = parsed.json.where(F.col("pairs").isNotNull()).select("file_id", F.explode("pairs").alias("p"))
+    json_cols = pairs.groupBy("file_id").agg(F.collect_set("p.key").alias("columns"))
     return csv_cols.unionByName(json_cols)
 
 
@@ -209,9 +223,10 @@ def required_roles(files: DataFrame) -> Column:
     )
 
 
-def validate(files: DataFrame, lines: DataFrame) -> DataFrame:
+def validate(files: DataFrame, lines: DataFrame, parsed: Parsed | None = None) -> DataFrame:
     """(file_id, accepted, reason) for every upload file."""
-    cols = file_columns(files, lines)
+    parsed = parsed or Parsed(files, lines)
+    cols = file_columns(parsed)
     joined = files.join(cols, "file_id", "left").withColumn("_req", required_roles(files))
     missing = F.filter(
         "_req", lambda r: r.isNull() | ~F.coalesce(F.array_contains(F.coalesce("columns", F.array().cast(
@@ -228,23 +243,25 @@ def _field(names: Column, values: Column, role: Column) -> Column:
     return F.when(pos > 0, F.try_element_at(values, pos.cast("int")))
 
 
-def role_records(files: DataFrame, lines: DataFrame, kind: str, roles: list[str]) -> DataFrame:
+def role_records(files: DataFrame, lines: DataFrame, kind: str, roles: list[str],
+                 parsed: Parsed | None = None) -> DataFrame:
     """Records of the accepted files of one kind with the raw text of each role.
 
     Returns (file_id, dataset, line_no, problem, <role>...) where ``problem``
     is null for a well-formed record, else 'fields' (too many) or 'json'.
     """
-    verdict = validate(files, lines)
+    parsed = parsed or Parsed(files, lines)
+    verdict = validate(files, lines, parsed)
     ok = files.where(F.col("kind") == kind).join(verdict.where("accepted"), "file_id").drop("accepted", "reason")
     n_ok = ok.count()
     ok = maybe_broadcast(ok, n_ok)
-    csv = csv_data_records(csv_records(files, lines)).join(ok, "file_id")
+    csv = csv_data_records(parsed.csv).join(ok, "file_id")
     csv_rows = csv.select(
         "file_id", "dataset", "line_no",
         F.when(F.col("too_long"), F.lit("fields")).alias("problem"),
         *[F.when(~F.col("too_long"), _field(F.col("header"), F.col("fields"), F.col(r))).alias(r) for r in roles],
     )
-    js = jsonl_lines(files, lines).join(ok, "file_id")
+    js = parsed.json.join(ok, "file_id")
     mapped = F.map_from_entries("pairs")
     json_rows = js.select(
         "file_id", "dataset", "line_no",
@@ -254,9 +271,9 @@ def role_records(files: DataFrame, lines: DataFrame, kind: str, roles: list[str]
     return csv_rows.unionByName(json_rows)
 
 
-def typed_ratings(files: DataFrame, lines: DataFrame) -> DataFrame:
+def typed_ratings(files: DataFrame, lines: DataFrame, parsed: Parsed | None = None) -> DataFrame:
     """Rating records of accepted files, typed, with a reason when unusable."""
-    recs = role_records(files, lines, "ratings", ["user_col", "item_col", "rating_col"])
+    recs = role_records(files, lines, "ratings", ["user_col", "item_col", "rating_col"], parsed)
     typed = recs.select(
         "file_id", "dataset", "line_no", "problem",
         parse_integral(F.col("user_col")).alias("user_id"),
@@ -272,9 +289,9 @@ def typed_ratings(files: DataFrame, lines: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
-def typed_catalog(files: DataFrame, lines: DataFrame) -> DataFrame:
+def typed_catalog(files: DataFrame, lines: DataFrame, parsed: Parsed | None = None) -> DataFrame:
     """Catalog records of accepted files: item id, name, raw genre field and genre list."""
-    recs = role_records(files, lines, "catalog", ["item_id_col", "name_col", "genre_col"])
+    recs = role_records(files, lines, "catalog", ["item_id_col", "name_col", "genre_col"], parsed)
     sep = files.select("file_id", "genre_sep")
     recs = recs.join(F.broadcast(sep), "file_id")
     genre = F.col("genre_col")
