@@ -272,14 +272,25 @@ def clone_user(base: DataFrame, picks: DataFrame) -> DataFrame:
     )
 
 
-def holdout_items(base: DataFrame, picks: DataFrame, items: DataFrame | None = None) -> DataFrame:
-    """Per request, the source's distinct (item, rating) pairs on unpicked items."""
-    requests = picks.select("request_id", F.col("source_user_id").alias("user_id")).distinct()
+def holdout_pairs(base: DataFrame, picks: DataFrame) -> DataFrame:
+    """Per (request, source, clone), the source's distinct (item, rating) pairs on items the request did not pick.
+
+    A request normally has one source and one clone; should an id carry
+    several, each (source, clone) pair of it is evaluated on its own.
+    """
+    triples = picks.select("request_id", F.col("source_user_id").alias("user_id"), "clone_user_id").distinct()
     pairs = base.select("user_id", "item_id", "rating").distinct()
-    rated = pairs.join(requests, "user_id")
-    picked = distinct_picks(picks).select("request_id", "item_id")
-    out = rated.join(picked, ["request_id", "item_id"], "left_anti")
+    rated = pairs.join(triples, "user_id")
+    picked = picks.select("request_id", "item_id").distinct()
+    return rated.join(picked, ["request_id", "item_id"], "left_anti").select(
+        "request_id", "user_id", "clone_user_id", "item_id", "rating"
+    )
+
+
+def holdout_items(base: DataFrame, picks: DataFrame, items: DataFrame | None = None) -> DataFrame:
+    """Per request, the distinct (item, rating) pairs its source rated on unpicked items."""
+    out = holdout_pairs(base, picks).select("request_id", "item_id", "rating").distinct()
     if items is not None:
         out = out.join(items.select("item_id", F.col("title").alias("name")), "item_id", "left")
         return out.select("request_id", "item_id", "name", "rating")
-    return out.select("request_id", "user_id", "item_id", "rating")
+    return out

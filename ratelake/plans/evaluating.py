@@ -226,12 +226,11 @@ def _clone_scores(spark: SparkSession, data_dir: str, request_id: int | None) ->
         picks = picks.where(F.col("request_id") == F.lit(request_id))
     copies = prepare.clone_user(base, picks).checkpoint(eager=True)
     model = fit_als(prepare.add_ratings(base, copies), 10, min_rating=lo, max_rating=hi)
-    holdout = prepare.holdout_items(base, picks)
-    clones = picks.select("request_id", "clone_user_id").distinct()
-    pairs = holdout.join(clones, "request_id").select(
-        "request_id", F.col("clone_user_id").alias("user_id"), "item_id", "rating"
-    )
-    scored = predict(model, pairs)
+    # One row per (request, item, rating): when an id carries several
+    # (source, clone) pairs, the smallest clone that holds the pair out wins.
+    hold = prepare.holdout_pairs(base, picks).groupBy("request_id", "item_id", "rating").agg(
+        F.min("clone_user_id").alias("user_id"))
+    scored = predict(model, hold.select("request_id", "user_id", "item_id", "rating"))
     err = F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)).over(Window.partitionBy("request_id")))
     return scored.withColumn("rmse", err)
 
@@ -268,10 +267,11 @@ def _clone_sql(one_request: bool) -> str:
   JOIN picks p ON b.user_id = p.source_user_id AND b.item_id = p.item_id)""",
         "working AS (SELECT user_id, item_id, rating FROM base UNION ALL SELECT * FROM copies)",
         als_ctes("working"),
-        """hold AS (SELECT DISTINCT r.request_id, r.clone_user_id, b.item_id, b.rating
+        """hold AS (SELECT r.request_id, min(r.clone_user_id) AS clone_user_id, b.item_id, b.rating
   FROM base b JOIN (SELECT DISTINCT request_id, source_user_id, clone_user_id FROM picks) r
   ON b.user_id = r.source_user_id
-  WHERE NOT EXISTS (SELECT 1 FROM picks p WHERE p.request_id = r.request_id AND p.item_id = b.item_id))""",
+  WHERE NOT EXISTS (SELECT 1 FROM picks p WHERE p.request_id = r.request_id AND p.item_id = b.item_id)
+  GROUP BY r.request_id, b.item_id, b.rating)""",
         f"""scored AS (SELECT h.request_id, h.item_id, h.rating, {score_sql('u.bias', 'i.bias')} AS prediction
   FROM hold h LEFT JOIN als_users u ON h.clone_user_id = u.user_id LEFT JOIN als_items i ON h.item_id = i.item_id)""",
     )
