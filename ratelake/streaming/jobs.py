@@ -167,9 +167,11 @@ def streaming_clean_submissions(spark: SparkSession, data_dir: str, out: str | N
     """Each item's final valid rating per submission, as form entries stream in.
 
     The state keeps, per (submission, item), the readable entry with the
-    largest seq; a later seq replaces it, and "not rated" or invalid final
-    values remove the item from the output.  The scale comes from the base
-    ratings when the job starts.
+    largest seq; a later seq replaces it.  Each micro-batch appends only the
+    entries it changed to a change log (one folder per batch id, rewritten if
+    the batch is replayed), and the current table is the newest change per
+    key.  "Not rated" or invalid final values drop the item from the output.
+    The scale comes from the base ratings when the job starts.
     """
     out = out or fresh_folder(spark, "stream-clean")
     checkpoint = checkpoint or f"{out}/_checkpoint"
@@ -181,14 +183,27 @@ def streaming_clean_submissions(spark: SparkSession, data_dir: str, out: str | N
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _commit(spark, out, batch_id, batch.select("submission_id", "item_id", "last.user_id", "last.rating"))
+        changes = batch.select("submission_id", "item_id", "last.user_id", "last.rating", "last.seq")
+        changes.write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
 
-    _run(last.writeStream.outputMode("complete").foreachBatch(sink), checkpoint)
-    final = _latest(spark, out, "submission_id bigint, item_id bigint, user_id bigint, rating double")
+    _run(last.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    final = current_entries(spark, out)
     valid = (F.col("rating") != 0.0) & prepare.on_scale(F.col("rating"), lo, hi)
     return final.where(valid).select("submission_id", "user_id", "item_id", "rating")
 
 
+def current_entries(spark: SparkSession, out: str) -> DataFrame:
+    """The newest change per (submission, item) in a change log."""
+    try:
+        changes = spark.read.parquet(f"{out}/changes")
+    except AnalysisException:
+        return spark.createDataFrame([], "submission_id bigint, item_id bigint, user_id bigint, rating double")
+    newest = changes.groupBy("submission_id", "item_id").agg(
+        F.max(F.struct("batch", "seq", "rating", "user_id")).alias("n")
+    )
+    return newest.select("submission_id", "item_id", "n.user_id", "n.rating")
+
+
 # What each stream's result equals once the whole table has arrived, in SQL.
 _VALID = """ratings WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)"""
 

@@ -146,3 +146,25 @@ def test_streams_match_batch(spark, sf001, name):
     job = getattr(streams, name)
     sql = getattr(streams, name.upper() + "_SQL")
     assert_same(job(spark, sf001), sql_frame(sf001, sql))
+
+
+def test_clean_submissions_stream_updates_with_later_seq(spark):
+    folder = tempfile.mkdtemp(prefix="stream-form-")
+    t = dt.datetime(2024, 1, 1)
+    schema = ("submission_id bigint, user_id bigint, seq int, item_id string, item_name string, genres string, "
+              "rating string, submitted_at timestamp")
+    rschema = "user_id bigint, item_id bigint, rating double, rated_at timestamp, loaded_at timestamp, source string"
+    # Made-up ratings and form entries for the test.
+    spark.createDataFrame([(1, 1, 0.5, t, t, "web"), (1, 2, 5.0, t, t, "web")], rschema).coalesce(1).write.parquet(
+        f"{folder}/ratings.parquet")
+    first = [(1, 900, 0, "10", "A", None, "4.0", t), (1, 900, 1, "11", "B", None, "3.5", t),
+             (2, 901, 0, " 12 ", "C", None, "2.0", t)]
+    later = [(1, 900, 2, "10", "A", None, "0.0", t), (2, 901, 1, "12.0", "C", None, "4.5", t),
+             (2, 901, 2, "13", "D", None, "four", t)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{folder}/submitted_ratings.parquet")
+    out = tempfile.mkdtemp()
+    got = {(r["submission_id"], r["item_id"]): r["rating"] for r in streams.streaming_clean_submissions(spark, folder, out=out).collect()}
+    assert got == {(1, 10): 4.0, (1, 11): 3.5, (2, 12): 2.0}
+    spark.createDataFrame(later, schema).coalesce(1).write.mode("append").parquet(f"{folder}/submitted_ratings.parquet")
+    got = {(r["submission_id"], r["item_id"]): r["rating"] for r in streams.streaming_clean_submissions(spark, folder, out=out).collect()}
+    assert got == {(1, 11): 3.5, (2, 12): 4.5}
