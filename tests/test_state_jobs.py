@@ -168,3 +168,14 @@ def test_clean_submissions_stream_updates_with_later_seq(spark):
     spark.createDataFrame(later, schema).coalesce(1).write.mode("append").parquet(f"{folder}/submitted_ratings.parquet")
     got = {(r["submission_id"], r["item_id"]): r["rating"] for r in streams.streaming_clean_submissions(spark, folder, out=out).collect()}
     assert got == {(1, 11): 3.5, (2, 12): 4.5}
+
+
+def test_apply_submissions_redoes_an_interrupted_run(spark, sf001):
+    root = tempfile.mkdtemp(prefix="added-")
+    expected = _rows(storing.apply_submissions(spark, sf001, root=tempfile.mkdtemp(prefix="added-")))
+    # An interrupted first run: its rows were written but its commit row was not.
+    kept = preparing.clean_new_ratings(spark, sf001)
+    kept.write.parquet(f"{root}/added/rows/run=1")
+    again = _rows(storing.apply_submissions(spark, sf001, root=root))
+    assert again == expected
+    assert _rows(storing.apply_submissions(spark, sf001, root=root)) == expected
