@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelake.functions.expressions import NO_GENRE, bucket_table, degree_bucket, portable_hash, split_literal
+from ratelake.models.model import maybe_broadcast
 from ratelake.operators.indexing import dense_index
 
 
@@ -206,33 +207,39 @@ def sample_items(eligible: DataFrame, n: int = 100, seed: int = 5) -> DataFrame:
     )
 
 
-def interaction_matrix(base: DataFrame) -> DataFrame:
-    """Ratings with zero-based dense user and item indices in sorted id order."""
+def _indices(base: DataFrame) -> tuple[DataFrame, int, DataFrame, int]:
     users = dense_index(base.select("user_id").distinct(), "user_id", "user_idx")
     items = dense_index(base.select("item_id").distinct(), "item_id", "item_idx")
-    return base.join(users, "user_id").join(items, "item_id").select("user_idx", "item_idx", "rating")
+    return users, users.count(), items, items.count()
+
+
+def interaction_matrix(base: DataFrame) -> DataFrame:
+    """Ratings with zero-based dense user and item indices in sorted id order.
+
+    Each index table is broadcast when its row count is under the limit;
+    otherwise the join shuffles and adaptive execution splits hot ids.
+    """
+    users, n_users, items, n_items = _indices(base)
+    return (
+        base.join(maybe_broadcast(users, n_users), "user_id")
+        .join(maybe_broadcast(items, n_items), "item_id")
+        .select("user_idx", "item_idx", "rating")
+    )
 
 
 def occupancy_grid(spark: SparkSession, base: DataFrame, grid: int = 100) -> DataFrame:
     """Rating counts on a grid x grid partition of the dense index ranges.
 
     Each side's ids are indexed once; a rating's cell needs only its two
-    indices and the two id counts, which come from the index tables.
+    indices and the two id counts.
     """
-    users = dense_index(base.select("user_id").distinct(), "user_id", "user_idx")
-    items = dense_index(base.select("item_id").distinct(), "item_id", "item_idx")
-    n_users = users.agg(F.count(F.lit(1)).alias("nu"))
-    n_items = items.agg(F.count(F.lit(1)).alias("ni"))
+    users, n_users, items, n_items = _indices(base)
     g = F.lit(grid)
-    cells_u = users.crossJoin(F.broadcast(n_users)).select(
-        "user_id", F.floor(F.col("user_idx") * g / F.col("nu")).cast("int").alias("row_cell")
-    )
-    cells_i = items.crossJoin(F.broadcast(n_items)).select(
-        "item_id", F.floor(F.col("item_idx") * g / F.col("ni")).cast("int").alias("col_cell")
-    )
+    cells_u = users.select("user_id", F.floor(F.col("user_idx") * g / F.lit(max(n_users, 1))).cast("int").alias("row_cell"))
+    cells_i = items.select("item_id", F.floor(F.col("item_idx") * g / F.lit(max(n_items, 1))).cast("int").alias("col_cell"))
     counts = (
-        base.join(cells_u, "user_id")
-        .join(cells_i, "item_id")
+        base.join(maybe_broadcast(cells_u, n_users), "user_id")
+        .join(maybe_broadcast(cells_i, n_items), "item_id")
         .groupBy("row_cell", "col_cell")
         .agg(F.count(F.lit(1)).alias("n"))
     )
