@@ -226,3 +226,94 @@ def genre_pivot(hist: DataFrame, genre_list: list[str]) -> DataFrame:
 
 def empty_like(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+# --- top-N for factor models: blocked scoring ------------------------------------
+
+BLOCK_SCHEMA = "user_id long, item_id long, prediction double"
+
+
+def _block_ranker(mu: float, lo: float, hi: float, n: int):
+    """Score one (user batch, item block) cell with NumPy and keep each user's best ``n``."""
+    import numpy as np
+    import pandas as pd
+
+    def rank(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        users = left[left["kind"] == 0]
+        if users.empty or right.empty:
+            return pd.DataFrame({"user_id": [], "item_id": [], "prediction": []})
+        right = right.sort_values("i_item", kind="mergesort")
+        items = right["i_item"].to_numpy()
+        uids = users["user_id"].to_numpy()
+        q = np.stack([np.asarray(v, dtype=np.float64) for v in right["i_factors"]])
+        p = np.stack([np.asarray(v, dtype=np.float64) for v in users["u_factors"]])
+        raw = mu + users["u_bias"].to_numpy()[:, None] + right["i_bias"].to_numpy()[None, :] + p @ q.T
+        scores = np.round(np.clip(raw, lo, hi), 6)
+        rated = left[left["kind"] == 1]
+        if len(rated):
+            row = pd.Index(uids).get_indexer(rated["user_id"].to_numpy())
+            col = pd.Index(items).get_indexer(rated["item_id"].to_numpy())
+            keep = (row >= 0) & (col >= 0)
+            scores[row[keep], col[keep]] = -np.inf
+        # Items are in id order, so a stable sort on -score breaks ties by id.
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
+        picked = np.take_along_axis(scores, best, axis=1)
+        ok = np.isfinite(picked)
+        return pd.DataFrame({
+            "user_id": np.repeat(uids, best.shape[1])[ok.ravel()],
+            "item_id": items[best].ravel()[ok.ravel()],
+            "prediction": picked.ravel()[ok.ravel()],
+        })
+
+    return rank
+
+
+def top_n_blocked(
+    model: RatingModel,
+    targets: DataFrame,
+    working: DataFrame,
+    n: int = 10,
+    users_per_batch: int = 2000,
+    items_per_block: int = 20000,
+) -> DataFrame:
+    """Exact top-``n`` unrated items per target user for any model, factor models included.
+
+    Users are cut into batches and items into blocks; every (batch, block)
+    cell is one ``cogroup().applyInPandas`` task that scores its users
+    against its items as one matrix product, masks rated pairs and keeps each
+    user's best ``n`` of the block.  Because (score desc, item id asc) is a
+    total order, the overall best ``n`` are among the blocks' best ``n``; a
+    window per user picks them.  A task holds at most one batch of users and
+    one block of items, whatever the catalog size.
+    """
+    import math
+
+    t = target_users(targets)
+    users = model.users.join(t, "user_id", "left_semi")
+    n_users = users.count()
+    n_items = model.items.count()
+    n_batches = max(1, math.ceil(n_users / users_per_batch))
+    n_blocks = max(1, math.ceil(n_items / items_per_block))
+    batch = F.pmod(F.xxhash64(F.lit("ub"), F.col("user_id")), F.lit(n_batches)).cast("int")
+    block = F.pmod(F.xxhash64(F.lit("ib"), F.col("item_id")), F.lit(n_blocks)).cast("int")
+    empty_factors = F.array().cast("array<double>")
+    factors = F.col("factors") if model.n_factors else empty_factors
+    left_users = users.select(
+        batch.alias("ub"), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("ib"),
+        F.lit(0).alias("kind"), "user_id", F.lit(None).cast("long").alias("item_id"),
+        F.col("bias").alias("u_bias"), factors.alias("u_factors"),
+    )
+    rated = distinct_pairs(working.join(t, "user_id", "left_semi")).select(
+        batch.alias("ub"), block.alias("ib"), F.lit(1).alias("kind"), "user_id", "item_id",
+        F.lit(None).cast("double").alias("u_bias"), empty_factors.alias("u_factors"),
+    )
+    right = model.items.select(
+        F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1))).alias("ub"), block.alias("ib"),
+        F.col("item_id").alias("i_item"), F.col("bias").alias("i_bias"), factors.alias("i_factors"),
+    )
+    best = (
+        left_users.unionByName(rated).groupBy("ub", "ib")
+        .cogroup(right.groupBy("ub", "ib"))
+        .applyInPandas(_block_ranker(model.mu, model.min_rating, model.max_rating, n), BLOCK_SCHEMA)
+    )
+    return rank_top(best, n).select("user_id", "rank", "item_id", "prediction")

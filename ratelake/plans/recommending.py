@@ -366,8 +366,8 @@ def new_user_recommendations_with(spark: SparkSession, data_dir: str, alg: str =
                                   epochs: int = 10, lr: float = 0.005) -> DataFrame:
     """Each new user's top 10 from a model of any algorithm fitted on the working set.
 
-    Bias-only models use the exact prefix ranking; svd scores every candidate
-    of the (few) new users and ranks them, which is exact for any model.
+    Bias-only models use the exact prefix ranking; svd scores users against
+    items in blocks with matrix products and keeps each user's best per block.
     """
     from ratelake.plans.tuning import fit_by_name
 
@@ -377,8 +377,7 @@ def new_user_recommendations_with(spark: SparkSession, data_dir: str, alg: str =
     working = prepare.add_ratings(base, kept)
     model = fit_by_name(alg, working, epochs, lr, lo, hi)
     if model.n_factors:
-        scored = R.score_candidates(model, R.unrated_items(working, kept))
-        top = R.rank_top(scored, n)
+        top = R.top_n_blocked(model, kept, working, n)
     else:
         top = R.top_n_bias(model, kept, working, n)
     return top.select("user_id", "rank", "item_id", "prediction")

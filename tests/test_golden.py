@@ -166,3 +166,20 @@ def test_bucket_edges(spark):
     base = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
     got = {r["bucket"]: r["n_users"] for r in profile.degree_buckets(spark, base, "user_id", "n_users").collect()}
     assert got == {0: 2, 1: 1, 2: 2, 3: 2, 4: 2, 5: 2, 6: 2, 7: 2, 8: 2, 9: 2, 10: 2, 11: 3}
+
+
+def test_blocked_ranking_for_factor_model_equals_brute_force(spark, odd):
+    from ratelake.models.sgd import fit_sgd
+    from ratelake.plans.common import load_base
+
+    base = load_base(spark, odd)
+    model = fit_sgd(base, 2, 0.01, n_factors=8)
+    users = base.select("user_id").distinct().orderBy("user_id").limit(60)
+    blocked = {(r["user_id"], r["rank"]): (r["item_id"], r["prediction"]) for r in
+               R.top_n_blocked(model, users, base, 10, users_per_batch=17, items_per_block=300).collect()}
+    brute = {(r["user_id"], r["rank"]): (r["item_id"], r["prediction"]) for r in
+             R.rank_top(R.score_candidates(model, R.unrated_items(base, users)), 10).collect()}
+    assert blocked.keys() == brute.keys()
+    for k in brute:
+        assert blocked[k][0] == brute[k][0], k
+        assert abs(blocked[k][1] - brute[k][1]) <= 1e-6
