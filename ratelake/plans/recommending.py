@@ -386,3 +386,18 @@ def new_user_recommendations_with(spark: SparkSession, data_dir: str, alg: str =
 def svd_new_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new user's top 10 from the svd model (100 factors, 10 epochs) on the working set."""
     return new_user_recommendations_with(spark, data_dir, "svd")
+
+
+def svd_recommend_all_users(spark: SparkSession, data_dir: str, n: int = 10, epochs: int = 10,
+                            lr: float = 0.005) -> DataFrame:
+    """Top-10 unrated items for every user from the svd model fitted on the base ratings.
+
+    Users are scored against items in blocks by matrix products (see
+    ``operators.recommend.top_n_blocked``), so no users x items table is built.
+    """
+    from ratelake.plans.tuning import fit_by_name
+
+    base = load_base(spark, data_dir)
+    lo, hi = prepare.scale_values(base)
+    model = fit_by_name("svd", base, epochs, lr, lo, hi)
+    return R.top_n_blocked(model, base.select("user_id").distinct(), base, n)
