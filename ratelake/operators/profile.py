@@ -85,34 +85,6 @@ def density(base: DataFrame) -> DataFrame:
     )
 
 
-def profile_row(base: DataFrame) -> DataFrame:
-    """Counts, distinct pairs, rating range and density in one row.
-
-    Each distinct count is computed by its own aggregate over the shared scan
-    rather than one multi-column distinct, which would expand every row.
-    """
-    totals = base.agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.min("rating").alias("min_rating"),
-        F.max("rating").alias("max_rating"),
-    )
-    n_users = base.select("user_id").distinct().agg(F.count(F.lit(1)).alias("n_users"))
-    n_items = base.select("item_id").distinct().agg(F.count(F.lit(1)).alias("n_items"))
-    n_pairs = base.select("user_id", "item_id").distinct().agg(F.count(F.lit(1)).alias("n_pairs"))
-    row = totals.crossJoin(n_users).crossJoin(n_items).crossJoin(n_pairs)
-    return row.select(
-        "n_ratings",
-        "n_users",
-        "n_items",
-        "n_pairs",
-        "min_rating",
-        "max_rating",
-        F.round(
-            F.try_divide(F.col("n_ratings") * 100.0, F.col("n_users").cast("double") * F.col("n_items")), 2
-        ).alias("density_pct"),
-    )
-
-
 def representative_users(base: DataFrame, thresholds=range(10, 100, 10)) -> DataFrame:
     """Per threshold, the most active user with strictly fewer ratings.
 
