@@ -20,10 +20,11 @@ and of its item; all rows of a level touch distinct users and items, so a
 level is one vectorised NumPy update and the outcome is exactly that of the
 sequential loop.
 
-A user with very many ratings would make one cell too big for a task, so a
-user above ``max_user_rows`` ratings is split into shards by item; each shard
-trains its own copy of the user's parameters, and after every epoch the
-copies are replaced by their mean (parameter mixing for hot keys only).
+A user or item with very many ratings would make its cells too big for a
+task, so a user above ``max_user_rows`` ratings is split into shards by item
+(and an item above ``max_item_rows`` into shards by user); each shard trains
+its own copy of the parameters, and after every epoch the copies are merged
+into the start value plus the sum of their changes (for hot keys only).
 """
 
 from __future__ import annotations
@@ -52,10 +53,6 @@ PARAM_SCHEMA = T.StructType(
 )
 
 
-def _block(col, n_blocks: int, salt: str):
-    return F.pmod(F.xxhash64(F.lit(salt), col), F.lit(n_blocks)).cast("int")
-
-
 def initial_factors(seed: int, side: str, id_col, n_factors: int, std: float = 0.1):
     """N(0, std^2) factors drawn from (seed, side, id, k) by Box-Muller, partition-independent."""
     if n_factors == 0:
@@ -101,13 +98,15 @@ def make_cell_updater(mu: float, lr: float, reg: float, n_factors: int):
         if n_factors:
             fac = np.stack([np.asarray(v, dtype=np.float64) for v in params["factors"]])
         if len(ratings):
-            ratings = ratings.sort_values(["ord", "user_id", "ushard", "item_id", "rating"], kind="mergesort")
+            ratings = ratings.sort_values(["ord", "user_id", "ushard", "item_id", "ishard", "rating"], kind="mergesort")
             user_rows = np.flatnonzero(is_user)
             item_rows = np.flatnonzero(~is_user)
             ukeys = pd.MultiIndex.from_arrays([params["id"].to_numpy()[user_rows], params["shard"].to_numpy()[user_rows]])
             rkeys = pd.MultiIndex.from_arrays([ratings["user_id"].to_numpy(), ratings["ushard"].to_numpy()])
             ru = user_rows[ukeys.get_indexer(rkeys)]
-            ri = item_rows[pd.Index(params["id"].to_numpy()[item_rows]).get_indexer(ratings["item_id"].to_numpy())]
+            ikeys = pd.MultiIndex.from_arrays([params["id"].to_numpy()[item_rows], params["shard"].to_numpy()[item_rows]])
+            ri = item_rows[ikeys.get_indexer(pd.MultiIndex.from_arrays(
+                [ratings["item_id"].to_numpy(), ratings["ishard"].to_numpy()]))]
             r = ratings["rating"].to_numpy(dtype=np.float64)
             lv = _levels(ru, ri, len(params))
             order = np.argsort(lv, kind="stable")
@@ -151,6 +150,7 @@ def fit_sgd(
     seed: int = 5,
     init_std: float = 0.1,
     max_user_rows: int = 1_000_000,
+    max_item_rows: int = 1_000_000,
     cell_rows: int = 150_000,
     checkpoint_interval: int = 1,
 ) -> RatingModel:
@@ -175,38 +175,51 @@ def fit_sgd(
     hi = float(stats["hi"] if max_rating is None else max_rating)
     b = int(n_blocks or max(1, math.ceil(math.sqrt(stats["n"] / cell_rows))))
 
-    # Hot users are split into shards by item so no cell holds all their rows.
-    # At most n / max_user_rows users can be hot, which bounds the broadcast.
-    deg = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg"))
-    shards = deg.where(F.col("deg") > max_user_rows).select(
-        "user_id", F.ceil(F.col("deg") / F.lit(max_user_rows)).cast("int").alias("n_sh")
-    ).checkpoint(eager=True)
-    shard = F.when(F.col("n_sh").isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(F.lit("shard"), "item_id"), F.col("n_sh"))
-    ).cast("int")
+    # Hot users are split into shards by item, and hot items into shards by
+    # user, so no cell holds all of one key's rows.  At most n / max_rows keys
+    # can be hot on either side, which bounds the broadcast shard tables.
+    def hot(key: str, limit: int) -> DataFrame:
+        deg = ratings.groupBy(key).agg(F.count(F.lit(1)).alias("deg"))
+        return deg.where(F.col("deg") > limit).select(
+            key, F.ceil(F.col("deg") / F.lit(limit)).cast("int").alias(f"n_{key}")
+        ).checkpoint(eager=True)
+
+    user_hot, item_hot = hot("user_id", max_user_rows), hot("item_id", max_item_rows)
+
+    def shard_of(count: str, other: str):
+        return F.when(F.col(count).isNull(), F.lit(0)).otherwise(
+            F.pmod(F.xxhash64(F.lit("shard"), F.col(other)), F.col(count))
+        ).cast("int")
+
     # The ratings are cached already partitioned by user block: every
     # sub-epoch's cogroup then shuffles only the parameter rows.
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = (
-        ratings.join(F.broadcast(shards), "user_id", "left")
-        .select("user_id", "item_id", "rating", shard.alias("shard"), portable_hash(seed, "user_id", "item_id").alias("ord"))
+        ratings.join(F.broadcast(user_hot), "user_id", "left")
+        .join(F.broadcast(item_hot), "item_id", "left")
+        .select(
+            "user_id", "item_id", "rating",
+            shard_of("n_user_id", "item_id").alias("shard"),
+            shard_of("n_item_id", "user_id").alias("ishard"),
+            portable_hash(seed, "user_id", "item_id").alias("ord"),
+        )
         .withColumn("ub", F.pmod(F.xxhash64(F.lit("u"), "user_id", "shard"), F.lit(b)).cast("int"))
-        .withColumn("ib", _block(F.col("item_id"), b, "i"))
+        .withColumn("ib", F.pmod(F.xxhash64(F.lit("i"), "item_id", "ishard"), F.lit(b)).cast("int"))
         .withColumn("stratum", F.pmod(F.col("ib") - F.col("ub"), F.lit(b)).cast("int"))
         .repartition(width, "ub")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    user_keys = rows.select("user_id", "shard").distinct()
-    users = user_keys.select(
+    users = rows.select("user_id", "shard").distinct().select(
         F.lit("u").alias("side"), F.col("user_id").alias("id"), "shard", F.lit(0.0).alias("bias"),
         initial_factors(seed, "u", F.col("user_id"), n_factors, init_std).alias("factors"),
     )
-    items = rows.select("item_id").distinct().select(
-        F.lit("i").alias("side"), F.col("item_id").alias("id"), F.lit(0).alias("shard"), F.lit(0.0).alias("bias"),
+    items = rows.select("item_id", "ishard").distinct().select(
+        F.lit("i").alias("side"), F.col("item_id").alias("id"), F.col("ishard").alias("shard"),
+        F.lit(0.0).alias("bias"),
         initial_factors(seed, "i", F.col("item_id"), n_factors, init_std).alias("factors"),
     )
     params = users.unionByName(items).checkpoint(eager=True)
-    has_shards = shards.limit(1).count() > 0
+    has_shards = (user_hot.limit(1).count() + item_hot.limit(1).count()) > 0
 
     updater = make_cell_updater(mu, float(lr), float(reg), int(n_factors))
     held: list[DataFrame] = []
@@ -214,11 +227,14 @@ def fit_sgd(
         start_params = params
         for s in range(b):
             cell = rows.where(F.col("stratum") == s).select(
-                F.col("ub").alias("g"), "user_id", F.col("shard").alias("ushard"), "item_id", "rating", "ord"
+                F.col("ub").alias("g"), "user_id", F.col("shard").alias("ushard"), "item_id", "ishard", "rating",
+                "ord",
             )
             block_of = F.when(
                 F.col("side") == "u", F.pmod(F.xxhash64(F.lit("u"), "id", "shard"), F.lit(b))
-            ).otherwise(F.pmod(_block(F.col("id"), b, "i") - F.lit(s), F.lit(b))).cast("int")
+            ).otherwise(
+                F.pmod(F.pmod(F.xxhash64(F.lit("i"), "id", "shard"), F.lit(b)) - F.lit(s), F.lit(b))
+            ).cast("int")
             keyed = params.withColumn("g", block_of).repartition(width, "g")
             params = (
                 cell.groupBy("g")
@@ -245,28 +261,27 @@ def fit_sgd(
             held = []
     rows.unpersist()
 
-    user_rows = params.where(F.col("side") == "u")
-    if has_shards:
-        user_rows = user_rows.groupBy("id").agg(F.first("bias").alias("bias"), F.first("factors").alias("factors"))
-    user_tab = user_rows.select(F.col("id").alias("user_id"), "bias", "factors")
-    item_tab = params.where(F.col("side") == "i").select(F.col("id").alias("item_id"), "bias", "factors")
+    def side_table(side: str, key: str) -> DataFrame:
+        rows_ = params.where(F.col("side") == side)
+        if has_shards:
+            rows_ = rows_.groupBy("id").agg(F.first("bias").alias("bias"), F.first("factors").alias("factors"))
+        return rows_.select(F.col("id").alias(key), "bias", "factors")
+
+    user_tab, item_tab = side_table("u", "user_id"), side_table("i", "item_id")
     alg = "svd" if n_factors else "sgd"
     return RatingModel(alg, mu, lo, hi, user_tab, item_tab, epochs, float(lr), int(n_factors))
 
 
 def _mix_shards(params: DataFrame, before: DataFrame, n_factors: int) -> DataFrame:
-    """Merge the shard copies of each hot user: start value plus the sum of every copy's change.
+    """Merge the shard copies of each hot user or item: start value plus the sum of every copy's change.
 
     Each shard applied the updates of its own ratings to the same start value,
     so adding up the changes approximates applying them all in sequence.
     """
-    users = params.where(F.col("side") == "u").withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("id")))
-    items = params.where(F.col("side") != "u")
-    single = users.where(F.col("_n") == 1).drop("_n")
-    old = before.where(F.col("side") == "u").select(
-        "id", "shard", F.col("bias").alias("_b0"), F.col("factors").alias("_f0")
-    )
-    multi = users.where(F.col("_n") > 1).drop("_n").join(old, ["id", "shard"])
+    keyed = params.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("side", "id")))
+    single = keyed.where(F.col("_n") == 1).drop("_n")
+    old = before.select("side", "id", "shard", F.col("bias").alias("_b0"), F.col("factors").alias("_f0"))
+    multi = keyed.where(F.col("_n") > 1).drop("_n").join(old, ["side", "id", "shard"])
     aggs = [F.first("_b0").alias("_b0"), F.sum(F.col("bias") - F.col("_b0")).alias("_db"),
             F.collect_list("shard").alias("shards")]
     if n_factors:
@@ -275,8 +290,8 @@ def _mix_shards(params: DataFrame, before: DataFrame, n_factors: int) -> DataFra
         factors = F.array(*[F.col(f"s{k}") + F.col(f"d{k}") for k in range(n_factors)])
     else:
         factors = F.array().cast("array<double>")
-    merged = multi.groupBy("id").agg(*aggs).select(
-        F.lit("u").alias("side"), "id", F.explode("shards").alias("shard"),
+    merged = multi.groupBy("side", "id").agg(*aggs).select(
+        "side", "id", F.explode("shards").alias("shard"),
         (F.col("_b0") + F.col("_db")).alias("bias"), factors.alias("factors"),
     )
-    return single.unionByName(merged).unionByName(items)
+    return single.unionByName(merged)

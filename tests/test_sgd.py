@@ -55,7 +55,7 @@ def test_replays_sequential_loop(spark, blocks, n_factors):
     keyed = df.select(
         "user_id", "item_id", "rating", portable_hash(seed, "user_id", "item_id").alias("ord"),
         F.pmod(F.xxhash64(F.lit("u"), "user_id", F.lit(0)), F.lit(blocks)).cast("int").alias("ub"),
-        F.pmod(F.xxhash64(F.lit("i"), "item_id"), F.lit(blocks)).cast("int").alias("ib"),
+        F.pmod(F.xxhash64(F.lit("i"), "item_id", F.lit(0).cast("int")), F.lit(blocks)).cast("int").alias("ib"),
     ).withColumn("stratum", F.pmod(F.col("ib") - F.col("ub"), F.lit(blocks)))
     rows = [r.asDict() for r in keyed.collect()]
     init_u = {r["user_id"]: r["f"] for r in df.select("user_id").distinct().select(
@@ -79,6 +79,18 @@ def test_initial_factors_are_standard_normalish(spark):
     assert abs(vals.mean()) < 0.01 and abs(vals.std() - 0.1) < 0.01
 
 
+def test_hot_item_shards_stay_close(spark):
+    df = _ratings(spark, n_users=40, n_items=15)
+    hot = spark.createDataFrame([(u, 99, 4.5 if u % 2 else 3.5) for u in range(40)], "user_id long, item_id long, rating double")
+    data = df.unionByName(hot)
+    whole = sgd.fit_sgd(data, 5, 0.01, n_blocks=2)
+    sharded = sgd.fit_sgd(data, 5, 0.01, n_blocks=2, max_item_rows=8)
+    a = {r["item_id"]: r["bias"] for r in whole.items.collect()}
+    b = {r["item_id"]: r["bias"] for r in sharded.items.collect()}
+    assert set(a) == set(b)
+    assert abs(a[99] - b[99]) < 0.05
+
+
 def test_hot_user_shards_stay_close(spark):
     df = _ratings(spark, n_users=10, n_items=40)
     hot = spark.createDataFrame([(99, i, 4.5 if i % 2 else 3.5) for i in range(40)], "user_id long, item_id long, rating double")
