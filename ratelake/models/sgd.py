@@ -193,7 +193,9 @@ def fit_sgd(
 
     # The ratings are cached already partitioned by user block: every
     # sub-epoch's cogroup then shuffles only the parameter rows.
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Four partitions per block keeps hash collisions between cells rare
+    # without scheduling many empty tasks.
+    width = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * b))
     rows = (
         ratings.join(F.broadcast(user_hot), "user_id", "left")
         .join(F.broadcast(item_hot), "item_id", "left")
