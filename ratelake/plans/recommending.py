@@ -44,10 +44,13 @@ class Fitted:
 
 
 def fit_on_base(spark: SparkSession, data_dir: str, epochs: int = 10) -> Fitted:
-    """Bias ALS on the base ratings, clipped to their scale."""
+    """Bias ALS on the base ratings, clipped to their scale.
+
+    The scale is taken from the fit's own one-pass statistics of the same
+    rows, so the ratings are not scanned an extra time for it.
+    """
     base = load_base(spark, data_dir)
-    lo, hi = prepare.scale_values(base)
-    model = fit_als(base, epochs=epochs, min_rating=lo, max_rating=hi)
+    model = fit_als(base, epochs=epochs)
     return Fitted(base, base, model)
 
 
