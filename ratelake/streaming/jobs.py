@@ -15,6 +15,7 @@ trigger instead.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -193,17 +194,55 @@ def streaming_clean_submissions(spark: SparkSession, data_dir: str, out: str | N
 
 
 def current_entries(spark: SparkSession, out: str) -> DataFrame:
-    """The newest change per (submission, item) in a change log."""
+    """The newest entry per (submission, item): the last compaction plus later changes."""
+    parts = []
+    upto = -1
+    try:
+        compacted = spark.read.parquet(f"{out}/compacted")
+        upto = compacted.agg(F.max("batch")).first()[0]
+        parts.append(compacted)
+    except AnalysisException:
+        pass
     try:
         changes = spark.read.parquet(f"{out}/changes")
+        parts.append(changes.where(F.col("batch") > F.lit(upto if upto is not None else -1)).select(
+            "submission_id", "item_id", "user_id", "rating", "seq", "batch"))
     except AnalysisException:
+        pass
+    if not parts:
         return spark.createDataFrame([], "submission_id bigint, item_id bigint, user_id bigint, rating double")
-    newest = changes.groupBy("submission_id", "item_id").agg(
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    newest = rows.groupBy("submission_id", "item_id").agg(
         F.max(F.struct("batch", "seq", "rating", "user_id")).alias("n")
     )
     return newest.select("submission_id", "item_id", "n.user_id", "n.rating")
 
 
+def compact_changes(spark: SparkSession, out: str) -> None:
+    """Fold the change log into one table of newest entries.
+
+    The compacted rows keep the batch that produced them, so readers apply
+    only later changes on top; the change folders themselves are left in place.
+    """
+    try:
+        changes = spark.read.parquet(f"{out}/changes")
+    except AnalysisException:
+        return
+    rows = changes.select("submission_id", "item_id", "user_id", "rating", "seq", "batch")
+    try:
+        rows = spark.read.parquet(f"{out}/compacted").unionByName(rows)
+    except AnalysisException:
+        pass
+    newest = rows.groupBy("submission_id", "item_id").agg(
+        F.max(F.struct("batch", "seq", "rating", "user_id")).alias("n")
+    ).select("submission_id", "item_id", "n.user_id", "n.rating", "n.seq", "n.batch")
+    tmp = f"{out}/compacting-{uuid.uuid4().hex[:12]}"
+    newest.write.parquet(tmp)
+    spark.read.parquet(tmp).write.mode("overwrite").parquet(f"{out}/compacted")
+
+
 # What each stream's result equals once the whole table has arrived, in SQL.
 _VALID = """ratings WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)"""
 

@@ -179,3 +179,14 @@ def test_apply_submissions_redoes_an_interrupted_run(spark, sf001):
     again = _rows(storing.apply_submissions(spark, sf001, root=root))
     assert again == expected
     assert _rows(storing.apply_submissions(spark, sf001, root=root)) == expected
+
+
+def test_compacted_change_log_reads_the_same(spark, sf001):
+    out = tempfile.mkdtemp(prefix="stream-clean-")
+    before = _rows(streams.streaming_clean_submissions(spark, sf001, out=out))
+    entries = _rows(streams.current_entries(spark, out))
+    streams.compact_changes(spark, out)
+    assert _rows(streams.current_entries(spark, out)) == entries
+    streams.compact_changes(spark, out)
+    assert _rows(streams.current_entries(spark, out)) == entries
+    assert before == _rows(streams.streaming_clean_submissions(spark, sf001, out=out))
