@@ -108,3 +108,18 @@ def test_catalog_ingest_matches_sequential_reading(spark, sf001):
 
 def _utf8(key):
     return tuple(x.encode("utf-8") if isinstance(x, str) else x for x in key)
+
+
+def test_validation_matches_sequential_reading(spark, sf001):
+    got = {r["file_id"]: (r["accepted"], r["reason"]) for r in ingesting.validate_upload(spark, sf001).collect()}
+    expected = {}
+    for kind, roles in (("ratings", (4, 5, 6)), ("catalog", (7, 8))):
+        for f, lines in _files(sf001, kind):
+            fid, fmt, sep = f[0], f[2], f[3]
+            if fmt not in ("csv", "jsonl"):
+                expected[fid] = (False, "format")
+                continue
+            _, cols = _records(fmt, sep, lines) if fmt == "jsonl" else (None, set(brute_csv(lines, sep)[0][1]))
+            missing = [f[k] for k in roles if f[k] not in cols]
+            expected[fid] = (True, None) if not missing else (False, "missing: " + ", ".join(missing))
+    assert got == expected
