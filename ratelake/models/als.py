@@ -17,8 +17,9 @@ move again, and salting keeps a hot key's ratings spread over several tasks.
 
 The user table is written to the shared checkpoint folder every epoch and
 the item table every ``checkpoint_interval`` epochs (and at the end), which
-keeps plans short and bounds the recomputation an executor loss can cause.  A fit can also keep its state in a folder, written
-after every epoch, so a stopped run resumes from its last finished epoch.
+keeps plans short and bounds the recomputation an executor loss can cause.
+A fit can also keep its state in a folder, written after every epoch, so a
+stopped run resumes from its last finished epoch.
 """
 
 from __future__ import annotations
