@@ -30,6 +30,7 @@ into the start value plus the sum of their changes (for hot keys only).
 from __future__ import annotations
 
 import math
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -152,7 +153,6 @@ def fit_sgd(
     max_user_rows: int = 1_000_000,
     max_item_rows: int = 1_000_000,
     cell_rows: int = 150_000,
-    checkpoint_interval: int = 1,
 ) -> RatingModel:
     """Fit bias SGD (``n_factors=0``) or SVD on (user_id, item_id, rating) rows.
 
@@ -224,7 +224,10 @@ def fit_sgd(
     has_shards = (user_hot.limit(1).count() + item_hot.limit(1).count()) > 0
 
     updater = make_cell_updater(mu, float(lr), float(reg), int(n_factors))
-    held: list[DataFrame] = []
+    # Every sub-epoch's parameters are written to the shared checkpoint
+    # folder and read back: one job materialises them and cuts the lineage,
+    # so plans stay short however many blocks an epoch has.
+    scratch = f"{checkpoint_root(spark).rstrip('/')}/sgd-{uuid.uuid4().hex[:12]}"
     for epoch in range(1, epochs + 1):
         start_params = params
         for s in range(b):
@@ -238,29 +241,13 @@ def fit_sgd(
                 F.pmod(F.pmod(F.xxhash64(F.lit("i"), "id", "shard"), F.lit(b)) - F.lit(s), F.lit(b))
             ).cast("int")
             keyed = params.withColumn("g", block_of).repartition(width, "g")
-            params = (
-                cell.groupBy("g")
-                .cogroup(keyed.groupBy("g"))
-                .applyInPandas(updater, PARAM_SCHEMA)
-            )
-            params = params.persist(StorageLevel.MEMORY_AND_DISK)
-            params.count()
-            for old in held:
-                if old is not start_params:
-                    old.unpersist()
-            held = [params]
+            updated = cell.groupBy("g").cogroup(keyed.groupBy("g")).applyInPandas(updater, PARAM_SCHEMA)
+            updated.write.mode("overwrite").parquet(f"{scratch}/epoch={epoch}/sub={s}")
+            params = spark.read.parquet(f"{scratch}/epoch={epoch}/sub={s}")
         if has_shards:
-            mixed = _mix_shards(params, start_params, n_factors).persist(StorageLevel.MEMORY_AND_DISK)
-            mixed.count()
-            for old in held + [start_params]:
-                old.unpersist()
-            params = mixed
-            held = [params]
-        if epoch % checkpoint_interval == 0 or epoch == epochs:
-            params = params.checkpoint(eager=True)
-            for old in held:
-                old.unpersist()
-            held = []
+            _mix_shards(params, start_params, n_factors).write.mode("overwrite").parquet(
+                f"{scratch}/epoch={epoch}/mixed")
+            params = spark.read.parquet(f"{scratch}/epoch={epoch}/mixed")
     rows.unpersist()
 
     def side_table(side: str, key: str) -> DataFrame:
