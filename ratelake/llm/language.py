@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -45,6 +46,11 @@ class LanguageModel:
     grams: dict[str, int]
     costs: np.ndarray
 
+    @cached_property
+    def scorer(self) -> WordScorer:
+        """One for each process, which keeps the words that it has met."""
+        return WordScorer(self)
+
 
 def fit(labelled: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE, features: int = FEATURES) -> LanguageModel:
     """Learn from the ``text`` and non-null ``lang`` of ``labelled``.
@@ -123,9 +129,8 @@ def predictor(spark: SparkSession, model: LanguageModel):
 
     @F.pandas_udf(_PREDICTION)
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scorer = WordScorer(sent.value)
         for texts in batches:
-            yield pd.DataFrame([scorer.score(t) for t in texts], columns=["lang", "score"])
+            yield pd.DataFrame([sent.value.scorer.score(t) for t in texts], columns=["lang", "score"])
 
     return predict
 
