@@ -70,10 +70,13 @@ def parse_number(text: Column) -> Column:
 
 
 def parse_integral(text: Column) -> Column:
-    """Trimmed text read as an integral number ("12", " 12", "12.0"), else null."""
+    """Trimmed text read as an integral number ("12", " 12", "12.0"), else null.
+
+    Plain digits are read exactly; only other spellings go through a double.
+    """
     value = parse_number(text)
     ok = value.isNotNull() & (value == F.floor(value)) & (F.abs(value) < F.lit(9.0e18))
-    return F.when(ok, value.cast("long"))
+    return F.coalesce(F.trim(text).try_cast("long"), F.when(ok, value.cast("long")))
 
 
 def split_literal(text: Column, sep: str) -> Column:

@@ -223,6 +223,9 @@ def fit_sgd(
     params = users.unionByName(items).checkpoint(eager=True)
     has_shards = (user_hot.limit(1).count() + item_hot.limit(1).count()) > 0
 
+    sizes = rows.groupBy(F.lit("u").alias("side"), F.col("user_id").alias("id"), "shard").agg(F.count(F.lit(1)).alias("n_rows")).union(
+        rows.groupBy(F.lit("i"), "item_id", "ishard").agg(F.count(F.lit(1)))).checkpoint(eager=True) if has_shards else None
+
     updater = make_cell_updater(mu, float(lr), float(reg), int(n_factors))
     # Every sub-epoch's parameters are written to the shared checkpoint
     # folder and read back: one job materialises them and cuts the lineage,
@@ -245,7 +248,7 @@ def fit_sgd(
             updated.write.mode("overwrite").parquet(f"{scratch}/epoch={epoch}/sub={s}")
             params = spark.read.parquet(f"{scratch}/epoch={epoch}/sub={s}")
         if has_shards:
-            _mix_shards(params, start_params, n_factors).write.mode("overwrite").parquet(
+            _mix_shards(params, start_params, sizes, 1 - float(lr) * (1 + float(reg)), n_factors).write.mode("overwrite").parquet(
                 f"{scratch}/epoch={epoch}/mixed")
             params = spark.read.parquet(f"{scratch}/epoch={epoch}/mixed")
     rows.unpersist()
@@ -261,26 +264,24 @@ def fit_sgd(
     return RatingModel(alg, mu, lo, hi, user_tab, item_tab, epochs, float(lr), int(n_factors))
 
 
-def _mix_shards(params: DataFrame, before: DataFrame, n_factors: int) -> DataFrame:
-    """Merge the shard copies of each hot user or item: start value plus the sum of every copy's change.
+def _mix_shards(params: DataFrame, before: DataFrame, sizes: DataFrame, decay: float, n_factors: int) -> DataFrame:
+    """Merge the shard copies of each hot user or item as if they had followed one another.
 
-    Each shard applied the updates of its own ratings to the same start value,
-    so adding up the changes approximates applying them all in sequence.
+    A step moves a bias ``b`` by ``lr * (error - reg * b)``, so a shard of ``n``
+    ratings maps it to ``a * b + c`` with ``a = decay ** n``.  Every shard shows
+    its map through its own start and end value, and the maps are applied in
+    turn.  Factors are averaged, weighted by the shards' ratings.
     """
     keyed = params.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("side", "id")))
     single = keyed.where(F.col("_n") == 1).drop("_n")
-    old = before.select("side", "id", "shard", F.col("bias").alias("_b0"), F.col("factors").alias("_f0"))
-    multi = keyed.where(F.col("_n") > 1).drop("_n").join(old, ["side", "id", "shard"])
-    aggs = [F.first("_b0").alias("_b0"), F.sum(F.col("bias") - F.col("_b0")).alias("_db"),
-            F.collect_list("shard").alias("shards")]
-    if n_factors:
-        aggs += [F.first(F.col("_f0")[k]).alias(f"s{k}") for k in range(n_factors)]
-        aggs += [F.sum(F.col("factors")[k] - F.col("_f0")[k]).alias(f"d{k}") for k in range(n_factors)]
-        factors = F.array(*[F.col(f"s{k}") + F.col(f"d{k}") for k in range(n_factors)])
-    else:
-        factors = F.array().cast("array<double>")
+    old = before.select("side", "id", "shard", F.col("bias").alias("_b0"))
+    multi = keyed.where(F.col("_n") > 1).drop("_n").join(old, ["side", "id", "shard"]).join(sizes, ["side", "id", "shard"])
+    kept = F.pow(F.lit(decay), "n_rows")
+    aggs = [F.sort_array(F.collect_list(F.struct("shard", kept.alias("a"), (F.col("bias") - kept * F.col("_b0")).alias("c")))).alias("maps"),
+            F.first("_b0").alias("_b0")]
+    aggs += [(F.sum(F.col("factors")[k] * F.col("n_rows")) / F.sum("n_rows")).alias(f"f{k}") for k in range(n_factors)]
+    factors = F.array(*[F.col(f"f{k}") for k in range(n_factors)]) if n_factors else F.array().cast("array<double>")
+    bias = F.aggregate("maps", F.col("_b0"), lambda b, m: m["a"] * b + m["c"])
     merged = multi.groupBy("side", "id").agg(*aggs).select(
-        "side", "id", F.explode("shards").alias("shard"),
-        (F.col("_b0") + F.col("_db")).alias("bias"), factors.alias("factors"),
-    )
+        "side", "id", F.explode("maps.shard").alias("shard"), bias.alias("bias"), factors.alias("factors"))
     return single.unionByName(merged)

@@ -221,8 +221,7 @@ def user_ratings(base: DataFrame, items: DataFrame, user_text: str) -> DataFrame
     """One user's ratings with item names; the id may arrive as padded text."""
     text = user_text.strip()
     try:
-        number = float(text)
-        user = int(number) if number.is_integer() else None
+        user = int(text) if text.lstrip("+-").isdecimal() else int(number) if (number := float(text)).is_integer() else None
     except ValueError:
         user = None
     if user is None:

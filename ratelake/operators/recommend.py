@@ -48,7 +48,8 @@ def unrated_items(working: DataFrame, targets: DataFrame, broadcast_rows: int =
     items = working.select("item_id").distinct()
     rated = distinct_pairs(working.join(t, "user_id", "left_semi"))
     pairs = maybe_broadcast(t, n_targets, broadcast_rows).crossJoin(items)
-    return pairs.join(rated, ["user_id", "item_id"], "left_anti")
+    # The product is never moved while the rated pairs are few enough to send around.
+    return pairs.join(maybe_broadcast(rated, rated.count(), broadcast_rows), ["user_id", "item_id"], "left_anti")
 
 
 def cap_candidates(candidates: DataFrame, n: int = 1_000_000) -> DataFrame:
@@ -167,8 +168,20 @@ def with_bins(scored: DataFrame, score: str = "prediction") -> DataFrame:
     )
 
 
-def _user_ranges(binned: DataFrame) -> DataFrame:
-    return binned.groupBy("user_id").agg(F.first("_lo").alias("lo"), F.first("_hi").alias("hi"))
+def _half_points(scored: DataFrame, *keys: str) -> DataFrame:
+    """Counts per user and half point with the lowest and highest score: all that the bins need."""
+    return scored.groupBy("user_id", (F.floor(F.col("prediction") * 2) / 2).alias("half"), *keys).agg(
+        F.count(F.lit(1)).alias("n"), F.min("prediction").alias("least"), F.max("prediction").alias("most"))
+
+
+def _bin_ranges(halves: DataFrame) -> DataFrame:
+    lo = F.floor(F.min("least")).cast("double")
+    return halves.groupBy("user_id").agg(lo.alias("lo"), F.greatest(F.ceil(F.max("most")).cast("double"), lo + 0.5).alias("hi"))
+
+
+def _binned(halves: DataFrame, ranges: DataFrame, *keys: str) -> DataFrame:
+    bin_lo = F.least("half", F.col("hi") - 0.5)
+    return halves.join(ranges, "user_id").groupBy("user_id", bin_lo.alias("bin_lo"), *keys).agg(F.sum("n").alias("n"))
 
 
 def _all_bins(ranges: DataFrame) -> DataFrame:
@@ -180,10 +193,9 @@ def _all_bins(ranges: DataFrame) -> DataFrame:
 
 def prediction_histogram(scored: DataFrame) -> DataFrame:
     """Candidates per half-point score bin, every bin of the user's range listed."""
-    binned = with_bins(scored)
-    counts = binned.groupBy("user_id", "bin_lo").agg(F.count(F.lit(1)).alias("n"))
-    bins = _all_bins(_user_ranges(binned))
-    return bins.join(counts, ["user_id", "bin_lo"], "left").select(
+    halves = _half_points(scored)
+    ranges = _bin_ranges(halves)
+    return _all_bins(ranges).join(_binned(halves, ranges), ["user_id", "bin_lo"], "left").select(
         "user_id",
         "bin_lo",
         (F.col("bin_lo") + 0.5).alias("bin_hi"),
@@ -196,17 +208,15 @@ def genre_histogram(scored: DataFrame, genres: DataFrame) -> DataFrame:
     """Candidates per (bin, genre token), zero-filled over the user's bins and genres.
 
     ``genres`` is (item_id, genres array); items missing from it count as the
-    default token through the caller's item table.  Counting happens per
-    (user, bin, genre) after exploding tokens; an item counts once per token.
+    default token through the caller's item table.  An item counts once per
+    token.
     """
-    binned = with_bins(scored).join(genres, "item_id", "left")
     tokens = F.array_distinct(F.coalesce(F.col("genres"), F.array(F.lit(NO_GENRE))))
-    exploded = binned.select("user_id", "bin_lo", F.explode(tokens).alias("genre"))
-    counts = exploded.groupBy("user_id", "bin_lo", "genre").agg(F.count(F.lit(1)).alias("n"))
-    user_genres = exploded.select("user_id", "genre").distinct()
-    bins = _all_bins(_user_ranges(binned))
-    cells = bins.join(user_genres, "user_id")
-    return cells.join(counts, ["user_id", "bin_lo", "genre"], "left").select(
+    exploded = scored.join(genres, "item_id", "left").select("user_id", "prediction", F.explode(tokens).alias("genre"))
+    halves = _half_points(exploded, "genre")
+    ranges = _bin_ranges(halves)
+    cells = _all_bins(ranges).join(halves.select("user_id", "genre").distinct(), "user_id")
+    return cells.join(_binned(halves, ranges, "genre"), ["user_id", "bin_lo", "genre"], "left").select(
         "user_id", "bin_lo", "genre", F.coalesce("n", F.lit(0)).cast("long").alias("n")
     )
 
@@ -219,9 +229,28 @@ def genre_shares(hist: DataFrame) -> DataFrame:
     )
 
 
+def column_names(tokens: list[str], taken: tuple[str, ...] = ()) -> dict[str, str]:
+    """A column name for each token, in sorted order.
+
+    Column names ignore case, so a token that differs from an earlier one only
+    by case gets a number; the empty token is called ``(empty)``.
+    """
+    used, names = {t.lower() for t in taken}, {}
+    for token in sorted(tokens):
+        name, n = token or "(empty)", 1
+        while name.lower() in used:
+            n += 1
+            name = f"{token or '(empty)'} ({n})"
+        used.add(name.lower())
+        names[token] = name
+    return names
+
+
 def genre_pivot(hist: DataFrame, genre_list: list[str]) -> DataFrame:
     """The genre histogram as a matrix: a row per (user, bin), a column per genre."""
-    return hist.groupBy("user_id", "bin_lo").pivot("genre", sorted(genre_list)).agg(F.sum("n")).na.fill(0)
+    columns = [F.coalesce(F.sum(F.when(F.col("genre") == token, F.col("n"))), F.lit(0)).alias(name)
+               for token, name in column_names(genre_list, ("user_id", "bin_lo")).items()]
+    return hist.groupBy("user_id", "bin_lo").agg(*columns)
 
 
 # --- top-N for factor models: blocked scoring ------------------------------------

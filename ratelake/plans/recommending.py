@@ -311,7 +311,9 @@ SELECT user_id, genre, bin_lo, round(100.0 * n / sum(n) OVER (PARTITION BY user_
 
 def genre_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre histogram as a matrix: a row per (user, bin), a column per genre."""
-    hist, items = _genre_hist(spark, data_dir)
+    folder = fresh_folder(spark, "genre-histogram")
+    _genre_hist(spark, data_dir)[0].write.parquet(folder)  # scored once, read for the columns and for the matrix
+    hist = spark.read.parquet(folder)
     genres = [r["genre"] for r in hist.select("genre").distinct().collect()]
     return R.genre_pivot(hist, genres)
 

@@ -64,6 +64,10 @@ def _chunked_prefix(df: DataFrame, value: Column, how: str, name: str, exclusive
     return joined.withColumn(name, total).drop("_chunk", "_v", "_local", "_before")
 
 
+#: Stands for a field separator while a record is cut; private-use characters, which texts don't hold.
+FIELD_END = "\uE000\uE001"
+
+
 def csv_records(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Logical CSV records: (file_id, line_no of the first line, text, fields).
 
@@ -84,11 +88,11 @@ def csv_records(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"),
     )
     text = F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")
-    pattern = F.concat(F.lit("\\Q"), F.col("field_sep"), F.lit('\\E(?=(?:[^"]*"[^"]*")*[^"]*$)'))
     raw = records.select(F.col("file_id"), F.col("_rec").alias("line_no"), text.alias("text"), "field_sep")
-    return raw.select(
-        "file_id", "line_no", "text", F.transform(F.split("text", pattern, -1), unquote).alias("fields")
-    )
+    # Cut at the quotes, every other part lies outside them; only separators there end a field.
+    outside = lambda part, i: F.when(i % 2 == 0, F.replace(part, F.col("field_sep"), F.lit(FIELD_END))).otherwise(part)
+    marked = F.array_join(F.transform(F.split("text", '"', -1), outside), '"')
+    return raw.select("file_id", "line_no", "text", F.transform(F.split(marked, FIELD_END, -1), unquote).alias("fields"))
 
 
 def unquote(value: Column) -> Column:
@@ -108,7 +112,7 @@ def csv_data_records(records: DataFrame) -> DataFrame:
     """Data records with their file's header and a fit flag (too many fields or not)."""
     headers = csv_headers(records)
     data = records.where(F.col("line_no") > 1)
-    return data.join(F.broadcast(headers), "file_id").withColumn(
+    return data.join(headers, "file_id").withColumn(
         "too_long", F.size("fields") > F.size("header")
     )
 
@@ -293,7 +297,7 @@ def typed_catalog(files: DataFrame, lines: DataFrame, parsed: Parsed | None = No
     """Catalog records of accepted files: item id, name, raw genre field and genre list."""
     recs = role_records(files, lines, "catalog", ["item_id_col", "name_col", "genre_col"], parsed)
     sep = files.select("file_id", "genre_sep")
-    recs = recs.join(F.broadcast(sep), "file_id")
+    recs = recs.join(sep, "file_id")
     genre = F.col("genre_col")
     tokens = F.when(genre.isNull() | (genre == ""), F.lit(None)).when(
         F.col("genre_sep").isNull(), F.array(genre)

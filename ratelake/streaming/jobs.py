@@ -16,13 +16,10 @@ trigger instead.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ratelake.functions.expressions import bucket_table, degree_bucket
 from ratelake.operators import prepare
@@ -104,58 +101,31 @@ def streaming_rating_counts(spark: SparkSession, data_dir: str, out: str | None
 
 # --- users per activity bucket ---------------------------------------------------
 
-TRANSITION_SCHEMA = "user_id long, old_degree long, new_degree long"
-
-
-def _degree_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per user: add this batch's rows to the stored degree and emit old and new degree."""
-    old = int(state.get[0]) if state.exists else 0
-    new = old + sum(len(b) for b in batches)
-    state.update((new,))
-    yield pd.DataFrame({"user_id": [key[0]], "old_degree": [old], "new_degree": [new]})
-
-
 def streaming_user_degree_buckets(spark: SparkSession, data_dir: str, out: str | None = None,
                                   checkpoint: str | None = None) -> DataFrame:
     """Users in each of the 12 activity buckets, maintained as ratings stream in.
 
-    A user's degree lives in the state store, keyed by user; each batch emits
-    only the users it touched with their old and new degree, and the 12-row
-    bucket table moves those users from the old bucket to the new one.
+    A built-in count keeps every user's degree in the state store.  Each batch
+    writes the new degrees of the users it touched to a change log, one folder
+    per batch id, so a replayed batch rewrites its own changes.  Degrees only
+    grow, so a user's current degree is the largest in the log.
     """
     out = out or fresh_folder(spark, "stream-degree-buckets")
     checkpoint = checkpoint or f"{out}/_checkpoint"
-    rows = _valid_ratings(table_stream(spark, data_dir, RATINGS)).select("user_id")
-    moves = rows.groupBy("user_id").applyInPandasWithState(
-        _degree_update, TRANSITION_SCHEMA, "degree long", "update", GroupStateTimeout.NoTimeout
-    )
-    buckets = bucket_table(spark).select("bucket")
+    degrees = _valid_ratings(table_stream(spark, data_dir, RATINGS)).groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        previous = _latest(spark, out, "bucket int, n_users bigint")
-        delta = batch.select(
-            F.explode(F.array(
-                F.struct(degree_bucket(F.col("new_degree")).alias("bucket"), F.lit(1).alias("d")),
-                F.struct(
-                    F.when(F.col("old_degree") > 0, degree_bucket(F.col("old_degree"))).alias("bucket"),
-                    F.lit(-1).alias("d"),
-                ),
-            )).alias("m")
-        ).where(F.col("m.bucket").isNotNull()).groupBy(F.col("m.bucket").alias("bucket")).agg(
-            F.sum("m.d").alias("d")
-        )
-        table = (
-            buckets.join(previous, "bucket", "left")
-            .join(delta, "bucket", "left")
-            .select("bucket", (F.coalesce("n_users", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("long").alias("n_users"))
-        )
-        _commit(spark, out, batch_id, table.checkpoint(eager=True))
-
-    _run(moves.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    result = _latest(spark, out, "bucket int, n_users bigint")
-    return buckets.join(result, "bucket", "left").select(
-        "bucket", F.coalesce("n_users", F.lit(0)).cast("long").alias("n_users")
-    )
+        batch.write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
+
+    _run(degrees.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    buckets = bucket_table(spark).select("bucket")
+    try:
+        changes = spark.read.parquet(f"{out}/changes")
+    except AnalysisException:
+        changes = spark.createDataFrame([], "user_id long, degree long")
+    users = changes.groupBy("user_id").agg(F.max("degree").alias("degree"))
+    counts = users.groupBy(degree_bucket(F.col("degree")).alias("bucket")).agg(F.count(F.lit(1)).alias("n_users"))
+    return buckets.join(counts, "bucket", "left").select("bucket", F.coalesce("n_users", F.lit(0)).cast("long").alias("n_users"))
 
 
 # --- cleaning form entries as they arrive ----------------------------------------

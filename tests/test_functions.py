@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ratelake.__main__ import main
 from ratelake.functions.expressions import DEGREE_BUCKETS, degree_bucket, parse_integral, parse_number, portable_hash
+from ratelake.operators.recommend import column_names
 
 NUMBER_TEXT = st.lists(
     st.text(alphabet="0123456789.-+e ", min_size=0, max_size=8) | st.sampled_from(
@@ -70,3 +71,15 @@ def test_command_line_runner(spark, sf0001):
     main(["profiling.rating_scale", sf0001, "--out", out])
     row = spark.read.parquet(out).first()
     assert row["min_rating"] <= row["max_rating"]
+
+
+def test_large_ids_are_read_exactly(spark):
+    texts = ["9007199254740993", " 12", "12.0", "12.5", "x", "-7"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_integral(F.col("t")))
+    assert [r[0] for r in df.collect()] == [9007199254740993, 12, 12, None, None, -7]
+
+
+def test_column_names_keep_tokens_apart():
+    names = column_names(["comedy", "Comedy", "", "user_id", " Drama", "Drama"], ("user_id", "bin_lo"))
+    assert list(names) == ["", " Drama", "Comedy", "Drama", "comedy", "user_id"]
+    assert len({n.lower() for n in names.values()} | {"user_id", "bin_lo"}) == 8

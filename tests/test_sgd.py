@@ -111,3 +111,17 @@ def test_models_beat_the_mean(spark):
         model = sgd.fit_sgd(df, 20, 0.02, n_factors=n_factors)
         scored = predict(model, df)
         assert scored.agg(rmse(scored)).first()[0] < base
+
+
+def test_large_shards_do_not_overshoot(spark):
+    """Each shard has enough ratings to settle by itself; the merged model must stay where the whole one is."""
+    users = spark.range(4000).selectExpr("id AS user_id", "CAST(99 AS BIGINT) AS item_id", "IF(id % 2 = 0, 4.5, 3.5) AS rating")
+    items = spark.range(4000).selectExpr("CAST(-1 AS BIGINT) AS user_id", "id + 1000 AS item_id", "IF(id % 2 = 0, 5.0, 4.0) AS rating")
+    rest = spark.range(4000).selectExpr("id % 50 AS user_id", "id % 70 AS item_id", "CAST(1 + id % 3 AS DOUBLE) AS rating")
+    data = users.unionByName(items).unionByName(rest)
+    for n_factors in (0, 3):
+        whole = sgd.fit_sgd(data, 6, 0.005, n_factors=n_factors)
+        split = sgd.fit_sgd(data, 6, 0.005, n_factors=n_factors, max_user_rows=1000, max_item_rows=1000)
+        for table, key, hot in (("users", "user_id", -1), ("items", "item_id", 99)):
+            a, b = (getattr(m, table).where(F.col(key) == hot).first()["bias"] for m in (whole, split))
+            assert abs(a - b) < 0.05

@@ -190,3 +190,30 @@ def test_compacted_change_log_reads_the_same(spark, sf001):
     streams.compact_changes(spark, out)
     assert _rows(streams.current_entries(spark, out)) == entries
     assert before == _rows(streams.streaming_clean_submissions(spark, sf001, out=out))
+
+
+def test_replayed_stream_batch_counts_once(spark, sf0001):
+    out = tempfile.mkdtemp()
+    before = _rows(streams.streaming_user_degree_buckets(spark, sf0001, out=out))
+    commits = f"{out}/_checkpoint/commits"
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    # As after a stop between writing a batch and committing it.
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{commits}/{name}")
+    assert _rows(streams.streaming_user_degree_buckets(spark, sf0001, out=out)) == before
+
+
+def test_apply_submissions_takes_corrections(spark):
+    folder, root, t = tempfile.mkdtemp(), tempfile.mkdtemp(), dt.datetime(2024, 1, 1)
+    # Made-up form entries: item 1 is corrected, item 2 taken back, item 3 added later.
+    spark.createDataFrame([(7, 1, 0.5), (7, 2, 5.0)], "user_id bigint, item_id bigint, rating double").write.parquet(f"{folder}/ratings.parquet")
+    schema = ("submission_id bigint, user_id bigint, seq int, item_id string, item_name string, genres string, "
+              "rating string, submitted_at timestamp")
+    send = lambda *rows: spark.createDataFrame([(1, 900, seq, item, None, None, r, t) for seq, item, r in rows], schema).write.mode(
+        "append").parquet(f"{folder}/submitted_ratings.parquet")
+    send((0, "1", "4.0"), (1, "2", "3.0"))
+    assert _rows(storing.apply_submissions(spark, folder, root=root)) == [(1, 900, 1, 4.0), (1, 900, 2, 3.0)]
+    send((2, "1", "2.5"), (3, "2", "0.0"), (4, "3", "5.0"))
+    expected = [(1, 900, 1, 2.5), (1, 900, 3, 5.0)]
+    assert _rows(storing.apply_submissions(spark, folder, root=root)) == expected
+    assert _rows(storing.apply_submissions(spark, folder, root=root)) == expected

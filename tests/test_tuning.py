@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import functions as F
 
 from ratelake.plans import evaluating, recommending, tuning
@@ -53,11 +55,13 @@ def test_models_beat_the_mean_on_holdout(spark, sf001):
         assert rows[alg] < rows["mean"]
 
 
-def test_genre_pivot_sums_to_histogram(spark, sf0001):
-    pivot = recommending.genre_pivot(spark, sf0001)
-    hist = recommending.genre_histogram(spark, sf0001)
+def test_genre_pivot_sums_to_histogram(spark, sf001):
+    pivot = recommending.genre_pivot(spark, sf001)
+    hist = recommending.genre_histogram(spark, sf001)
     genres = [c for c in pivot.columns if c not in ("user_id", "bin_lo")]
-    assert genres == sorted(genres)
+    tokens = [r["genre"] for r in hist.select("genre").distinct().collect()]
+    assert genres == list(R.column_names(tokens, ("user_id", "bin_lo")).values())
+    pivot.write.parquet(f"{tempfile.mkdtemp()}/pivot")
     total_pivot = pivot.select(sum(F.col(f"`{g}`") for g in genres).alias("t")).agg(F.sum("t")).first()[0]
     assert total_pivot == hist.agg(F.sum("n")).first()[0]
 

@@ -182,3 +182,12 @@ def test_chunked_prefix_across_chunks(spark, monkeypatch, n_lines):
     df = spark.createDataFrame(lines, "file_id bigint, line_no bigint, line string")
     got = {(r["line_no"], r["field"], r["value"]) for r in U.read_csv_fields(files, df).collect()}
     assert got == brute_cells([(n, t) for _, n, t in lines], ",")
+
+
+def test_record_with_very_many_quoted_fields(spark):
+    n = 20_000
+    files = spark.createDataFrame([(1, "d", "ratings", "csv", "::", "latin-1", "a", "b", "c", None, None, None, None, dt.datetime(2024, 1, 1))], FILES_SCHEMA)
+    line = "::".join(f'"x::{i}"' for i in range(n))
+    lines = spark.createDataFrame([(1, 1, "a::b::c"), (1, 2, line)], "file_id bigint, line_no bigint, line string")
+    fields = U.csv_records(files, lines).where("line_no = 2").first()["fields"]
+    assert len(fields) == n and fields[-1] == f"x::{n - 1}"
