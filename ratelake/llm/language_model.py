@@ -38,6 +38,8 @@ ADDED = 0.1
 TOKENS_PER_SHARD = 1_000_000
 #: A context's successors are spread over one more shard for each so many occurrences.
 SPREAD = 500_000
+#: Bytes of text in a block; a longer text is a block of its own.
+BLOCK_BYTES = 8_000_000
 #: Words have no spaces, so these can't be the hash input of a word.
 END, START = (np.uint64(xxhash.xxh64_intdigest(x)) for x in (b" end", b" start"))
 #: 16-bit codes hold the negative log10 of a probability in steps of 1 / 4096.
@@ -107,6 +109,20 @@ class PairTrie:
         return (self.high[places].astype(np.uint64) << np.uint64(32)) | self.low[places]
 
 
+def _slices(batches: Iterator[pa.RecordBatch], column: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut batches into single rows, or into blocks by the length of a text column."""
+    for batch in batches:
+        sizes = np.ones(batch.num_rows) if column is None else pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        start, held = 0, 0
+        for i, size in enumerate(sizes.tolist()):
+            if i > start and (column is None or held + size > BLOCK_BYTES):
+                yield batch.slice(start, i - start)
+                start, held = i, 0
+            held += size
+        if batch.num_rows:
+            yield batch.slice(start)
+
+
 def _packed(ids: np.ndarray) -> bytes:
     return zlib.compress(np.ascontiguousarray(ids.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
 
@@ -222,17 +238,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                words, ids, sizes = tokenized(batch.column(1))
-                order = np.r_[0, 1, 2 + np.argsort(-np.bincount(ids, minlength=len(words))[2:], kind="stable")]  # small numbers pack better
-                place = np.empty_like(order)
-                place[order] = np.arange(len(order))
-                whole = pa.array([0, batch.num_rows], pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([uuid.uuid4().hex]), pa.ListArray.from_arrays(whole, batch.column(0)), pa.ListArray.from_arrays(whole, batch.column(2)),
-                     pa.array([sizes.tolist()], pa.list_(pa.int64())), pa.array([_packed(place[ids])]), pa.array([words[order].tobytes()])],
-                    ["block", "doc_ids", "held_out", "sizes", "tokens", "words"])
+        for batch in _slices(batches, 1):
+            words, ids, sizes = tokenized(batch.column(1))
+            order = np.r_[0, 1, 2 + np.argsort(-np.bincount(ids, minlength=len(words))[2:], kind="stable")]  # small numbers pack better
+            place = np.empty_like(order)
+            place[order] = np.arange(len(order))
+            whole = pa.array([0, batch.num_rows], pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([uuid.uuid4().hex]), pa.ListArray.from_arrays(whole, batch.column(0)), pa.ListArray.from_arrays(whole, batch.column(2)),
+                 pa.array([sizes.tolist()], pa.list_(pa.int64())), pa.array([_packed(place[ids])]), pa.array([words[order].tobytes()])],
+                ["block", "doc_ids", "held_out", "sizes", "tokens", "words"])
 
     blocks = written(docs.select("doc_id", "text", "held_out").mapInArrow(
         read, f"block string, doc_ids array<{id_type}>, held_out array<boolean>, sizes array<long>, tokens binary, words binary"), "blocks")
@@ -240,7 +255,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     shards = total // TOKENS_PER_SHARD + 1
 
     def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for b in batches for r in b.to_pylist()):
+        for row in (b.to_pylist()[0] for b in _slices(batches)):
             block = Block(row)
             counts = block.word_counts().astype("<u4")
             yield pa.RecordBatch.from_pylist([
@@ -248,7 +263,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 for s, w in _by_shard(*block.word_order(shards))])
 
     def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for b in batches for r in b.to_pylist()):
+        for row in (b.to_pylist()[0] for b in _slices(batches)):
             block = Block(row)
             known = _sent_back(block.word_order(shards)[0], row["word_answers"], "<i8")
             contexts, successors, _, counts = block.pairs()
@@ -273,21 +288,21 @@ def score_documents(docs: DataFrame) -> DataFrame:
         .groupBy("shard").applyInArrow(count_pairs, "block string, shard long, found binary"), "pair-shares")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, row in enumerate(batch.drop_columns(["doc_ids"]).to_pylist()):
-                block = Block(row)
-                known = _sent_back(block.word_order(shards)[0], row["word_answers"], "<i8")
-                contexts, successors, pair, _ = block.pairs()
-                codes = _sent_back(block.pair_order(contexts, successors, known, shards)[0], row["pair_answers"], "<u2")
-                alone = (known + ADDED) / (tokens + ADDED * (distinct + 1))
-                share = np.where(codes == _ABSENT, 0, 10 ** (-codes.astype(float) / _STEPS))
-                both = np.log10(share + PRIOR / (known[contexts] + PRIOR) * alone[successors])
-                starts = np.cumsum(block.sizes) - block.sizes
-                each = lambda x: np.add.reduceat(x, starts)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_ids")[i].values, pa.array(row["held_out"]), pa.array(block.sizes), pa.array(each((known > 0).astype(np.int64)[block.ids])),
-                     pa.array(np.full(len(starts), tokens)), pa.array(each(np.log10(alone)[block.ids])), pa.array(each(both[pair]))],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        for batch in _slices(batches):
+            row = batch.drop_columns(["doc_ids"]).to_pylist()[0]
+            block = Block(row)
+            known = _sent_back(block.word_order(shards)[0], row["word_answers"], "<i8")
+            contexts, successors, pair, _ = block.pairs()
+            codes = _sent_back(block.pair_order(contexts, successors, known, shards)[0], row["pair_answers"], "<u2")
+            alone = (known + ADDED) / (tokens + ADDED * (distinct + 1))
+            share = np.where(codes == _ABSENT, 0, 10 ** (-codes.astype(float) / _STEPS))
+            both = np.log10(share + PRIOR / (known[contexts] + PRIOR) * alone[successors])
+            starts = np.cumsum(block.sizes) - block.sizes
+            each = lambda x: np.add.reduceat(x, starts)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_ids")[0].values, pa.array(row["held_out"]), pa.array(block.sizes), pa.array(each((known > 0).astype(np.int64)[block.ids])),
+                 pa.array(np.full(len(starts), tokens)), pa.array(each(np.log10(alone)[block.ids])), pa.array(each(both[pair]))],
+                ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return told.join(of_block(pairs, "pair_answers"), "block").mapInArrow(
         score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
