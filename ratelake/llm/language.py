@@ -80,27 +80,35 @@ def fit(labelled: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAG
     return LanguageModel(languages, known[True], known[False], table)
 
 
-class WordScorer(dict):
-    """Maps a lower-case word to its row of ``costs``, which grows as words are met."""
+class WordScorer:
+    """Scores texts, and keeps a row of ``costs`` for each lower-case word that it has met."""
 
     def __init__(self, model: LanguageModel):
-        super().__init__(model.words)
         self.model = model
-        self.costs = np.vstack([model.costs, np.zeros((CACHED_WORDS, len(model.languages)), np.float32)])
-        self.used = len(model.costs)
-
-    def __missing__(self, word: str) -> int:
-        padded, grams = f" {word} ", self.model.grams
-        row = np.full(len(self.model.languages), MISSING_COST, np.float32)
-        for n in range(min(MAX_GRAM, len(padded)), 0, -1):
-            if found := [g for i in range(len(padded) - n + 1) if (g := grams.get(padded[i:i + n])) is not None]:
-                row = self.costs[found].mean(axis=0)
-                break
-        place = self.used
-        self.costs[place] = row
-        self[word] = place
-        self.used += 1
-        return place
+        self.nothing = len(model.costs)
+        self.costs = np.full((self.nothing + 1 + CACHED_WORDS, len(model.languages)), MISSING_COST, np.float32)
+        self.costs[:self.nothing] = model.costs
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places, self.used = dict(self.model.words), self.nothing + 1
+
+    def _meet(self, words: set[str]) -> None:
+        """Give each unseen word the mean costs of its longest known n-grams."""
+        grams, found, starts = self.model.grams, [], []
+        for word in words:
+            starts.append(len(found))
+            padded = f" {word} "
+            for n in range(min(MAX_GRAM, len(padded)), 0, -1):
+                if rows := [g for i in range(len(padded) - n + 1) if (g := grams.get(padded[i:i + n])) is not None]:
+                    found += rows
+                    break
+            else:
+                found.append(self.nothing)
+        end = self.used + len(words)
+        self.costs[self.used:end] = np.add.reduceat(self.costs[found], starts, axis=0) / np.diff([*starts, len(found)])[:, None]
+        self.places.update(zip(words, range(self.used, end)))
+        self.used = end
 
     def score(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the evidence of an average word."""
@@ -111,10 +119,10 @@ class WordScorer(dict):
         for i in range(0, len(words), CACHED_WORDS // 2):
             part = words[i:i + CACHED_WORDS // 2]
             if self.used + len(part) > len(self.costs):
-                self.clear()
-                self.update(self.model.words)
-                self.used = len(self.model.costs)
-            total += self.costs[np.fromiter(map(self.__getitem__, part), np.int64, len(part))].sum(axis=0, dtype=np.float64)
+                self._forget()
+            if unseen := set(part).difference(self.places):
+                self._meet(unseen)
+            total += self.costs[np.fromiter(map(self.places.__getitem__, part), np.int64, len(part))].sum(axis=0, dtype=np.float64)
         cost = total / len(words)
         best = int(cost.argmin())
         return self.model.languages[best], float(1 / (10 ** (cost[best] - cost)).sum())
