@@ -23,15 +23,15 @@ def _valid_rating(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def base_ratings(raw: DataFrame) -> DataFrame:
-    """Canonical (user_id, item_id, rating) rows: ids present, rating a number.
+def base_ratings(raw: DataFrame, *more: str) -> DataFrame:
+    """Canonical (user_id, item_id, rating) rows: ids present, rating a number; ``more`` names columns to keep.
 
     The null tests become Parquet filters; other columns are pruned from the
     scan.  Off-grid ratings and repeats stay as given.
     """
     return raw.where(
         F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & _valid_rating(F.col("rating"))
-    ).select(*RATING_COLS)
+    ).select(*RATING_COLS, *more)
 
 
 def rejected_ratings(raw: DataFrame) -> DataFrame:

@@ -151,21 +151,16 @@ def score_candidates(model: RatingModel, candidates: DataFrame) -> DataFrame:
 # --- score summaries --------------------------------------------------------
 
 
-def with_bins(scored: DataFrame, score: str = "prediction") -> DataFrame:
+def with_bins(scored: DataFrame) -> DataFrame:
     """Attach each user's half-point bin to its scores.
 
     Per user: lo = floor(min), hi = greatest(ceil(max), lo + 0.5); a score's
     bin is least(floor(2p)/2, hi - 0.5), so a score equal to the top edge
     falls in the last, closed bin.
     """
-    w = Window.partitionBy("user_id")
-    lo = F.floor(F.min(score).over(w)).cast("double")
-    hi = F.greatest(F.ceil(F.max(score).over(w)).cast("double"), lo + 0.5)
-    return (
-        scored.withColumn("_lo", lo)
-        .withColumn("_hi", hi)
-        .withColumn("bin_lo", F.least(F.floor(F.col(score) * 2) / 2, F.col("_hi") - 0.5))
-    )
+    # One row per user, so the candidates themselves need not be brought together.
+    ranges = _bin_ranges(_half_points(scored)).select("user_id", "hi")
+    return scored.join(ranges, "user_id").withColumn("bin_lo", F.least(F.floor(F.col("prediction") * 2) / 2, F.col("hi") - 0.5)).drop("hi")
 
 
 def _half_points(scored: DataFrame, *keys: str) -> DataFrame:

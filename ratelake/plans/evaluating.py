@@ -18,6 +18,8 @@ from ratelake.models.als import fit_als
 from ratelake.models.model import RatingModel, predict, rmse
 from ratelake.operators import prepare
 from ratelake.plans.common import BASE_CTE, SCALE_CTE, als_ctes, load_base, score_sql, with_ctes
+from ratelake.session import fresh_folder
+from ratelake.sources import store
 
 SPLIT_SEED = 5
 
@@ -185,11 +187,16 @@ def als_trials(spark: SparkSession, data_dir: str, epochs: list[int] = ALS_TRIAL
     )
 
 
-def trial_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tuning trials reshaped into test error against epochs and against rate."""
+def trial_series(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Tuning trials reshaped into test error against epochs and against rate.
+
+    The trials themselves are stored with the seconds that each fit took.
+    """
     from ratelake.plans.tuning import series_of
 
-    return series_of(als_trials(spark, data_dir))
+    trials = als_trials(spark, data_dir)
+    store.write_results(trials.drop("alg"), root or fresh_folder(spark, "trials"), "trials", "als")
+    return series_of(trials)
 
 
 _TRIALS = _SPLIT + ",\n" + _curve_cte(100, ALS_TRIAL_EPOCHS) + """,
@@ -217,7 +224,6 @@ UNION ALL SELECT 'all', 'als', trial, CAST(epoch AS INTEGER), 0.005, rmse FROM b
 
 def _clone_scores(spark: SparkSession, data_dir: str, request_id: int | None) -> DataFrame:
     from ratelake.sources.tables import COPY_PICKS, read_table
-    from pyspark.sql import Window
 
     base = load_base(spark, data_dir)
     lo, hi = prepare.scale_values(base)
@@ -230,9 +236,9 @@ def _clone_scores(spark: SparkSession, data_dir: str, request_id: int | None) ->
     # (source, clone) pairs, the smallest clone that holds the pair out wins.
     hold = prepare.holdout_pairs(base, picks).groupBy("request_id", "item_id", "rating").agg(
         F.min("clone_user_id").alias("user_id"))
-    scored = predict(model, hold.select("request_id", "user_id", "item_id", "rating"))
-    err = F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)).over(Window.partitionBy("request_id")))
-    return scored.withColumn("rmse", err)
+    scored = predict(model, hold.select("request_id", "user_id", "item_id", "rating")).checkpoint(eager=True)
+    errors = scored.groupBy(F.col("request_id").alias("request")).agg(rmse(scored).alias("rmse"))
+    return scored.join(errors, F.col("request_id").eqNullSafe(F.col("request"))).drop("request")
 
 
 def clone_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -187,13 +187,14 @@ TOP_N_SQL = _ALS_WORKING + _top_sql(
 def new_user_recommendations(spark: SparkSession, data_dir: str, n: int = 10, root: str | None = None) -> DataFrame:
     """Add the form submissions as new users, fit, and rank each new user's top 10.
 
-    Stored: the added ratings (the working set is the base ratings plus
-    these), the model, all scored candidates, the top 10 and the score
-    histogram, under the algorithm.
+    Stored: the working set and the added ratings under the dataset, and the
+    model, all scored candidates, the top 10 and the score histogram under the
+    algorithm.
     """
     root = root or fresh_folder(spark, "new-users")
     fitted = fit_on_working_set(spark, data_dir)
     fitted.kept.write.mode("overwrite").parquet(f"{root}/datasets/main/added")
+    store.save_dataset(fitted.training, None, root, "main")
     store.save_model(fitted.model, root, "main")
     top = R.top_n_bias(fitted.model, fitted.kept, fitted.training, n).select("user_id", "rank", "item_id", "prediction")
     scored = R.score_candidates(fitted.model, R.unrated_items(fitted.training, fitted.kept))
@@ -329,7 +330,7 @@ def recommend_by_genre(spark: SparkSession, data_dir: str, n: int = 10, root: st
     top = R.top_n_bias(fitted.model, fitted.kept, fitted.training, n)
     genres = prepare.item_genres(load_items(spark, data_dir))
     binned = R.with_bins(R.score_candidates(fitted.model, R.unrated_items(fitted.training, fitted.kept)))
-    store.write_results(binned.drop("_lo", "_hi"), root, "scored_candidates", "als")
+    store.write_results(binned, root, "scored_candidates", "als")
     scored = store.read_results(spark, root, "scored_candidates", "als", "user_id bigint").drop("alg", "bin_lo")
     store.write_results(R.prediction_histogram(scored), root, "score_histogram", "als")
     hist = R.genre_histogram(scored, genres).checkpoint(eager=True)

@@ -162,14 +162,14 @@ def _value_text(v) -> str:
 
 
 def object_pairs(text: str):
-    """Top-level (key, value text) pairs of a JSON object line, or None."""
+    """Top-level (key, value text) pairs of a JSON object line, or None; a JSON null has no text."""
     try:
         obj = json.loads(text, parse_float=_Raw, parse_int=_Raw, parse_constant=_Raw)
     except (ValueError, TypeError):
         return None
     if not isinstance(obj, dict):
         return None
-    return [{"key": k, "value": _value_text(v)} for k, v in obj.items()]
+    return [{"key": k, "value": None if v is None else _value_text(v)} for k, v in obj.items()]
 
 
 @F.pandas_udf(PAIRS_TYPE)
@@ -190,7 +190,7 @@ def read_jsonl_pairs(files: DataFrame, lines: DataFrame) -> DataFrame:
     """(file_id, line_no, key, value) for every object line and top-level key."""
     parsed = jsonl_lines(files, lines).where(F.col("pairs").isNotNull())
     return parsed.select("file_id", "line_no", F.explode("pairs").alias("p")).select(
-        "file_id", "line_no", F.col("p.key").alias("key"), F.col("p.value").alias("value")
+        "file_id", "line_no", F.col("p.key").alias("key"), F.coalesce("p.value", F.lit("null")).alias("value")
     )
 
 
