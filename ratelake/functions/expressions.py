@@ -56,9 +56,9 @@ def bucket_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(DEGREE_BUCKETS, "bucket int, lo bigint, hi bigint")
 
 
-def clip_score(raw: Column, min_rating: float, max_rating: float, digits: int = 6) -> Column:
+def clip_score(raw: Column, min_rating: float | Column, max_rating: float | Column, digits: int = 6) -> Column:
     """Clip an estimate to the rating scale and round it for stable ranking."""
-    return F.round(F.least(F.greatest(raw, F.lit(float(min_rating))), F.lit(float(max_rating))), digits)
+    return F.round(F.least(F.greatest(raw, F.lit(min_rating).cast("double")), F.lit(max_rating).cast("double")), digits)
 
 
 def parse_number(text: Column) -> Column:
@@ -79,6 +79,11 @@ def parse_integral(text: Column) -> Column:
     return F.coalesce(F.trim(text).try_cast("long"), F.when(ok, value.cast("long")))
 
 
+def text_id(text: Column) -> Column:
+    """Trimmed text as an id of its own, compared exactly; null if nothing is left."""
+    return F.nullif(F.trim(text), F.lit(""))
+
+
 def split_literal(text: Column, sep: str) -> Column:
     """Split on a literal separator (Spark's split takes a regex)."""
     import re

@@ -70,12 +70,17 @@ def top_n_bias(
     working: DataFrame,
     n: int = 10,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    datasets: DataFrame | None = None,
 ) -> DataFrame:
     """Exact top-``n`` unrated items per target user for a bias-only model.
 
     Returns (user_id, rank, item_id, prediction).  Targets unknown to the
     model give no rows; candidates are the model's items, i.e. the items it
     was trained on.
+
+    With ``datasets`` the model holds many datasets side by side: its ids are
+    structs that begin with a ``dataset``, each user draws from the items of
+    its own, and ``datasets`` gives each one's ``mu``, ``lo`` and ``hi``.
     """
     if model.n_factors:
         raise ValueError("the prefix ranking needs a bias-only model")
@@ -87,7 +92,8 @@ def top_n_bias(
         return spark.read.parquet(f"{scratch}/{name}")
 
     t = target_users(targets)
-    ranked = dense_positions(model.items.select("item_id", "bias"), [F.desc("bias"), F.asc("item_id")], "pos")
+    within = [] if datasets is None else [F.asc("item_id.dataset")]
+    ranked = dense_positions(model.items.select("item_id", "bias"), [*within, F.desc("bias"), F.asc("item_id")], "pos")
     n_items = ranked.count()
     if n_items == 0:
         return t.limit(0).select("user_id", F.lit(0).alias("rank"), F.lit(0).cast("long").alias("item_id"),
@@ -95,47 +101,48 @@ def top_n_bias(
     ranked_b = maybe_broadcast(ranked.select("pos", "item_id", F.col("bias").alias("bi")), n_items, broadcast_rows)
     rated = distinct_pairs(working.join(t, "user_id", "left_semi")).persist()
     n_rated = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("nr"))
+    biases = model.users.join(t, "user_id", "left_semi").select("user_id", F.col("bias").alias("bu"))
+    # Each user's items are the ``size`` positions from ``first`` on.
+    if datasets is None:
+        placed = biases.select("*", F.lit(0).cast("long").alias("first"), F.lit(n_items).cast("long").alias("size"),
+                               F.lit(model.mu).alias("mu"), F.lit(model.min_rating).alias("lo"), F.lit(model.max_rating).alias("hi"))
+    else:
+        ranges = ranked.groupBy(F.col("item_id.dataset").alias("dataset")).agg(F.min("pos").alias("first"), F.count(F.lit(1)).alias("size"))
+        scaled = ranges.join(datasets.withColumnRenamed("dataset", "of"), F.col("dataset").eqNullSafe(F.col("of"))).drop("of")
+        placed = biases.join(maybe_broadcast(scaled, datasets.count(), broadcast_rows), F.col("user_id.dataset").eqNullSafe(F.col("dataset"))).drop("dataset")
     users = written(
-        model.users.join(t, "user_id", "left_semi")
-        .select("user_id", F.col("bias").alias("bu"))
-        .join(n_rated, "user_id", "left")
-        .select("user_id", "bu", F.least(F.lit(n) + F.coalesce("nr", F.lit(0)), F.lit(n_items)).cast("long").alias("k")),
+        placed.join(n_rated, "user_id", "left")
+        .withColumn("k", F.least(F.lit(n) + F.coalesce("nr", F.lit(0)), "size").cast("long")).drop("nr"),
         "users",
     )
-
-    def score(bu, bi):
-        return clip_score(F.lit(model.mu) + bu + bi, model.min_rating, model.max_rating)
+    score = clip_score(F.col("mu") + F.col("bu") + F.col("bi"), F.col("lo"), F.col("hi"))
 
     parts: list[DataFrame] = []
     todo = users
     round_no = 0
     while True:
         round_no += 1
-        prefix = todo.select("user_id", "bu", F.explode(F.sequence(F.lit(0).cast("long"), F.col("k") - 1)).alias("pos"))
-        scored = prefix.join(ranked_b, "pos").select(
-            "user_id", "item_id", score(F.col("bu"), F.col("bi")).alias("prediction")
-        )
+        prefix = todo.select("user_id", "bu", "mu", "lo", "hi", F.explode(F.sequence("first", F.col("first") + F.col("k") - 1)).alias("pos"))
+        scored = prefix.join(ranked_b, "pos").select("user_id", "item_id", score.alias("prediction"))
         top = written(
             rank_top(scored.join(rated, ["user_id", "item_id"], "left_anti"), n).select(
                 "user_id", "rank", "item_id", "prediction"),
             f"top{round_no}",
         )
         # The lowest score of a user's prefix is that of its last item.
-        last = todo.join(ranked_b, todo["k"] - 1 == ranked_b["pos"]).select(
-            "user_id", "k", score(F.col("bu"), F.col("bi")).alias("last_score"))
+        last = todo.join(ranked_b, todo["first"] + todo["k"] - 1 == ranked_b["pos"]).select(
+            "user_id", "k", "size", score.alias("last_score"))
         tail = top.groupBy("user_id").agg(F.count(F.lit(1)).alias("cnt"), F.min("prediction").alias("nth"))
         still_open = written(
             tail.join(last, "user_id")
-            .where((F.col("cnt") == n) & (F.col("last_score") == F.col("nth")) & (F.col("k") < n_items))
+            .where((F.col("cnt") == n) & (F.col("last_score") == F.col("nth")) & (F.col("k") < F.col("size")))
             .select("user_id", "k"),
             f"open{round_no}",
         )
         parts.append(top.join(still_open, "user_id", "left_anti"))
         if still_open.count() == 0:
             break
-        todo = users.drop("k").join(still_open, "user_id").select(
-            "user_id", "bu", F.least(F.col("k") * 2, F.lit(n_items)).alias("k")
-        )
+        todo = users.drop("k").join(still_open, "user_id").withColumn("k", F.least(F.col("k") * 2, "size"))
     rated.unpersist()
     out = parts[0]
     for p in parts[1:]:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelake.models.als import fit_als
+from ratelake.operators.recommend import top_n_bias
 from ratelake.session import fresh_folder
 from ratelake.sources import uploads as U
 from ratelake.sources.tables import UPLOAD_FILES, UPLOAD_LINES, read_table
@@ -95,3 +97,59 @@ def profile_uploaded_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
         "density_pct",
         F.round(F.try_divide(F.col("n_ratings") * 100.0, F.col("n_users").cast("double") * F.col("n_items")), 2),
     )
+
+
+UPLOADED_RECOMMENDATIONS = "dataset string, user_id string, rank int, item_id string, name string, prediction double"
+
+
+def recommend_datasets(files: DataFrame, lines: DataFrame, root: str, epochs: int = 10, n: int = 10) -> DataFrame:
+    """Top ``n`` unrated items for every user of every uploaded dataset.
+
+    Ids are any text.  All datasets are fitted in one run: ratings are taken
+    relative to their dataset's mean and ids carry the dataset, so the biases
+    equal those of separate fits however many datasets there are.  Items are
+    named by the dataset's catalog, or by their id where it has none.
+
+    ``root`` receives the rejected files, the unusable records and each
+    dataset's model, in a folder per dataset.
+    """
+    spark = files.sparkSession
+    parsed = U.Parsed(files, lines)
+    verdicts = U.validate(files, lines, parsed)
+    verdicts.where(~F.col("accepted")).write.parquet(f"{root}/rejected_files")
+    U.typed_ratings(files, lines, parsed, text_ids=True).write.parquet(f"{root}/typed/ratings")
+    U.typed_catalog(files, lines, parsed, text_ids=True).write.parquet(f"{root}/typed/catalog")
+    catalogs = files.where("kind = 'catalog'").join(verdicts.where("accepted"), "file_id").select("dataset").distinct()
+    catalogs.write.parquet(f"{root}/catalogs")
+    parsed.release()
+    typed = {kind: spark.read.parquet(f"{root}/typed/{kind}") for kind in ("ratings", "catalog")}
+    for kind, records in typed.items():
+        records.where("reason is not null").select("file_id", "line_no", "reason").write.parquet(f"{root}/quarantine/{kind}")
+
+    ratings = typed["ratings"].where("reason is null")
+    ratings.groupBy("dataset").agg(F.avg("rating").alias("mu"), F.min("rating").alias("lo"), F.max("rating").alias("hi")).withColumn(
+        "n_epochs", F.lit(epochs)).write.parquet(f"{root}/models/scales")
+    scales = spark.read.parquet(f"{root}/models/scales")
+    if scales.isEmpty():
+        return spark.createDataFrame([], UPLOADED_RECOMMENDATIONS)
+    own = lambda column: F.struct(ratings["dataset"].alias("dataset"), F.col(column).alias("id")).alias(column)
+    centred = ratings.join(scales, ratings["dataset"].eqNullSafe(scales["dataset"])).select(
+        own("user_id"), own("item_id"), (F.col("rating") - F.col("mu")).alias("rating"))
+    model = fit_als(centred, epochs)
+    for side, table in (("user", model.users), ("item", model.items)):
+        table.select(f"{side}_id.dataset", F.col(f"{side}_id.id").alias(f"{side}_id"), "bias").write.partitionBy("dataset").parquet(
+            f"{root}/models/{side}s")
+
+    top = top_n_bias(model, model.users, centred, n, datasets=scales.drop("n_epochs")).select(
+        "user_id.dataset", F.col("user_id.id").alias("user_id"), "rank", F.col("item_id.id").alias("item_id"), "prediction")
+    # Datasets may lack a name, which equals itself here.
+    key = F.struct("dataset", "item_id").alias("key")
+    names = typed["catalog"].where("reason is null").groupBy(key).agg(F.min("name").alias("name"))
+    with_catalog = spark.read.parquet(f"{root}/catalogs").select(F.struct("dataset").alias("in"), F.lit(True).alias("listed"))
+    return top.select("*", key, F.struct("dataset").alias("in")).join(names, "key", "left").join(with_catalog, "in", "left").select(
+        "dataset", "user_id", "rank", "item_id", F.when(F.col("listed"), F.col("name")).otherwise(F.col("item_id")).alias("name"), "prediction")
+
+
+def recommend_uploaded_datasets(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Ten recommendations for every user of every uploaded dataset."""
+    return recommend_datasets(*_inputs(spark, data_dir), root or fresh_folder(spark, "uploaded-datasets"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratelake.functions.expressions import parse_integral, parse_number
+from ratelake.functions.expressions import parse_integral, parse_number, text_id
 
 SPARE = "_extra_field"
 ACCEPTED = ("csv", "jsonl")
@@ -62,12 +62,17 @@ def load_validated(spark: SparkSession, path: str, file_format: str, required: l
     return df
 
 
-def canonical(df: DataFrame, user_col: str, item_col: str, rating_col: str) -> tuple[DataFrame, DataFrame]:
-    """Map role columns to (user_id, item_id, rating); also return the rows that fail typing."""
+def canonical(df: DataFrame, user_col: str, item_col: str, rating_col: str,
+              text_ids: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Map role columns to (user_id, item_id, rating); also return the rows that fail typing.
+
+    Ids are whole numbers, or any text with ``text_ids``.
+    """
+    read_id = text_id if text_ids else parse_integral
     typed = df.select(
         "*",
-        parse_integral(F.col(user_col).cast("string")).alias("user_id"),
-        parse_integral(F.col(item_col).cast("string")).alias("item_id"),
+        read_id(F.col(user_col).cast("string")).alias("user_id"),
+        read_id(F.col(item_col).cast("string")).alias("item_id"),
         parse_number(F.col(rating_col).cast("string")).alias("rating"),
     )
     ok = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("rating").isNotNull()

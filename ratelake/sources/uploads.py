@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratelake.functions.expressions import parse_integral, parse_number
+from ratelake.functions.expressions import parse_integral, parse_number, text_id
 from ratelake.models.model import maybe_broadcast
 
 CHUNK_LINES = 1_000_000
@@ -275,13 +275,17 @@ def role_records(files: DataFrame, lines: DataFrame, kind: str, roles: list[str]
     return csv_rows.unionByName(json_rows)
 
 
-def typed_ratings(files: DataFrame, lines: DataFrame, parsed: Parsed | None = None) -> DataFrame:
-    """Rating records of accepted files, typed, with a reason when unusable."""
+def typed_ratings(files: DataFrame, lines: DataFrame, parsed: Parsed | None = None, text_ids: bool = False) -> DataFrame:
+    """Rating records of accepted files, typed, with a reason when unusable.
+
+    Ids are whole numbers, or any text with ``text_ids``.
+    """
+    read_id = text_id if text_ids else parse_integral
     recs = role_records(files, lines, "ratings", ["user_col", "item_col", "rating_col"], parsed)
     typed = recs.select(
         "file_id", "dataset", "line_no", "problem",
-        parse_integral(F.col("user_col")).alias("user_id"),
-        parse_integral(F.col("item_col")).alias("item_id"),
+        read_id(F.col("user_col")).alias("user_id"),
+        read_id(F.col("item_col")).alias("item_id"),
         parse_number(F.col("rating_col")).alias("rating"),
     )
     reason = (
@@ -293,8 +297,9 @@ def typed_ratings(files: DataFrame, lines: DataFrame, parsed: Parsed | None = No
     return typed.withColumn("reason", reason)
 
 
-def typed_catalog(files: DataFrame, lines: DataFrame, parsed: Parsed | None = None) -> DataFrame:
+def typed_catalog(files: DataFrame, lines: DataFrame, parsed: Parsed | None = None, text_ids: bool = False) -> DataFrame:
     """Catalog records of accepted files: item id, name, raw genre field and genre list."""
+    read_id = text_id if text_ids else parse_integral
     recs = role_records(files, lines, "catalog", ["item_id_col", "name_col", "genre_col"], parsed)
     sep = files.select("file_id", "genre_sep")
     recs = recs.join(sep, "file_id")
@@ -304,7 +309,7 @@ def typed_catalog(files: DataFrame, lines: DataFrame, parsed: Parsed | None = No
     ).otherwise(F.split(genre, F.concat(F.lit("\\Q"), F.col("genre_sep"), F.lit("\\E")), -1))
     typed = recs.select(
         "file_id", "dataset", "line_no", "problem",
-        parse_integral(F.col("item_id_col")).alias("item_id"),
+        read_id(F.col("item_id_col")).alias("item_id"),
         F.col("name_col").alias("name"),
         F.when(~(genre.isNull() | (genre == "")), genre).alias("genre_text"),
         tokens.alias("genres"),
