@@ -1,10 +1,9 @@
-"""Main text of web pages by the distribution of text over line blocks.
+"""Main text of web pages.
 
 The markup is stripped, which leaves one line for each block of the page.  Parts
 that pages mark as something else than the article (menus, forms, adverts,
-comments and so on) leave empty lines.  The text lengths in a sliding window of
-lines then surge where a body of text begins and dive where it ends; the body
-with the most text, not counting links, is the article.
+comments and so on) are left out.  What stands in ``article`` or ``main``
+elements is the article, if it is most of the text; else all lines are.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,6 @@ from pyspark.sql.types import StringType
 
 from ratelake.llm.common import read_table
 
-WINDOW = 3
-
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/a-z][^>]*+>", re.IGNORECASE | re.DOTALL)
@@ -32,6 +30,8 @@ _BLOCKS = frozenset(
     " head header hr html li main menu nav ol option p pre section summary table tbody tfoot thead tr ul".split())
 #: Elements that end where the next block begins, if they have no end tag.
 _OPEN_ENDED = frozenset("p li dt dd tr option".split())
+#: Elements that never hold an article, however much text they have.
+_CONTROLS = frozenset("button select head".split())
 _NOT_ARTICLE = frozenset("nav aside footer form menu dialog button select head".split())
 #: Words in class names, ids and roles of parts that aren't the article.
 _OTHER_PARTS = frozenset(
@@ -66,27 +66,45 @@ def _is_other(tag: str, rest: str, inside: bool) -> bool:
     return bool(_HIDDEN.search(rest)) or not _OTHER_PARTS.isdisjoint(words)
 
 
-def page_lines(html: str) -> list[tuple[str, int]]:
-    """The lines of a page, each with the length of its text outside links."""
+def _text_before(html: str, tokens: list[re.Match]) -> list[int]:
+    """The length of the text outside links and controls before each token, and in all."""
+    lengths, at, skipped = [], 0, ""
+    for token in tokens:
+        lengths.append(0 if skipped else len("".join(html[at:token.start()].split())))
+        at = token.end()
+        tag = (token["tag"] or "").lower()
+        if not skipped and not token["end"] and (tag == "a" or tag in _CONTROLS):
+            skipped = tag
+        elif tag == skipped and token["end"] or skipped == "a" and tag in _BLOCKS:
+            skipped = ""
+    return list(accumulate([*lengths, len("".join(html[at:].split()))]))
+
+
+def page_lines(html: str) -> list[tuple[str, int, bool]]:
+    """The lines of a page, each with the length of its text outside links and whether an article or main element holds it."""
     # All markup ends by the last ">", but for a comment that is never closed.
     last = html.rfind(">") + 1
     html = html[:last] + html[last:].partition("<!--")[0]
     tokens = list(_TOKEN.finditer(html, 0, last))
     ends = _ends(tokens)
     bodies = [i for i, t in enumerate(tokens) if (t["tag"] or "").lower() in ("article", "main") and not t["end"]]
-    lines: list[tuple[str, int]] = []
+    before = [] if bodies else _text_before(html, tokens)
+    lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     inside, linked, at, i, in_link = 0, 0, 0, 0, False
 
     def close() -> None:
         nonlocal linked
         if text := " ".join(unescape("".join(parts)).split()):
-            lines.append((text, max(0, len(text) - linked)))
+            lines.append((text, max(0, len(text) - linked), inside > 0))
         parts.clear()
         linked = 0
 
-    def gap() -> None:
-        lines.extend([("", 0)] * WINDOW)
+    def holds_article(start: int, end: int) -> bool:
+        if bodies:
+            body = bisect_left(bodies, start)
+            return body < len(bodies) and bodies[body] < end
+        return 2 * (before[end] - before[start]) > before[-1]
 
     while i < len(tokens):
         token = tokens[i]
@@ -103,22 +121,16 @@ def page_lines(html: str) -> list[tuple[str, int]]:
             close()
             in_link = False
         if tag in ("article", "main"):
-            gap()
             inside = max(0, inside + (-1 if token["end"] else 1))
         elif tag and not token["end"] and _is_other(tag, token["rest"], inside > 0):
             end = ends.get(i)
             if end is None and tag in _OPEN_ENDED:
                 end = next((j for j in range(i + 1, len(tokens)) if (tokens[j]["tag"] or "").lower() in _BLOCKS), len(tokens)) - 1
-                at = tokens[end + 1].start() if end + 1 < len(tokens) else len(html)
-            elif end is not None:
-                body = bisect_left(bodies, i)
-                if body < len(bodies) and bodies[body] < end:
-                    end = None  # it holds the article
-                else:
-                    at = tokens[end].end()
-            if end is not None:
-                if tag in _BLOCKS and not inside:
-                    gap()
+                if bodies or not holds_article(i, min(end + 1, len(tokens))):
+                    at = tokens[end + 1].start() if end + 1 < len(tokens) else len(html)
+                    i = end
+            elif end is not None and (tag in _CONTROLS or not holds_article(i, end)):
+                at = tokens[end].end()
                 i = end
         i += 1
     parts.append(html[at:])
@@ -129,18 +141,10 @@ def page_lines(html: str) -> list[tuple[str, int]]:
 def main_text(html: str | None) -> str:
     """The article of a page, one line a block; empty if the page has no text."""
     lines = page_lines(html or "")
-    best, most, i = (0, 0), -1, 0
-    while i < len(lines):
-        if not lines[i][0]:
-            i += 1
-            continue
-        start = i
-        # The window's sum falls to nothing only where a body of text ends.
-        while i < len(lines) and any(text for text, _ in lines[i:i + WINDOW]):
-            i += 1
-        if (weight := sum(n for _, n in lines[start:i])) > most:
-            best, most = (start, i), weight
-    return "\n".join(text for text, _ in lines[best[0]:best[1]] if text)
+    marked = sum(n for _, n, inside in lines if inside)
+    if any(inside for *_, inside in lines) and 2 * marked >= sum(n for _, n, _ in lines):
+        lines = [line for line in lines if line[2]]
+    return "\n".join(text for text, *_ in lines)
 
 
 @F.pandas_udf(StringType())

@@ -18,6 +18,13 @@ def test_article_text_only():
     assert extraction.main_text(PAGE) == "Head & tail\nOne two link.\nShort.\na\nb"
 
 
+def test_skipped_parts_do_not_split_the_text():
+    assert extraction.main_text("<div><p>First half.</p><div class=ad>Buy!</div><p>Second half.</p></div>") == "First half.\nSecond half."
+    page = "<div class='layout has-sidebar'><p>The first part of it.</p><aside>Side</aside><p>And the rest.</p></div><div class=sidebar>Other</div>"
+    assert extraction.main_text(page) == "The first part of it.\nAnd the rest."
+    assert extraction.main_text(f"<form>{page}<select><option>{'A long list. ' * 50}</select></form>") == "The first part of it.\nAnd the rest."
+
+
 def test_pages_without_markup_or_text():
     assert [extraction.main_text(x) for x in (None, "", "<p></p>", "plain < text &amp; more", '<p>open "quote <b>x')] == [
         "", "", "", "plain < text & more", 'open "quote x']
