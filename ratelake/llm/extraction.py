@@ -1,9 +1,11 @@
-"""Main text of web pages.
-
-The markup is stripped, which leaves one line for each block of the page.  Parts
-that pages mark as something else than the article (menus, forms, adverts,
-comments and so on) are left out.  What stands in ``article`` or ``main``
-elements is the article, if it is most of the text; else all lines are.
+"""Main text of web pages by the distribution of text over line blocks.
+
+Parts that pages mark as something else than the article (menus, forms, adverts,
+comments and so on) are removed first.  The markup is stripped, which leaves one
+line for each block of the page.  What stands in ``article`` or ``main``
+elements is the article, if it is most of the text.  Else the text lengths,
+not counting links, are summed over a sliding window of lines: the article begins
+where the sums first surge and ends where they last dive.
 """
 
 from __future__ import annotations
@@ -11,7 +13,8 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, groupby, pairwise
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +23,11 @@ from pyspark.sql.types import StringType
 
 from ratelake.llm.common import read_table
 
+WINDOW = 3
+#: The sum of a window that counts as a surge, and the share of the page's largest sum that is enough on pages of little text.
+SURGE = 80
+SURGE_SHARE = 0.25
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/a-z][^>]*+>", re.IGNORECASE | re.DOTALL)
@@ -28,6 +36,9 @@ _HIDDEN = re.compile(r"\shidden(?=[\s=/]|$)|display\s*:\s*none", re.IGNORECASE)
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
     " head header hr html li main menu nav ol option p pre section summary table tbody tfoot thead tr ul".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that divide a page into parts.
+_CONTAINERS = frozenset("div section table".split())
 #: Elements that end where the next block begins, if they have no end tag.
 _OPEN_ENDED = frozenset("p li dt dd tr option".split())
 #: Elements that never hold an article, however much text they have.
@@ -80,8 +91,18 @@ def _text_before(html: str, tokens: list[re.Match]) -> list[int]:
     return list(accumulate([*lengths, len("".join(html[at:].split()))]))
 
 
-def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """The lines of a page, each with the length of its text outside links and whether an article or main element holds it."""
+class Line(NamedTuple):
+    text: str
+    #: The length of the text outside links.
+    length: int
+    #: Whether an article or main element holds the line.
+    marked: bool
+    #: The level of a heading, or 0.
+    heading: int
+
+
+def page_lines(html: str) -> tuple[list[Line], set[int]]:
+    """The lines of a page, and the places where an element of several lines begins or ends."""
     # All markup ends by the last ">", but for a comment that is never closed.
     last = html.rfind(">") + 1
     html = html[:last] + html[last:].partition("<!--")[0]
@@ -89,14 +110,16 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
     ends = _ends(tokens)
     bodies = [i for i, t in enumerate(tokens) if (t["tag"] or "").lower() in ("article", "main") and not t["end"]]
     before = [] if bodies else _text_before(html, tokens)
-    lines: list[tuple[str, int, bool]] = []
+    lines: list[Line] = []
+    breaks: set[int] = set()
+    opened: dict[int, int] = {}
     parts: list[str] = []
-    inside, linked, at, i, in_link = 0, 0, 0, 0, False
+    inside, linked, at, i, in_link, heading = 0, 0, 0, 0, False, 0
 
     def close() -> None:
         nonlocal linked
         if text := " ".join(unescape("".join(parts)).split()):
-            lines.append((text, max(0, len(text) - linked), inside > 0))
+            lines.append(Line(text, max(0, len(text) - linked), inside > 0, heading))
         parts.clear()
         linked = 0
 
@@ -120,6 +143,11 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         elif tag in _BLOCKS:
             close()
             in_link = False
+            heading = int(tag[1]) if tag in _HEADINGS and not token["end"] else 0
+            if tag in _CONTAINERS and i in ends:
+                opened[ends[i]] = len(lines)
+            elif len(lines) - (first := opened.get(i, len(lines))) > 1:
+                breaks |= {first, len(lines)}
         if tag in ("article", "main"):
             inside = max(0, inside + (-1 if token["end"] else 1))
         elif tag and not token["end"] and _is_other(tag, token["rest"], inside > 0):
@@ -135,16 +163,49 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         i += 1
     parts.append(html[at:])
     close()
-    return lines
+    return lines, breaks
+
+
+def article_range(lines: list[Line], breaks: set[int]) -> tuple[int, int]:
+    """From the first surge of the text to its last dive.
+
+    The sums fall to nothing where an element of several lines begins or ends,
+    but not below a heading, and where as many lines as a window has are links.
+    A page of links only is taken whole.
+    """
+    bodies: list[tuple[int, int]] = []
+    edges = sorted({0, len(lines)} | {b for b in breaks if b and not lines[b - 1].heading})
+    for start, stop in pairwise(edges):
+        first = start
+        for has_text, group in groupby(range(start, stop), lambda k: lines[k].length > 0):
+            links = list(group)
+            if not has_text and len(links) >= WINDOW:
+                bodies.append((first, links[0]))
+                first = links[-1] + 1
+        bodies.append((first, stop))
+    sums = [max((sum(x.length for x in lines[k:min(k + WINDOW, stop)]) for k in range(start, stop)), default=0) for start, stop in bodies]
+    if not any(sums):
+        return 0, len(lines)
+    least = min(SURGE, SURGE_SHARE * max(sums))
+    surging = [body for body, most in zip(bodies, sums) if most >= least]
+    start, stop = surging[0][0], surging[-1][1]
+    # The page's title may stand apart from the text, with a line on its author or date between them.
+    title = next((k for k in range(start - 1, -1, -1) if lines[k].heading == 1), start)
+    if all(x.length for x in lines[title:start]):
+        start = title
+    return start, stop
 
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line a block; empty if the page has no text."""
-    lines = page_lines(html or "")
-    marked = sum(n for _, n, inside in lines if inside)
-    if any(inside for *_, inside in lines) and 2 * marked >= sum(n for _, n, _ in lines):
-        lines = [line for line in lines if line[2]]
-    return "\n".join(text for text, *_ in lines)
+    lines, breaks = page_lines(html or "")
+    marked = [line for line in lines if line.marked]
+    if marked and 2 * sum(x.length for x in marked) >= sum(x.length for x in lines):
+        lines = marked
+    else:
+        start, stop = article_range(lines, breaks)
+        lines = lines[start:stop]
+    return "\n".join(line.text for line in lines)
 
 
 @F.pandas_udf(StringType())

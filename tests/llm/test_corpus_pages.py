@@ -25,6 +25,21 @@ def test_skipped_parts_do_not_split_the_text():
     assert extraction.main_text(f"<form>{page}<select><option>{'A long list. ' * 50}</select></form>") == "The first part of it.\nAnd the rest."
 
 
+def test_text_surges_and_dives():
+    """No tag or class name tells the article from the rest."""
+    body = ["A paragraph that is long enough to be the body of a page. " * 2, "Short.", "Another paragraph, which has as much to say as the first. " * 2, "The end."]
+    text = "".join(f"<p>{x}</p>" for x in body)
+    links = "".join(f"<div><a href=/{i}>A link to page {i} of this site</a></div>" for i in range(9))
+    want = "\n".join(x.strip() for x in body)
+    for top, bottom in ((links, "<p>Example Inc.</p><p>All rights reserved</p>"), (f"<p>Example</p>{links}", links)):
+        page = f"<body><div class=top>{top}</div><div class=text>{text}</div><div class=bottom>{bottom}</div></body>"
+        assert extraction.main_text(page) == want
+        parted = page.replace("<p>Short.</p>", f"</div><div class=links>{links}</div><div class=text><p>Short.</p>")
+        assert extraction.main_text(parted).replace("\n".join(f"A link to page {i} of this site" for i in range(9)) + "\n", "") == want
+    titled = f"<div class=top>{links}</div><div><h1>Title</h1><div>3 May</div><div class=text>{text}</div></div>"
+    assert extraction.main_text(titled) == f"Title\n3 May\n{want}"
+
+
 def test_pages_without_markup_or_text():
     assert [extraction.main_text(x) for x in (None, "", "<p></p>", "plain < text &amp; more", '<p>open "quote <b>x')] == [
         "", "", "", "plain < text & more", 'open "quote x']
