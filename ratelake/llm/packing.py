@@ -3,8 +3,8 @@
 Documents become ids of a byte-level BPE vocabulary plus one end id.  Documents
 longer than a sequence are cut into full pieces (the first one takes the
 remainder); every other document stays whole.  Pieces are dealt evenly over
-partitions of ``PIECES_PER_TASK`` rows, and each partition is packed by best-fit
-decreasing: longest piece first, each into the fullest open sequence that still
+partitions of at most about ``PIECES_PER_TASK`` rows and ``TOKENS_PER_TASK``
+tokens, and each partition is packed by best-fit decreasing: longest piece first, each into the fullest open sequence that still
 has room, which a segment tree over the remaining capacities finds in
 logarithmic time.
 """
@@ -14,7 +14,6 @@ from __future__ import annotations
 import json
 import os
 import re
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,6 +28,9 @@ from ratelake.llm.common import read_table, written
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 PIECES_PER_TASK = 100_000
+TOKENS_PER_TASK = 16_000_000
+#: Ids that a task gathers before it hands them on.
+TOKENS_PER_BATCH = 2_000_000
 CACHED_CHUNKS = 400_000
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
@@ -81,8 +83,9 @@ def chunk_encoder(vocabulary: str) -> ChunkEncoder:
 
 
 def pieces(docs: DataFrame, vocabulary: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per piece: ``doc_id, piece, start, length, ids_crc32``.
+    """One row per piece: ``doc_id, piece, start, length, ids``.
 
+    ``ids`` holds the piece's tokens as little-endian unsigned 32-bit integers.
     A null or empty text is one piece that holds only the end id.  Repeated
     rows give repeated pieces.
     """
@@ -91,7 +94,14 @@ def pieces(docs: DataFrame, vocabulary: str, sequence_tokens: int = SEQUENCE_TOK
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = chunk_encoder(vocabulary)
         for batch in batches:
-            row, number, starts, lengths, sums = [], [], [], [], []
+            row, number, starts, lengths, ids, gathered = [], [], [], [], [], 0
+
+            def rows() -> pa.RecordBatch:
+                return pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(row, pa.int64())), pa.array(number, pa.int32()), pa.array(starts, pa.int64()),
+                     pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())],
+                    ["doc_id", "piece", "start", "length", "ids"])
+
             for i, text in enumerate(batch.column(1)):
                 data = encoder.ids(text.as_py() or "") + end
                 total = len(data) // 4
@@ -102,16 +112,16 @@ def pieces(docs: DataFrame, vocabulary: str, sequence_tokens: int = SEQUENCE_TOK
                     number.append(count)
                     starts.append(start)
                     lengths.append(stop - start)
-                    sums.append(zlib.crc32(data[4 * start:4 * stop]))
+                    ids.append(data[4 * start:4 * stop])
+                    gathered += stop - start
                     start, stop, count = stop, stop + sequence_tokens, count + 1
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row, pa.int64())), pa.array(number, pa.int32()), pa.array(starts, pa.int64()),
-                 pa.array(lengths, pa.int64()), pa.array(sums, pa.int64())],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
+                    if gathered >= TOKENS_PER_BATCH:
+                        yield rows()
+                        row, number, starts, lengths, ids, gathered = [], [], [], [], [], 0
+            yield rows()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids binary")
 
 
 class OpenSequences:
@@ -178,13 +188,17 @@ def pack(cut: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, pieces_per_task
         sequence += TaskContext.get().partitionId() << 32
         yield from table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset)).to_batches()
 
-    tasks = -(-cut.count() // pieces_per_task) or 1
+    size = cut.agg(F.count("*").alias("pieces"), F.coalesce(F.sum("length"), F.lit(0)).alias("tokens")).first()
+    tasks = max(1, -(-size["pieces"] // pieces_per_task), -(-size["tokens"] // TOKENS_PER_TASK))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cut.schema.fields)
     return cut.repartition(tasks).mapInArrow(fill, f"{fields}, sequence_id long, offset long")
 
 
 def packed_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Cut and pack all documents; the vocabulary defaults to the file in ``TOKENIZER_DIR``."""
+    """Cut and pack all documents; the vocabulary defaults to the file in ``TOKENIZER_DIR``.
+
+    A sequence is the ``ids`` of its pieces by ``offset``.
+    """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     return pack(written(pieces(docs, vocabulary), "pieces"))
 
@@ -192,4 +206,4 @@ def packed_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     return packed_documents(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", F.col("offset"))
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", F.col("offset"))

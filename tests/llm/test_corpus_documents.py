@@ -48,6 +48,15 @@ def test_packing_matches_the_vocabulary(spark, docs):
     for text in [t or "" for t in TEXTS] + ["a\r\n\r\n b  c \xa0 d", "x" * 5000]:
         assert packing.np.frombuffer(encoder.ids(text), "<u4").tolist() == own.encode(text, add_special_tokens=False).ids
     placed = packing.packed_documents(docs, vocabulary).collect()
+    texts = sorted(own.encode(r["text"] or "", add_special_tokens=False).ids + [packing.END_ID] for r in docs.collect())
+    whole, joined = {}, []
+    for r in sorted(placed, key=lambda r: (str(r["doc_id"]), r["start"])):
+        ids = packing.np.frombuffer(r["ids"], "<u4").tolist()
+        assert len(ids) == r["length"]
+        whole.setdefault((r["doc_id"], r["start"]), []).append(ids)
+        joined += ids
+    assert len(joined) == sum(map(len, texts)) and Counter(joined) == Counter(i for ids in texts for i in ids)
+    assert sum((whole[7, start][0] for start in sorted(s for d, s in whole if d == 7)), []) == own.encode(LONG, add_special_tokens=False).ids + [packing.END_ID]
     filled = {}
     for r in sorted(placed, key=lambda r: (r["sequence_id"], r["offset"])):
         assert r["offset"] == filled.get(r["sequence_id"], 0)
