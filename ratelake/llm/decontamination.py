@@ -6,6 +6,10 @@ such a word stands in the corpus, with the words around it.  A phrase shifts the
 posting by the offset of its rarest word and compares the other words there, so
 the long lists of common words never have to be stored or moved.
 
+Changed copies are found by the phrase's three rarest words, so that two changed
+words can't hide one.  Where most words of the phrase stand near one of them, the
+words are compared in order, and few may differ.
+
 Everything is built of DataFrame functions.  The terms and phrases are broadcast
 in blocks of a fixed size; the corpus itself is only shuffled as the few places
 that match.
@@ -22,6 +26,9 @@ from ratelake.llm.common import in_blocks, read_table, union_all, written
 
 PHRASE_WORDS = 10
 TERMS_PER_BROADCAST = 200_000
+NEAR_TERMS = 3
+#: The share of a phrase's words that a changed copy must have.
+LEAST_SHARE = 0.8
 #: Everything in ASCII but digits and letters; all other characters belong to words.
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -53,22 +60,36 @@ def _tokens(docs: DataFrame, *columns: Column) -> DataFrame:
     return words.select(*columns, "words", F.posexplode_outer("words").alias("position", "word")).withColumn("term", F.lower("word"))
 
 
-def with_rarest_term(phrases: DataFrame, docs: DataFrame) -> DataFrame:
-    """Give each distinct ``phrase`` its rarest ``term`` in the corpus and the term's ``offset``.
+def with_rare_terms(phrases: DataFrame, docs: DataFrame, n_terms: int = NEAR_TERMS) -> DataFrame:
+    """Give each distinct ``phrase`` its rarest terms in the corpus, one row for each ``offset`` where one stands.
 
-    Phrases with a word that the corpus lacks are left out: they occur nowhere.
+    ``exact`` marks one row of the rarest term for each phrase whose words all
+    occur in the corpus; others can only occur with changes.
     """
     distinct = phrases.select("phrase").distinct()
     terms = distinct.select("phrase", F.posexplode(F.split("phrase", " ")).alias("offset", "word")).withColumn("term", F.lower("word"))
     wanted = in_blocks(terms.select("term").distinct(), "term", TERMS_PER_BROADCAST)
     counts = written(union_all([_tokens(docs).select("term").join(w, "term").groupBy("term").count() for w in wanted]), "terms")
+    by_term = terms.join(counts, "term", "left").groupBy("phrase", "term").agg(
+        F.first("count").alias("count"), F.sort_array(F.collect_list("offset")).alias("offsets"))
+    ranked = by_term.groupBy("phrase").agg(
+        F.sum(F.size("offsets")).alias("n_words"), F.every(F.col("count").isNotNull()).alias("known"),
+        F.slice(F.sort_array(F.collect_list(F.when(F.col("count").isNotNull(), F.struct("count", "term", "offsets")))), 1, n_terms).alias("rare"))
     return (
-        terms.join(counts, "term", "left").groupBy("phrase")
-        .agg(F.min(F.struct("count", "offset", "term")).alias("rarest"), F.count("*").alias("n_words"), F.count("count").alias("known"))
-        .where("known = n_words").select("phrase", "n_words", "rarest.term", "rarest.offset")
+        ranked.select("phrase", "n_words", "known", F.posexplode("rare").alias("rank", "rare"))
+        .select("phrase", "n_words", "known", "rank", "rare.term", F.posexplode("rare.offsets").alias("nth", "offset"))
+        .select("phrase", "n_words", "term", "offset", (F.col("known") & (F.col("rank") == 0) & (F.col("nth") == 0)).alias("exact"))
     )
 
 
+def with_rarest_term(phrases: DataFrame, docs: DataFrame) -> DataFrame:
+    """Give each distinct ``phrase`` its rarest ``term`` in the corpus and the term's ``offset``.
+
+    Phrases with a word that the corpus lacks are left out: they occur nowhere.
+    """
+    return with_rare_terms(phrases, docs, 1).where("exact").drop("exact")
+
+
 def build_index(docs: DataFrame, terms: DataFrame, reach: int = PHRASE_WORDS - 1) -> DataFrame:
     """Postings ``doc_id, text_hash, term, position, around, at`` of ``terms`` in ``docs``.
 
@@ -96,44 +117,61 @@ def find_phrases(index: DataFrame, phrases: DataFrame) -> DataFrame:
     ])
 
 
-def find_nearby(index: DataFrame, phrases: DataFrame, min_share: float = 0.8) -> DataFrame:
-    """Places where most words of a phrase stand near its rarest one, in any order.
+def _in_order() -> Column:
+    """Whether the words around a posting are its phrase with few of them changed, added or left out."""
+    wanted, n = F.split("phrase", " "), F.col("n_words").cast("int")
+    first = F.col("at") - F.col("offset")
+    there = F.split(_lower_ascii(F.array_join(F.slice("around", F.greatest(first, F.lit(0)) + 1, n + F.least(first, F.lit(0))), " ")), " ")
+    # Each word becomes the character of its place in the phrase, and others a space.
+    spelt = lambda words: F.array_join(F.transform(words, lambda w: F.char(F.array_position(wanted, w) + 32)), "")
+    return F.levenshtein(spelt(there), spelt(wanted)) <= F.floor(n * (1 - LEAST_SHARE) + 1e-9)
+
+
+def find_nearby(index: DataFrame, phrases: DataFrame, min_share: float = LEAST_SHARE) -> DataFrame:
+    """Places where most words of a phrase stand near a rare one, in any order.
 
-    Returns ``doc_id, text_hash, phrase, position, share``: the share of the
-    phrase's distinct words that the posting holds.
+    Returns ``doc_id, text_hash, phrase, position, share, in_order``: the share of
+    the phrase's distinct words that the posting holds, and whether they also
+    stand in the phrase's order with few changes.
     """
     wanted = F.array_distinct(F.split("phrase", " "))
     share = F.size(F.array_intersect(wanted, F.split(_lower_ascii(F.array_join("around", " ")), " "))) / F.size(wanted)
     return union_all([
-        index.join(p, "term").select("doc_id", "text_hash", "phrase", "position", share.alias("share")).where(F.col("share") >= min_share)
+        index.join(p, "term").withColumn("share", share).where(F.col("share") >= min_share)
+        .select("doc_id", "text_hash", "phrase", "position", "share", _in_order().alias("in_order"))
         for p in in_blocks(phrases, "phrase", TERMS_PER_BROADCAST)
     ])
 
 
 def contamination(docs: DataFrame, items: DataFrame, phrase_words: int = PHRASE_WORDS) -> DataFrame:
-    """One row per distinct document that holds a phrase of an item.
+    """One row per distinct document that holds a phrase of an item, or a changed copy of one.
 
-    Columns: ``doc_id``, ``text_hash``, ``n_hit`` (words inside any occurrence)
-    and ``items`` (sorted ids as text; items without an id are not named).
+    Columns: ``doc_id``, ``text_hash``, ``n_hit`` (words inside any exact
+    occurrence), ``items`` (sorted ids as text; items without an id are not
+    named) and ``near_items`` (the same for phrases with few changes, exact
+    ones included).
     """
     by_item = written(item_phrases(items, phrase_words), "phrases")
-    phrases = written(with_rarest_term(by_item, docs), "rarest")
-    found = find_phrases(build_index(docs, phrases, phrase_words - 1), phrases)
+    phrases = written(with_rare_terms(by_item, docs), "rarest")
+    index = build_index(docs, phrases, phrase_words - 1)
+    span = F.struct(F.col("start").cast("long").alias("start"), F.col("stop").cast("long").alias("stop"))
+    exact = find_phrases(index, phrases.where("exact")).select("doc_id", "text_hash", "phrase", span.alias("span"))
+    near = find_nearby(index, phrases).where("in_order").select("doc_id", "text_hash", "phrase", F.lit(None).cast("struct<start: bigint, stop: bigint>").alias("span"))
     covered = F.aggregate(
         F.sort_array("spans"), F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
         lambda a, s: F.struct(
             (a["n"] + F.greatest(s["stop"] - F.greatest(s["start"], a["end"]), F.lit(0))).alias("n"), F.greatest(a["end"], s["stop"]).alias("end")),
         lambda a: a["n"])
+    item = F.col("item_id").cast("string")
     return (
-        found.join(by_item, "phrase").groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(F.struct(F.col("start").cast("long").alias("start"), F.col("stop").cast("long").alias("stop"))).alias("spans"),
-             F.collect_set(F.col("item_id").cast("string")).alias("items"))
-        .select("doc_id", "text_hash", covered.alias("n_hit"), F.sort_array("items").alias("items"))
+        exact.unionByName(near).join(by_item, "phrase").groupBy("doc_id", "text_hash")
+        .agg(F.collect_set("span").alias("spans"), F.collect_set(F.when(F.col("span").isNotNull(), item)).alias("items"), F.collect_set(item).alias("near_items"))
+        .select("doc_id", "text_hash", covered.alias("n_hit"), F.sort_array("items").alias("items"), F.sort_array("near_items").alias("near_items"))
     )
 
 
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Drop the documents that hold benchmark text; all columns of the others stay."""
+    """Drop the documents that hold benchmark text, also with few changes; all columns of the others stay."""
     found = contamination(docs.select("doc_id", "text"), items).select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"))
     whole = docs.select(F.struct("*").alias("row"))
     same = whole["row.doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(whole["row.text"]) == found["found_hash"])
@@ -148,4 +186,5 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return every.join(found, every["doc_id"].eqNullSafe(found["found_id"]) & (every["text_hash"] == found["found_hash"]), "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
-        F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+        F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+        F.coalesce("near_items", F.array().cast("array<string>")).alias("near_items"), F.col("found_hash").isNotNull().alias("near_contaminated"))

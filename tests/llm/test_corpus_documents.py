@@ -101,6 +101,19 @@ def test_contamination_matches_a_scan(spark, docs):
     assert {r["doc_id"] for r in near.collect()} == {5, 6}
 
 
+def test_changed_copies_are_found(spark):
+    words = [f"w{i}" for i in range(16)]
+    changed = lambda *places: " ".join("other" if i in places else w for i, w in enumerate(words))
+    texts = [changed(), changed(8), changed(7, 8), changed(5, 6, 7, 8, 9, 10), " ".join(reversed(words)), " ".join(words[:8] + ["new"] + words[8:]), "w7 w8"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for text, near in ((changed(), {0, 1, 2, 5}), (changed(8).replace("other", "unseen"), {0, 1, 2, 5})):
+        items = spark.createDataFrame([(1, text)], "item_id long, text string")
+        got = {r["doc_id"]: r for r in decontamination.contamination(docs, items).collect()}
+        assert set(got) == near and all(r["near_items"] == ["1"] for r in got.values())
+        assert {i for i, r in got.items() if r["n_hit"]} == ({0} if text == texts[0] else set())
+        assert {r["doc_id"] for r in decontamination.clean_documents(docs, items).collect()} == set(range(7)) - near
+
+
 def test_language_is_learnt_and_backs_off(spark):
     rows = [(i, t, g) for i in range(40) for t, g in (("the house stands over there", "en"), ("das haus steht dort drüben", "de"))]
     model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
