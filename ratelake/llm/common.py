@@ -43,3 +43,18 @@ def in_blocks(df: DataFrame, column: str, max_rows: int) -> list[DataFrame]:
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
+
+
+def join_copies(rows: DataFrame, unique: DataFrame, key: str, copies: str, most_hot: int = 10_000) -> DataFrame:
+    """Give each of ``rows`` the columns of ``unique`` with its ``key``; rows without one are dropped.
+
+    ``copies`` is how many of ``rows`` share a key.  Keys with more than a
+    ``1 / most_hot`` share of all rows can be no more than ``most_hot``, so
+    these are broadcast and their rows never meet in one task.  All others
+    are joined by shuffle.
+    """
+    total = unique.agg(F.coalesce(F.sum(copies), F.lit(0))).first()[0]
+    hot = F.col(copies) * most_hot > total
+    frequent = F.broadcast(unique.where(hot))
+    return rows.join(frequent, key).unionByName(
+        rows.join(frequent.select(key), key, "left_anti").join(unique.where(~hot), key))
