@@ -42,6 +42,8 @@ BASE = 1.001
 #: Scale of the hashes: with it a register of a single shingle is hardly ever cut off at zero.
 RATE = 20.0
 HASH_SEED = 42
+#: Texts are told apart by this many values before they are shuffled, which bounds the table that is broadcast for it.
+TEXT_SIEVE = 1 << 20
 MEMBERS_PER_TASK = 4_000
 SHINGLES_PER_TASK = 4_000_000
 _BLOCK = 1 << 12
@@ -223,7 +225,10 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
 
     clusters = connected_components(likely).withColumnRenamed("root", "cluster")
     wanted = written(clusters.join(sets, "node").select("node", "cluster", F.col("at.doc_id").alias("wanted_id"), F.col("at.text_key").alias("wanted_key")), "clusters")
-    texts = rows.join(wanted, (F.col("text_key") == F.col("wanted_key")) & F.col("doc_id").eqNullSafe(F.col("wanted_id")))
+    # Most texts are in no cluster, and a small table of remainders keeps nearly all of these out of the shuffle.
+    sieve = F.broadcast(wanted.select(F.pmod("wanted_key", F.lit(TEXT_SIEVE)).alias("remainder")).distinct())
+    sifted = rows.join(sieve, F.pmod("text_key", F.lit(TEXT_SIEVE)) == F.col("remainder"), "left_semi")
+    texts = sifted.join(wanted, (F.col("text_key") == F.col("wanted_key")) & F.col("doc_id").eqNullSafe(F.col("wanted_id")))
     full = written(texts.select("cluster", "node", "text").mapInArrow(
         partial(_hashed, shingle_words=shingle_words), "cluster long, node long, n_shingles long, hashes binary").dropDuplicates(["node"]), "full-sets")
     roots = connected_components(links_within(full, "cluster", "n_shingles", SHINGLES_PER_TASK, _confirmed).where("a <> b"))
