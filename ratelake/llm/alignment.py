@@ -32,9 +32,9 @@ from ratelake.llm.packing import SPLIT_PATTERN
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 #: Characters of text whose links are counted together before they are shuffled.
-BLOCK_CHARACTERS = 8_000_000
+BLOCK_CHARACTERS = 2_500_000
 PAIRS_PER_ROW = 20_000
-CACHED_CHUNKS = 600_000
+CACHED_CHUNKS = 300_000
 
 #: White space, a word, and all that follows up to the next space or line break.  No piece reaches over such a cut.
 _CHUNK = re.compile(r"\s*+\S++(?:(?![ \n])\s++\S*+)*+|\s++")
@@ -173,10 +173,12 @@ def _block(number: int, texts: list[tuple[bytes, int]], found: Alignment, keep_g
     documents = np.bincount(own, weights=copies[text], minlength=len(pairs)).astype(np.int64)
     stops = (4 * np.searchsorted(text, np.arange(len(texts)), side="right")).tolist()
     linked, times = own.astype("<u4").tobytes(), times.astype("<u4").tobytes()
-    groups = list(found.groups())
+    digests, groups = [], []
+    for g in found.groups():
+        digests.append(hashlib.sha256(g.encode()).hexdigest() if g else "")
+        groups.append(g if keep_groups else None)
     columns = [[number] * len(texts), [t[0] for t in texts], copies, _counted(found.a_stops), _counted(found.b_stops),
-               _counted(found.group_stops), sizes, [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups],
-               groups if keep_groups else [None] * len(texts),
+               _counted(found.group_stops), sizes, digests, groups,
                *([packed[i:j] for i, j in zip([0, *stops], stops)] for packed in (linked, times))]
     yield pa.RecordBatch.from_arrays(
         [pa.array(c, t) for c, (_, t) in zip(columns, _TEXT_FIELDS)] + [pa.nulls(len(texts), t) for _, t in _PAIR_FIELDS], schema=_SCHEMA)
