@@ -1,4 +1,4 @@
-"""Bias SGD and biased matrix factorisation (SVD) by stratified distributed SGD.
+"""Bias SGD and biased matrix factorisation (SVD) by stochastic gradient descent in rotating blocks.
 
 Model: ``r ~ mu + b_u + b_i (+ p_u . q_i)``.  Per rating, with the error
 ``e = r - estimate`` and the old vectors on the right-hand side:
@@ -6,52 +6,44 @@ Model: ``r ~ mu + b_u + b_i (+ p_u . q_i)``.  Per rating, with the error
     b_u += lr * (e - reg * b_u)          p_u += lr * (e * q_i - reg * p_u)
     b_i += lr * (e - reg * b_i)          q_i += lr * (e * p_u - reg * q_i)
 
-Stratification (Gemulla et al., KDD 2011): users and items are hashed into
-``B`` blocks each.  Sub-epoch ``s`` updates the cells where
-``item_block = (user_block + s) mod B``; those cells share no user and no item,
-so they run as independent tasks and the result equals sequential SGD in that
-order.  Each sub-epoch is one ``cogroup(...).applyInPandas`` keyed by the user
-block: the cell's ratings meet the parameter rows of its users and items, and
-every parameter row passes through updated or not.
-
-Inside a cell the rows are processed in a fixed order (by a portable hash of
-the pair).  Each row gets a *level* one above the previous row of its user
-and of its item; all rows of a level touch distinct users and items, so a
-level is one vectorised NumPy update and the outcome is exactly that of the
-sequential loop.
-
-A user or item with very many ratings would make its cells too big for a
-task, so a user above ``max_user_rows`` ratings is split into shards by item
-(and an item above ``max_item_rows`` into shards by user); each shard trains
-its own copy of the parameters, and after every epoch the copies are merged
-into the start value plus the sum of their changes (for hot keys only).
+Users and items are hashed into ``B`` blocks each (Gemulla et al., KDD 2011).
+Task ``t`` keeps the ratings and parameters of user block ``t`` for the whole
+fit.  Item blocks rotate: in step ``s`` of an epoch, task ``t`` holds item block
+``(t + s) mod B``, so no two tasks ever hold the same user or item, and the result
+is that of a plain loop over the ratings in that order.  The tasks run as one
+barrier stage, so all at once, and hand item blocks on to their neighbours through
+the shared checkpoint folder; a lost task restarts the stage.
+
+A user with more than ``max_user_rows`` ratings would fill one task.  Such users
+have one copy of their parameters too, but it travels: in step ``s`` it visits the
+task that holds item block ``B - 1 - s``, which also stores those ratings.
+
+Several settings (epochs and rate) can be trained at once: parameters have an axis
+for them, and the ratings are read and laid out once for all.
 """
 
 from __future__ import annotations
 
+import io
 import math
+import re
+import time
 import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.fs
+from pyspark import BarrierTaskContext, TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ratelake.functions.expressions import portable_hash
 from ratelake.models.model import RatingModel
 from ratelake.session import checkpoint_root
 
-PARAM_SCHEMA = T.StructType(
-    [
-        T.StructField("side", T.StringType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("shard", T.IntegerType()),
-        T.StructField("bias", T.DoubleType()),
-        T.StructField("factors", T.ArrayType(T.DoubleType())),
-    ]
-)
+PARAMETERS = "side string, id long, trial int, bias double, factors array<double>"
 
 
 def initial_factors(seed: int, side: str, id_col, n_factors: int, std: float = 0.1):
@@ -70,79 +62,183 @@ def initial_factors(seed: int, side: str, id_col, n_factors: int, std: float = 0
     )
 
 
-def _levels(u: np.ndarray, i: np.ndarray, n_params: int) -> np.ndarray:
-    """Level of each row: one above the previous row of its user and of its item.
+class Exchange:
+    """Named sets of arrays in a shared folder.  A set appears there whole or not at all."""
+
+    def __init__(self, path: str):
+        self.files, self.path = pyarrow.fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
+        self.files.create_dir(self.path, recursive=True)
+
+    def save(self, name: str, **arrays: np.ndarray) -> None:
+        content = io.BytesIO()
+        np.savez(content, **arrays)
+        with self.files.open_output_stream(f"{self.path}/{name}.part") as out:
+            out.write(content.getvalue())
+        self.files.move(f"{self.path}/{name}.part", f"{self.path}/{name}.npz")
+
+    def load(self, name: str) -> dict[str, np.ndarray]:
+        with self.files.open_input_stream(f"{self.path}/{name}.npz") as file:
+            return dict(np.load(io.BytesIO(file.read())))
 
-    ``u`` and ``i`` index one shared parameter array, so a single list of
-    last levels serves both sides.
+    def take(self, name: str) -> dict[str, np.ndarray]:
+        """Wait for a set that another task saves, and remove it."""
+        pause = 0.002
+        while self.files.get_file_info(f"{self.path}/{name}.npz").type == pyarrow.fs.FileType.NotFound:
+            time.sleep(pause)
+            pause = min(2 * pause, 0.5)
+        found = self.load(name)
+        self.files.delete_file(f"{self.path}/{name}.npz")
+        return found
+
+
+@dataclass
+class Cell:
+    """The ratings of one step of a task, as places of users and items.
+
+    With factors they are laid out in levels: a rating is one level above the
+    previous one of its user and of its item.  Ratings of a level touch
+    different users and items, so they are updated together.
     """
-    last = [-1] * n_params
-    out = [0] * len(u)
-    for j, (a, b) in enumerate(zip(u.tolist(), i.tolist())):
-        la, lb = last[a], last[b]
-        lv = (la if la > lb else lb) + 1
-        out[j] = lv
-        last[a] = lv
-        last[b] = lv
-    return np.asarray(out, dtype=np.int64)
-
-
-def make_cell_updater(mu: float, lr: float, reg: float, n_factors: int):
-    """The per-cell SGD pass used inside ``applyInPandas``."""
-
-    def update(ratings: pd.DataFrame, params: pd.DataFrame) -> pd.DataFrame:
-        if params.empty:
-            return pd.DataFrame(columns=[f.name for f in PARAM_SCHEMA.fields])
-        params = params.reset_index(drop=True)
-        is_user = (params["side"] == "u").to_numpy()
-        bias = params["bias"].to_numpy(dtype=np.float64).copy()
-        if n_factors:
-            fac = np.stack([np.asarray(v, dtype=np.float64) for v in params["factors"]])
-        if len(ratings):
-            ratings = ratings.sort_values(["ord", "user_id", "ushard", "item_id", "ishard", "rating"], kind="mergesort")
-            user_rows = np.flatnonzero(is_user)
-            item_rows = np.flatnonzero(~is_user)
-            ukeys = pd.MultiIndex.from_arrays([params["id"].to_numpy()[user_rows], params["shard"].to_numpy()[user_rows]])
-            rkeys = pd.MultiIndex.from_arrays([ratings["user_id"].to_numpy(), ratings["ushard"].to_numpy()])
-            ru = user_rows[ukeys.get_indexer(rkeys)]
-            ikeys = pd.MultiIndex.from_arrays([params["id"].to_numpy()[item_rows], params["shard"].to_numpy()[item_rows]])
-            ri = item_rows[ikeys.get_indexer(pd.MultiIndex.from_arrays(
-                [ratings["item_id"].to_numpy(), ratings["ishard"].to_numpy()]))]
-            r = ratings["rating"].to_numpy(dtype=np.float64)
-            lv = _levels(ru, ri, len(params))
-            order = np.argsort(lv, kind="stable")
-            ru, ri, r = ru[order], ri[order], r[order]
-            bounds = np.concatenate([[0], np.flatnonzero(np.diff(lv[order])) + 1, [len(order)]])
-            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                if b - a == 1 and not n_factors:
-                    uu, ii = ru[a], ri[a]
-                    e = r[a] - (mu + bias[uu] + bias[ii])
-                    bias[uu] += lr * (e - reg * bias[uu])
-                    bias[ii] += lr * (e - reg * bias[ii])
-                    continue
-                uu, ii = ru[a:b], ri[a:b]
-                est = mu + bias[uu] + bias[ii]
-                if n_factors:
-                    pu, qi = fac[uu], fac[ii]
-                    est = est + np.einsum("ij,ij->i", pu, qi)
-                e = r[a:b] - est
-                bias[uu] += lr * (e - reg * bias[uu])
-                bias[ii] += lr * (e - reg * bias[ii])
-                if n_factors:
-                    fac[uu] = pu + lr * (e[:, None] * qi - reg * pu)
-                    fac[ii] = qi + lr * (e[:, None] * pu - reg * qi)
-        out = params[["side", "id", "shard"]].copy()
-        out["bias"] = bias
-        out["factors"] = list(fac) if n_factors else [[] for _ in range(len(out))]
-        return out
-
-    return update
-
-
-def fit_sgd(
+
+    user: np.ndarray
+    item: np.ndarray
+    rating: np.ndarray
+    bounds: list[int]
+
+
+def layout(user: np.ndarray, item: np.ndarray, rating: np.ndarray, in_levels: bool) -> Cell:
+    if not in_levels:
+        return Cell(user, item, rating, [])
+    last_user, last_item = [0] * (int(user.max(initial=-1)) + 1), [0] * (int(item.max(initial=-1)) + 1)
+    level = np.empty(len(user), np.int64)
+    for n, (u, i) in enumerate(zip(user.tolist(), item.tolist())):
+        level[n] = last_user[u] = last_item[i] = max(last_user[u], last_item[i]) + 1
+    order = np.argsort(level, kind="stable")
+    bounds = [0, *(np.flatnonzero(np.diff(level[order])) + 1).tolist(), len(order)] if len(order) else []
+    return Cell(user[order], item[order], rating[order], bounds)
+
+
+def update_biases(cell: Cell, mu: float, rates: np.ndarray, reg: float, users: np.ndarray, items: np.ndarray) -> None:
+    """One pass over a cell without factors, for each setting.  ``users`` and ``items`` hold a bias and a one, or the reverse."""
+    triples = list(zip(cell.user.tolist(), cell.item.tolist(), (cell.rating - mu).tolist()))
+    for trial, rate in enumerate(rates.tolist()):
+        b_u, b_i = users[:, trial, 0].tolist(), items[:, trial, 1].tolist()
+        keep = 1 - rate * reg
+        for u, i, r in triples:
+            x, y = b_u[u], b_i[i]
+            step = rate * (r - x - y)
+            b_u[u] = keep * x + step
+            b_i[i] = keep * y + step
+        users[:, trial, 0], items[:, trial, 1] = b_u, b_i
+
+
+def update_factors(cell: Cell, mu: float, rates: np.ndarray, reg: float, users: np.ndarray, items: np.ndarray) -> None:
+    """One pass over a cell with factors, level by level, for all settings together.
+
+    A user's vector is its bias, a one and its factors; an item's is a one, its
+    bias and its factors.  Their product is the score, and the ones stay.
+    """
+    trials, width = len(rates), users.shape[2]
+    user_rate, item_rate = (np.repeat(rates[:, None], width, axis=1) for _ in range(2))
+    user_rate[:, 1] = item_rate[:, 0] = 0
+    rating = cell.rating - mu
+    for start, stop in zip(cell.bounds, cell.bounds[1:]):
+        u, i = (cell.user[start], cell.item[start]) if stop - start == 1 else (cell.user[start:stop], cell.item[start:stop])
+        r = rating[start] if stop - start == 1 else rating[start:stop, None]
+        p, q = users[u, :trials], items[i, :trials]
+        error = (r - (p * q).sum(axis=-1))[..., None]
+        moved = p + user_rate * (error * q - reg * p)
+        items[i, :trials] = q + item_rate * (error * p - reg * q)
+        users[u, :trials] = moved
+
+
+def _parameters(start: dict[str, np.ndarray], trials: int, bias_at: int) -> np.ndarray:
+    """Vectors of (bias, one, factors), or (one, bias, factors), for each setting."""
+    factors = start["factors"]
+    whole = np.zeros((len(factors), trials, 2 + factors.shape[1]))
+    whole[:, :, 1 - bias_at] = 1
+    whole[:, :, 2:] = factors[:, None]
+    return whole
+
+
+def _rows(side: str, ids: np.ndarray, values: np.ndarray, bias_at: int) -> Iterator[pa.RecordBatch]:
+    for trial in range(values.shape[1]):
+        factors = np.ascontiguousarray(values[:, trial, 2:])
+        ends = pa.array(np.arange(len(ids) + 1, dtype=np.int32) * factors.shape[1])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([side] * len(ids), pa.string()), pa.array(ids, pa.int64()), pa.array(np.full(len(ids), trial, np.int32)),
+             pa.array(values[:, trial, bias_at]), pa.ListArray.from_arrays(ends, pa.array(factors.ravel()))],
+            ["side", "id", "trial", "bias", "factors"])
+
+
+def _save_start(folder: str, n_factors: int):
+    """Write the first parameters of each block, by id."""
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = [b for b in batches if b.num_rows]
+        ids = np.concatenate([b.column("id").to_numpy() for b in table]) if table else np.zeros(0, np.int64)
+        factors = np.concatenate([b.column("factors").flatten().to_numpy() for b in table]) if table else np.zeros(0)
+        order = np.argsort(ids)
+        Exchange(folder).save(f"start-{TaskContext.get().partitionId()}", ids=ids[order], factors=factors.reshape(len(ids), n_factors)[order])
+        yield pa.RecordBatch.from_arrays([pa.array([len(ids)])], ["n"])
+
+    return save
+
+
+def _trainer(folder: str, blocks: int, mu: float, epochs: list[int], rates: list[float], reg: float, n_factors: int, any_hot: bool):
+    """The work of one task: its user block against every item block, epoch by epoch.
+
+    ``epochs`` falls from setting to setting, so those still training come first.
+    """
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ["step", "hot", "user_id", "item_id", "rating"]
+        table = [[b.column(c).to_numpy(zero_copy_only=False) for c in columns] for b in batches if b.num_rows]
+        step_of, hot, user_id, item_id, rating = map(np.concatenate, zip(*table)) if table else (np.zeros(0, np.int64),) * 5
+        me, start = TaskContext.get().partitionId(), Exchange(folder)
+        own, travelling = start.load(f"start-{me}"), start.load(f"start-{2 * blocks}")
+        users = np.concatenate([_parameters(s, len(epochs), 0) for s in (own, travelling)])
+        user = np.searchsorted(own["ids"], user_id)
+        hot = hot.astype(bool)
+        user[hot] = len(own["ids"]) + np.searchsorted(travelling["ids"], user_id[hot])
+        if blocks > 1:
+            # A restarted stage must not meet the files of its first attempt.
+            passed = Exchange(f"{folder}/{BarrierTaskContext.get().allGather(uuid.uuid4().hex)[0]}")
+        cells: dict[int, Cell] = {}
+        update = update_factors if n_factors else update_biases
+        visited = False
+        for turn in range(epochs[0] * blocks):
+            epoch, step = divmod(turn, blocks)
+            block = (me + step) % blocks
+            if turn == 0:
+                items = start.load(f"start-{blocks + block}")
+                ids, items = items["ids"], _parameters(items, len(epochs), 1)
+            elif blocks > 1:
+                items = passed.take(f"items-{block}-{turn - 1}")
+                ids, items = items["ids"], items["values"]
+            visited = any_hot and block == blocks - 1 - step
+            if visited and turn and blocks > 1:
+                users[len(own["ids"]):] = passed.take(f"users-{turn - 1}")["values"]
+            if step not in cells:
+                here = slice(*np.searchsorted(step_of, [step, step + 1]))
+                cells[step] = layout(user[here], np.searchsorted(ids, item_id[here]), rating[here].astype(np.float64), n_factors > 0)
+            active = sum(e > epoch for e in epochs)
+            update(cells[step], mu, np.array(rates[:active]), reg, users, items)
+            if blocks > 1 and turn + 1 < epochs[0] * blocks:
+                passed.save(f"items-{block}-{turn}", ids=ids, values=items)
+                if visited:
+                    passed.save(f"users-{turn}", values=users[len(own["ids"]):])
+        yield from _rows("u", own["ids"], users[:len(own["ids"])], 0)
+        yield from _rows("i", ids, items, 1)
+        if visited:
+            yield from _rows("u", travelling["ids"], users[len(own["ids"]):], 0)
+
+    return train
+
+
+def fit_settings(
     train: DataFrame,
-    epochs: int = 10,
-    lr: float = 0.005,
+    settings: list[tuple[int, float]],
     reg: float = 0.02,
     n_factors: int = 0,
     min_rating: float | None = None,
@@ -151,137 +247,65 @@ def fit_sgd(
     seed: int = 5,
     init_std: float = 0.1,
     max_user_rows: int = 1_000_000,
-    max_item_rows: int = 1_000_000,
-    cell_rows: int = 150_000,
-) -> RatingModel:
-    """Fit bias SGD (``n_factors=0``) or SVD on (user_id, item_id, rating) rows.
-
-    Without ``n_blocks`` the block count is the smallest ``B`` whose ``B * B``
-    cells hold about ``cell_rows`` ratings each, so a cell always fits a task
-    and small inputs need only one job per epoch.
+    block_rows: int = 250_000,
+) -> list[RatingModel]:
+    """Fit one model per setting ``(epochs, lr)`` in one pass over (user_id, item_id, rating) rows.
+
+    Without ``n_blocks`` there is a block for every ``block_rows`` ratings, up to
+    the tasks that can run at once.  More than one block needs a fixed number
+    of executors, as barrier stages do.
     """
     spark = train.sparkSession
-    checkpoint_root(spark)
-    epochs = int(epochs)
+    folder = f"{checkpoint_root(spark).rstrip('/')}/sgd-{uuid.uuid4().hex[:12]}"
     ratings = train.select("user_id", "item_id", "rating")
-    stats = ratings.agg(
-        F.avg("rating").alias("mu"), F.min("rating").alias("lo"), F.max("rating").alias("hi"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
+    by_user = ratings.groupBy("user_id").agg(
+        F.count("*").alias("n"), F.sum("rating").alias("total"), F.min("rating").alias("lo"), F.max("rating").alias("hi")).checkpoint()
+    stats = by_user.agg((F.sum("total") / F.sum("n")).alias("mu"), F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     if stats["n"] == 0:
         raise ValueError("no training rows")
     mu = float(stats["mu"])
     lo = float(stats["lo"] if min_rating is None else min_rating)
     hi = float(stats["hi"] if max_rating is None else max_rating)
-    b = int(n_blocks or max(1, math.ceil(math.sqrt(stats["n"] / cell_rows))))
-
-    # Hot users are split into shards by item, and hot items into shards by
-    # user, so no cell holds all of one key's rows.  At most n / max_rows keys
-    # can be hot on either side, which bounds the broadcast shard tables.
-    def hot(key: str, limit: int) -> DataFrame:
-        deg = ratings.groupBy(key).agg(F.count(F.lit(1)).alias("deg"))
-        return deg.where(F.col("deg") > limit).select(
-            key, F.ceil(F.col("deg") / F.lit(limit)).cast("int").alias(f"n_{key}")
-        ).checkpoint(eager=True)
-
-    user_hot, item_hot = hot("user_id", max_user_rows), hot("item_id", max_item_rows)
-
-    def shard_of(count: str, other: str):
-        return F.when(F.col(count).isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(F.lit("shard"), F.col(other)), F.col(count))
-        ).cast("int")
-
-    # The ratings are cached already partitioned by user block: every
-    # sub-epoch's cogroup then shuffles only the parameter rows.
-    # Four partitions per block keeps hash collisions between cells rare
-    # without scheduling many empty tasks.
-    width = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * b))
-    rows = (
-        ratings.join(F.broadcast(user_hot), "user_id", "left")
-        .join(F.broadcast(item_hot), "item_id", "left")
-        .select(
-            "user_id", "item_id", "rating",
-            shard_of("n_user_id", "item_id").alias("shard"),
-            shard_of("n_item_id", "user_id").alias("ishard"),
-            portable_hash(seed, "user_id", "item_id").alias("ord"),
-        )
-        .withColumn("ub", F.pmod(F.xxhash64(F.lit("u"), "user_id", "shard"), F.lit(b)).cast("int"))
-        .withColumn("ib", F.pmod(F.xxhash64(F.lit("i"), "item_id", "ishard"), F.lit(b)).cast("int"))
-        .withColumn("stratum", F.pmod(F.col("ib") - F.col("ub"), F.lit(b)).cast("int"))
-        .repartition(width, "ub")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    users = rows.select("user_id", "shard").distinct().select(
-        F.lit("u").alias("side"), F.col("user_id").alias("id"), "shard", F.lit(0.0).alias("bias"),
-        initial_factors(seed, "u", F.col("user_id"), n_factors, init_std).alias("factors"),
-    )
-    items = rows.select("item_id", "ishard").distinct().select(
-        F.lit("i").alias("side"), F.col("item_id").alias("id"), F.col("ishard").alias("shard"),
-        F.lit(0.0).alias("bias"),
-        initial_factors(seed, "i", F.col("item_id"), n_factors, init_std).alias("factors"),
-    )
-    params = users.unionByName(items).checkpoint(eager=True)
-    has_shards = (user_hot.limit(1).count() + item_hot.limit(1).count()) > 0
-
-    sizes = rows.groupBy(F.lit("u").alias("side"), F.col("user_id").alias("id"), "shard").agg(F.count(F.lit(1)).alias("n_rows")).union(
-        rows.groupBy(F.lit("i"), "item_id", "ishard").agg(F.count(F.lit(1)))).checkpoint(eager=True) if has_shards else None
-
-    updater = make_cell_updater(mu, float(lr), float(reg), int(n_factors))
-    # Every sub-epoch's parameters are written to the shared checkpoint
-    # folder and read back: one job materialises them and cuts the lineage,
-    # so plans stay short however many blocks an epoch has.
-    scratch = f"{checkpoint_root(spark).rstrip('/')}/sgd-{uuid.uuid4().hex[:12]}"
-    for epoch in range(1, epochs + 1):
-        start_params = params
-        for s in range(b):
-            cell = rows.where(F.col("stratum") == s).select(
-                F.col("ub").alias("g"), "user_id", F.col("shard").alias("ushard"), "item_id", "ishard", "rating",
-                "ord",
-            )
-            block_of = F.when(
-                F.col("side") == "u", F.pmod(F.xxhash64(F.lit("u"), "id", "shard"), F.lit(b))
-            ).otherwise(
-                F.pmod(F.pmod(F.xxhash64(F.lit("i"), "id", "shard"), F.lit(b)) - F.lit(s), F.lit(b))
-            ).cast("int")
-            keyed = params.withColumn("g", block_of).repartition(width, "g")
-            updated = cell.groupBy("g").cogroup(keyed.groupBy("g")).applyInPandas(updater, PARAM_SCHEMA)
-            updated.write.mode("overwrite").parquet(f"{scratch}/epoch={epoch}/sub={s}")
-            params = spark.read.parquet(f"{scratch}/epoch={epoch}/sub={s}")
-        if has_shards:
-            _mix_shards(params, start_params, sizes, 1 - float(lr) * (1 + float(reg)), n_factors).write.mode("overwrite").parquet(
-                f"{scratch}/epoch={epoch}/mixed")
-            params = spark.read.parquet(f"{scratch}/epoch={epoch}/mixed")
-    rows.unpersist()
-
-    def side_table(side: str, key: str) -> DataFrame:
-        rows_ = params.where(F.col("side") == side)
-        if has_shards:
-            rows_ = rows_.groupBy("id").agg(F.first("bias").alias("bias"), F.first("factors").alias("factors"))
-        return rows_.select(F.col("id").alias(key), "bias", "factors")
-
-    user_tab, item_tab = side_table("u", "user_id"), side_table("i", "item_id")
-    alg = "svd" if n_factors else "sgd"
-    return RatingModel(alg, mu, lo, hi, user_tab, item_tab, epochs, float(lr), int(n_factors))
-
-
-def _mix_shards(params: DataFrame, before: DataFrame, sizes: DataFrame, decay: float, n_factors: int) -> DataFrame:
-    """Merge the shard copies of each hot user or item as if they had followed one another.
-
-    A step moves a bias ``b`` by ``lr * (error - reg * b)``, so a shard of ``n``
-    ratings maps it to ``a * b + c`` with ``a = decay ** n``.  Every shard shows
-    its map through its own start and end value, and the maps are applied in
-    turn.  Factors are averaged, weighted by the shards' ratings.
-    """
-    keyed = params.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("side", "id")))
-    single = keyed.where(F.col("_n") == 1).drop("_n")
-    old = before.select("side", "id", "shard", F.col("bias").alias("_b0"))
-    multi = keyed.where(F.col("_n") > 1).drop("_n").join(old, ["side", "id", "shard"]).join(sizes, ["side", "id", "shard"])
-    kept = F.pow(F.lit(decay), "n_rows")
-    aggs = [F.sort_array(F.collect_list(F.struct("shard", kept.alias("a"), (F.col("bias") - kept * F.col("_b0")).alias("c")))).alias("maps"),
-            F.first("_b0").alias("_b0")]
-    aggs += [(F.sum(F.col("factors")[k] * F.col("n_rows")) / F.sum("n_rows")).alias(f"f{k}") for k in range(n_factors)]
-    factors = F.array(*[F.col(f"f{k}") for k in range(n_factors)]) if n_factors else F.array().cast("array<double>")
-    bias = F.aggregate("maps", F.col("_b0"), lambda b, m: m["a"] * b + m["c"])
-    merged = multi.groupBy("side", "id").agg(*aggs).select(
-        "side", "id", F.explode("maps.shard").alias("shard"), bias.alias("bias"), factors.alias("factors"))
-    return single.unionByName(merged)
+    blocks = int(n_blocks or min(math.ceil(stats["n"] / block_rows), spark.sparkContext.defaultParallelism))
+
+    # No more than n / max_user_rows users can be above the limit, which bounds this table.
+    hot = by_user.where(F.col("n") > max_user_rows).select("user_id", F.lit(True).alias("hot"))
+    any_hot = not hot.isEmpty()
+
+    def block_of(side: str, key: str):
+        return F.pmod(F.xxhash64(F.lit(side), key, F.lit(0)), F.lit(blocks)).cast("int")
+
+    # In step s, task t holds item block (t + s) mod B; a hot user meets item block B - 1 - s there.
+    own_step = F.pmod(F.col("ib") - F.col("ub"), F.lit(blocks))
+    hot_step = F.lit(blocks - 1) - F.col("ib")
+    placed = ratings.join(F.broadcast(hot), "user_id", "left").withColumn("hot", F.coalesce("hot", F.lit(False))).withColumn(
+        "ub", block_of("u", "user_id")).withColumn("ib", block_of("i", "item_id"))
+    rows = placed.select(
+        "user_id", "item_id", "rating", "hot", "ub", "ib", F.when(F.col("hot"), hot_step).otherwise(own_step).alias("step"),
+        F.when(F.col("hot"), F.pmod(F.col("ib") - hot_step, F.lit(blocks))).otherwise(F.col("ub")).cast("int").alias("task"),
+        portable_hash(seed, "user_id", "item_id").alias("ord"))
+
+    users = by_user.select("user_id", F.when(F.col("n") > max_user_rows, 2 * blocks).otherwise(block_of("u", "user_id")).alias("place")).select(
+        "place", F.col("user_id").alias("id"), initial_factors(seed, "u", F.col("user_id"), n_factors, init_std).alias("factors"))
+    items = ratings.select("item_id").distinct().withColumn("place", F.lit(blocks) + block_of("i", "item_id")).select(
+        "place", F.col("item_id").alias("id"), initial_factors(seed, "i", F.col("item_id"), n_factors, init_std).alias("factors"))
+    users.unionByName(items).repartitionById(2 * blocks + 1, "place").select("id", "factors").mapInArrow(
+        _save_start(folder, n_factors), "n long").agg(F.sum("n")).collect()
+
+    order = sorted(range(len(settings)), key=lambda t: -int(settings[t][0]))
+    work = _trainer(folder, blocks, mu, [int(settings[t][0]) for t in order], [float(settings[t][1]) for t in order], float(reg), int(n_factors), any_hot)
+    dealt = rows.repartitionById(blocks, "task").sortWithinPartitions("step", "ord", "user_id", "item_id", "rating")
+    dealt.select("step", "hot", "user_id", "item_id", "rating").mapInArrow(work, PARAMETERS, barrier=blocks > 1).write.parquet(f"{folder}/fitted")
+    fitted = spark.read.parquet(f"{folder}/fitted")
+
+    def side_table(side: str, key: str, trial: int) -> DataFrame:
+        return fitted.where((F.col("side") == side) & (F.col("trial") == trial)).select(F.col("id").alias(key), "bias", "factors")
+
+    place = {t: n for n, t in enumerate(order)}
+    return [RatingModel("svd" if n_factors else "sgd", mu, lo, hi, side_table("u", "user_id", place[t]), side_table("i", "item_id", place[t]),
+                        int(epochs), float(lr), int(n_factors)) for t, (epochs, lr) in enumerate(settings)]
+
+
+def fit_sgd(train: DataFrame, epochs: int = 10, lr: float = 0.005, reg: float = 0.02, **options) -> RatingModel:
+    """Fit bias SGD (``n_factors=0``) or SVD on (user_id, item_id, rating) rows; for ``options`` see ``fit_settings``."""
+    return fit_settings(train, [(epochs, lr)], reg, **options)[0]

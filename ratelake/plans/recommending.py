@@ -375,6 +375,11 @@ def new_user_recommendations_with(spark: SparkSession, data_dir: str, alg: str =
     Bias-only models use the exact prefix ranking; svd scores users against
     items in blocks with matrix products and keeps each user's best per block.
     """
+    return _new_user_top(spark, data_dir, alg, epochs, lr, n)[1]
+
+
+def _new_user_top(spark: SparkSession, data_dir: str, alg: str, epochs: int, lr: float, n: int) -> tuple[RatingModel, DataFrame]:
+    """A model fitted on the working set, and each new user's best items by it."""
     from ratelake.plans.tuning import fit_by_name
 
     base = load_base(spark, data_dir)
@@ -382,11 +387,25 @@ def new_user_recommendations_with(spark: SparkSession, data_dir: str, alg: str =
     kept = kept.checkpoint(eager=True)
     working = prepare.add_ratings(base, kept)
     model = fit_by_name(alg, working, epochs, lr, lo, hi)
-    if model.n_factors:
-        top = R.top_n_blocked(model, kept, working, n)
-    else:
-        top = R.top_n_bias(model, kept, working, n)
-    return top.select("user_id", "rank", "item_id", "prediction")
+    top = R.top_n_blocked(model, kept, working, n) if model.n_factors else R.top_n_bias(model, kept, working, n)
+    return model, top.select("user_id", "rank", "item_id", "prediction")
+
+
+def tuned_recommendations(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 5, root: str | None = None) -> DataFrame:
+    """Each new user's top 10 from the best setting that a search over all algorithms finds.
+
+    The search scores its trials on the holdout split; the winner is then
+    fitted on the whole working set and stored with its setting.
+    """
+    from ratelake.plans.tuning import best_of, stored_trials
+
+    best = best_of(stored_trials(spark, data_dir, "all", seed)).where(F.col("scope") == "all").first()
+    model, top = _new_user_top(spark, data_dir, best["alg"], best["n_epochs"], best["lr"], n)
+    store.save_model(model, root or fresh_folder(spark, "tuned"), "main")
+    items = load_items(spark, data_dir).select("item_id", F.col("title").alias("name"))
+    return top.join(items, "item_id", "left").select(
+        "user_id", "rank", "item_id", "name", "prediction", F.lit(best["alg"]).alias("alg"), F.lit(best["n_epochs"]).cast("int").alias("n_epochs"),
+        F.lit(best["lr"]).cast("double").alias("lr"))
 
 
 def svd_new_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

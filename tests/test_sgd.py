@@ -1,4 +1,4 @@
-"""SGD and SVD trainers: exact replay of the sequential loop, hot-user shards, learning."""
+"""SGD and SVD trainers: exact replay of the sequential loop, users with very many ratings, several settings, learning."""
 
 from __future__ import annotations
 
@@ -46,61 +46,54 @@ def _replay(rows, blocks, epochs, lr, reg, n_factors, init_u, init_i, mu):
     return bu, bi, pu, qi
 
 
-@pytest.mark.parametrize("blocks,n_factors", [(1, 0), (3, 0), (2, 4)])
-def test_replays_sequential_loop(spark, blocks, n_factors):
-    df = _ratings(spark)
-    lr, reg, epochs, seed = 0.01, 0.02, 3, 5
-    model = sgd.fit_sgd(df, epochs, lr, reg, n_factors=n_factors, n_blocks=blocks, seed=seed, init_std=0.1)
+def _assert_replays(df, blocks, n_factors, max_user_rows=1_000_000, settings=((3, 0.01),)):
+    reg, seed = 0.02, 5
+    models = sgd.fit_settings(df, list(settings), reg, n_factors=n_factors, n_blocks=blocks, seed=seed, init_std=0.1, max_user_rows=max_user_rows)
     mu = df.agg(F.avg("rating")).first()[0]
+    hot = [r["user_id"] for r in df.groupBy("user_id").count().where(F.col("count") > max_user_rows).collect()]
     keyed = df.select(
-        "user_id", "item_id", "rating", portable_hash(seed, "user_id", "item_id").alias("ord"),
+        "user_id", "item_id", "rating", portable_hash(seed, "user_id", "item_id").alias("ord"), F.col("user_id").isin(hot).alias("hot"),
         F.pmod(F.xxhash64(F.lit("u"), "user_id", F.lit(0)), F.lit(blocks)).cast("int").alias("ub"),
         F.pmod(F.xxhash64(F.lit("i"), "item_id", F.lit(0).cast("int")), F.lit(blocks)).cast("int").alias("ib"),
-    ).withColumn("stratum", F.pmod(F.col("ib") - F.col("ub"), F.lit(blocks)))
+    ).withColumn("stratum", F.when(F.col("hot"), blocks - 1 - F.col("ib")).otherwise(F.pmod(F.col("ib") - F.col("ub"), F.lit(blocks)))
+                 ).withColumn("ub", F.pmod(F.col("ib") - F.col("stratum"), F.lit(blocks)))
     rows = [r.asDict() for r in keyed.collect()]
     init_u = {r["user_id"]: r["f"] for r in df.select("user_id").distinct().select(
         "user_id", sgd.initial_factors(seed, "u", F.col("user_id"), n_factors).alias("f")).collect()}
     init_i = {r["item_id"]: r["f"] for r in df.select("item_id").distinct().select(
         "item_id", sgd.initial_factors(seed, "i", F.col("item_id"), n_factors).alias("f")).collect()}
-    bu, bi, pu, qi = _replay(rows, blocks, epochs, lr, reg, n_factors, init_u, init_i, mu)
-    for r in model.users.collect():
-        assert abs(r["bias"] - bu[r["user_id"]]) < 1e-9
-        if n_factors:
-            assert np.allclose(r["factors"], pu[r["user_id"]], atol=1e-9)
-    for r in model.items.collect():
-        assert abs(r["bias"] - bi[r["item_id"]]) < 1e-9
-        if n_factors:
-            assert np.allclose(r["factors"], qi[r["item_id"]], atol=1e-9)
+    for (epochs, lr), model in zip(settings, models):
+        assert (model.n_epochs, model.lr) == (epochs, lr)
+        bu, bi, pu, qi = _replay(rows, blocks, epochs, lr, reg, n_factors, init_u, init_i, mu)
+        for table, key, biases, factors in ((model.users, "user_id", bu, pu), (model.items, "item_id", bi, qi)):
+            found = table.collect()
+            assert sorted(r[key] for r in found) == sorted(biases)
+            for r in found:
+                assert abs(r["bias"] - biases[r[key]]) < 1e-9
+                assert np.allclose(r["factors"], factors[r[key]], atol=1e-9)
 
 
-def test_initial_factors_are_standard_normalish(spark):
-    ids = spark.range(2000).select(sgd.initial_factors(5, "u", F.col("id"), 10, std=0.1).alias("f"))
-    vals = np.array([v for r in ids.collect() for v in r["f"]])
-    assert abs(vals.mean()) < 0.01 and abs(vals.std() - 0.1) < 0.01
+@pytest.mark.parametrize("blocks,n_factors", [(1, 0), (3, 0), (2, 4)])
+def test_replays_sequential_loop(spark, blocks, n_factors):
+    _assert_replays(_ratings(spark), blocks, n_factors)
 
 
-def test_hot_item_shards_stay_close(spark):
-    df = _ratings(spark, n_users=40, n_items=15)
-    hot = spark.createDataFrame([(u, 99, 4.5 if u % 2 else 3.5) for u in range(40)], "user_id long, item_id long, rating double")
-    data = df.unionByName(hot)
-    whole = sgd.fit_sgd(data, 5, 0.01, n_blocks=2)
-    sharded = sgd.fit_sgd(data, 5, 0.01, n_blocks=2, max_item_rows=8)
-    a = {r["item_id"]: r["bias"] for r in whole.items.collect()}
-    b = {r["item_id"]: r["bias"] for r in sharded.items.collect()}
-    assert set(a) == set(b)
-    assert abs(a[99] - b[99]) < 0.05
+@pytest.mark.parametrize("blocks,n_factors", [(1, 3), (2, 0), (3, 3), (4, 0)])
+def test_users_with_very_many_ratings_replay_the_loop_too(spark, blocks, n_factors):
+    hot = [(u, i, 4.5 if i % 2 else 3.5) for u in (98, 99) for i in range(40)] + [(u, 77, 1.0) for u in range(30)]
+    data = _ratings(spark, n_items=40).unionByName(spark.createDataFrame(hot, "user_id long, item_id long, rating double"))
+    _assert_replays(data, blocks, n_factors, max_user_rows=20)
 
 
-def test_hot_user_shards_stay_close(spark):
-    df = _ratings(spark, n_users=10, n_items=40)
-    hot = spark.createDataFrame([(99, i, 4.5 if i % 2 else 3.5) for i in range(40)], "user_id long, item_id long, rating double")
-    data = df.unionByName(hot)
-    whole = sgd.fit_sgd(data, 5, 0.01, n_blocks=2)
-    sharded = sgd.fit_sgd(data, 5, 0.01, n_blocks=2, max_user_rows=8)
-    a = {r["user_id"]: r["bias"] for r in whole.users.collect()}
-    b = {r["user_id"]: r["bias"] for r in sharded.users.collect()}
-    assert set(a) == set(b)
-    assert abs(a[99] - b[99]) < 0.05
+@pytest.mark.parametrize("blocks,n_factors", [(1, 0), (3, 2)])
+def test_settings_trained_together_equal_single_fits(spark, blocks, n_factors):
+    _assert_replays(_ratings(spark), blocks, n_factors, settings=((2, 0.01), (5, 0.002), (1, 0.02), (5, 0.015)))
+
+
+def test_initial_factors_are_standard_normalish(spark):
+    ids = spark.range(2000).select(sgd.initial_factors(5, "u", F.col("id"), 10, std=0.1).alias("f"))
+    vals = np.array([v for r in ids.collect() for v in r["f"]])
+    assert abs(vals.mean()) < 0.01 and abs(vals.std() - 0.1) < 0.01
 
 
 def test_models_beat_the_mean(spark):
@@ -111,17 +104,3 @@ def test_models_beat_the_mean(spark):
         model = sgd.fit_sgd(df, 20, 0.02, n_factors=n_factors)
         scored = predict(model, df)
         assert scored.agg(rmse(scored)).first()[0] < base
-
-
-def test_large_shards_do_not_overshoot(spark):
-    """Each shard has enough ratings to settle by itself; the merged model must stay where the whole one is."""
-    users = spark.range(4000).selectExpr("id AS user_id", "CAST(99 AS BIGINT) AS item_id", "IF(id % 2 = 0, 4.5, 3.5) AS rating")
-    items = spark.range(4000).selectExpr("CAST(-1 AS BIGINT) AS user_id", "id + 1000 AS item_id", "IF(id % 2 = 0, 5.0, 4.0) AS rating")
-    rest = spark.range(4000).selectExpr("id % 50 AS user_id", "id % 70 AS item_id", "CAST(1 + id % 3 AS DOUBLE) AS rating")
-    data = users.unionByName(items).unionByName(rest)
-    for n_factors in (0, 3):
-        whole = sgd.fit_sgd(data, 6, 0.005, n_factors=n_factors)
-        split = sgd.fit_sgd(data, 6, 0.005, n_factors=n_factors, max_user_rows=1000, max_item_rows=1000)
-        for table, key, hot in (("users", "user_id", -1), ("items", "item_id", 99)):
-            a, b = (getattr(m, table).where(F.col(key) == hot).first()["bias"] for m in (whole, split))
-            assert abs(a - b) < 0.05

@@ -39,6 +39,38 @@ def test_search_is_reproducible_and_in_bounds(spark, sf0001):
     assert [r[2:4] for r in c] != [r[2:4] for r in a]
 
 
+def test_settings_of_a_round_are_trained_together(spark, sf0001):
+    data = evaluating.SplitData(spark, sf0001)
+    for alg in ("sgd", "svd"):
+        trials = tuning.search(alg, data, seed=4, n_random=2, n_guided=3, first_trial=11)
+        assert [t[:2] for t in trials] == [(alg, n) for n in range(11, 16)]
+        assert len({t[2:4] for t in trials}) == 5
+        for _, _, epochs, lr, err, seconds in trials[1:4:2]:
+            alone = tuning.fit_by_name(alg, data.train, epochs, lr, data.min_rating, data.max_rating, seed=4)
+            assert abs(evaluating.test_rmse(alone, data.test) - err) < 1e-9
+            assert 1 <= epochs <= 100 and 0.001 <= lr <= 0.02 and seconds > 0
+
+
+def test_winner_of_the_search_recommends(spark, sf0001, monkeypatch, tmp_path):
+    from ratelake.plans.common import load_base, load_kept
+    from ratelake.sources import store
+
+    trials = spark.createDataFrame([("als", 1, 3, 0.01, 0.8, 1.0), ("svd", 21, 2, 0.015, 0.7, 1.0), ("sgd", 11, 2, 0.01, 0.7, 1.0), ("sgd", 12, 9, 0.01, 0.7, 1.0)],
+                                   tuning.TRIAL_SCHEMA)
+    monkeypatch.setattr(tuning, "stored_trials", lambda *args: trials)
+    best = {r["alg"]: (r["trials"], r["trial"], r["n_epochs"]) for r in tuning.chosen_settings(spark, sf0001).collect()}
+    assert best == {"als": (1, 1, 3), "sgd": (2, 11, 2), "svd": (1, 21, 2)}
+    rows = recommending.tuned_recommendations(spark, sf0001, root=str(tmp_path)).collect()
+    assert {(r["alg"], r["n_epochs"], r["lr"]) for r in rows} == {("sgd", 2, 0.01)}
+    model = store.load_model(spark, str(tmp_path), "main", "sgd")
+    assert (model.n_epochs, model.lr) == (2, 0.01)
+    base = load_base(spark, sf0001)
+    kept, _, _ = load_kept(spark, sf0001, base)
+    working = base.unionByName(kept.select("user_id", "item_id", "rating"))
+    expected = R.rank_top(R.score_candidates(model, R.unrated_items(working, kept)), 10).collect()
+    assert sorted((r["user_id"], r["rank"], r["item_id"]) for r in rows) == sorted((r["user_id"], r["rank"], r["item_id"]) for r in expected)
+
+
 def test_gp_prefers_low_error_regions():
     import numpy as np
 
