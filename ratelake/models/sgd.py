@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.expressions import portable_hash
 from ratelake.models.model import RatingModel
-from ratelake.session import checkpoint_root
+from ratelake.session import checkpoint_root, written
 
 PARAMETERS = "side string, id long, trial int, bias double, factors array<double>"
 
@@ -258,8 +258,8 @@ def fit_settings(
     spark = train.sparkSession
     folder = f"{checkpoint_root(spark).rstrip('/')}/sgd-{uuid.uuid4().hex[:12]}"
     ratings = train.select("user_id", "item_id", "rating")
-    by_user = ratings.groupBy("user_id").agg(
-        F.count("*").alias("n"), F.sum("rating").alias("total"), F.min("rating").alias("lo"), F.max("rating").alias("hi")).checkpoint()
+    by_user = written(ratings.groupBy("user_id").agg(
+        F.count("*").alias("n"), F.sum("rating").alias("total"), F.min("rating").alias("lo"), F.max("rating").alias("hi")), "by-user")
     stats = by_user.agg((F.sum("total") / F.sum("n")).alias("mu"), F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     if stats["n"] == 0:
         raise ValueError("no training rows")

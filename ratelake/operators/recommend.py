@@ -195,7 +195,11 @@ def _all_bins(ranges: DataFrame) -> DataFrame:
 
 def prediction_histogram(scored: DataFrame) -> DataFrame:
     """Candidates per half-point score bin, every bin of the user's range listed."""
-    halves = _half_points(scored)
+    return histogram_of(_half_points(scored))
+
+
+def histogram_of(halves: DataFrame) -> DataFrame:
+    """The score histogram from counts per half point (``user_id, half, n, least, most``)."""
     ranges = _bin_ranges(halves)
     return _all_bins(ranges).join(_binned(halves, ranges), ["user_id", "bin_lo"], "left").select(
         "user_id",
@@ -215,7 +219,11 @@ def genre_histogram(scored: DataFrame, genres: DataFrame) -> DataFrame:
     """
     tokens = F.array_distinct(F.coalesce(F.col("genres"), F.array(F.lit(NO_GENRE))))
     exploded = scored.join(genres, "item_id", "left").select("user_id", "prediction", F.explode(tokens).alias("genre"))
-    halves = _half_points(exploded, "genre")
+    return genre_histogram_of(_half_points(exploded, "genre"))
+
+
+def genre_histogram_of(halves: DataFrame) -> DataFrame:
+    """The genre histogram from counts per half point and genre."""
     ranges = _bin_ranges(halves)
     cells = _all_bins(ranges).join(halves.select("user_id", "genre").distinct(), "user_id")
     return cells.join(_binned(halves, ranges, "genre"), ["user_id", "bin_lo", "genre"], "left").select(

@@ -17,6 +17,7 @@ from ratelake.models.als import fit_als
 from ratelake.models.model import RatingModel, parameter_rows, predict
 from ratelake.operators import prepare, profile
 from ratelake.operators import recommend as R
+from ratelake.operators.score_counts import half_point_counts
 from ratelake.plans.common import (
     BASE_CTE,
     ITEMS_CTE,
@@ -30,7 +31,7 @@ from ratelake.plans.common import (
     score_sql,
     with_ctes,
 )
-from ratelake.session import fresh_folder
+from ratelake.session import fresh_folder, written
 from ratelake.sources import store
 from ratelake.sources.tables import COPY_PICKS, read_table
 
@@ -265,8 +266,8 @@ bins AS (SELECT user_id, lo + k * 0.5 AS bin_lo FROM ranges, LATERAL (SELECT unn
 
 def prediction_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new user's candidates per half-point score bin, empty bins included."""
-    fitted, cands = _new_user_candidates(spark, data_dir)
-    return R.prediction_histogram(R.score_candidates(fitted.model, cands))
+    fitted = fit_on_working_set(spark, data_dir)
+    return R.histogram_of(written(half_point_counts(fitted.model, fitted.training, fitted.kept), "counts"))
 
 
 PREDICTION_HISTOGRAM_SQL = _SCORED_NEW + """
@@ -276,16 +277,11 @@ FROM bins b LEFT JOIN binned x ON b.user_id = x.user_id AND b.bin_lo = x.bin_lo
 GROUP BY b.user_id, b.bin_lo"""
 
 
-def _genre_hist(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    fitted, cands = _new_user_candidates(spark, data_dir)
-    items = load_items(spark, data_dir)
-    scored = R.score_candidates(fitted.model, cands)
-    return R.genre_histogram(scored, prepare.item_genres(items)), items
-
-
 def genre_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new user's candidates per score bin and genre token, empty cells 0."""
-    return _genre_hist(spark, data_dir)[0]
+    fitted = fit_on_working_set(spark, data_dir)
+    genres = prepare.item_genres(load_items(spark, data_dir))
+    return R.genre_histogram_of(written(half_point_counts(fitted.model, fitted.training, fitted.kept, genres), "counts"))
 
 
 _GENRE_CELLS = _SCORED_NEW + """,
@@ -313,7 +309,7 @@ SELECT user_id, genre, bin_lo, round(100.0 * n / sum(n) OVER (PARTITION BY user_
 def genre_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre histogram as a matrix: a row per (user, bin), a column per genre."""
     folder = fresh_folder(spark, "genre-histogram")
-    _genre_hist(spark, data_dir)[0].write.parquet(folder)  # scored once, read for the columns and for the matrix
+    genre_histogram(spark, data_dir).write.parquet(folder)  # counted once, read for the columns and for the matrix
     hist = spark.read.parquet(folder)
     genres = [r["genre"] for r in hist.select("genre").distinct().collect()]
     return R.genre_pivot(hist, genres)
