@@ -113,7 +113,8 @@ class WordScorer:
     def score(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the evidence of an average word."""
         words = _LETTERS.findall((text or "").lower())
-        if not words or not self.model.languages:
+        # Fractions and raised digits count as word characters too, but are no letters.
+        if not self.model.languages or not any(c.isalpha() for w in words for c in w):
             return UNKNOWN, 0.0
         total = np.zeros(len(self.model.languages))
         for i in range(0, len(words), CACHED_WORDS // 2):

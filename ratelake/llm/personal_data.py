@@ -86,7 +86,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
             found.append((start, EMAIL, domain.end()))
             done = domain.end()
         at = text.find("@", at + 1)
-    found += [(m.start(), IP, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [(m.start(), IP, m.end()) for m in _IP.finditer(text) if all(len(p := part.lstrip("0")) <= 3 and int(p or 0) <= 255 for part in m[0].split("."))]
     found += [(m.start(), CARD, m.end()) for m in _CARD.finditer(text) if 12 <= len(d := _digits(m[0])) <= 19 and passes_luhn(d)]
     found += [(m.start(), PHONE, m.end()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
     return sorted(found)

@@ -164,6 +164,17 @@ def test_personal_data_spans(docs):
     assert zlib.crc32(clean.where("doc_id = 7").first()["text"].encode()) == zlib.crc32(LONG.encode())
 
 
+def test_addresses_may_have_any_number_of_zeros():
+    zeros = "0" * 5000
+    assert personal_data.base_spans(f"{zeros}1.1.1.{zeros} {zeros}1.1.1.0256")[0] == (0, personal_data.IP, 10_006)
+    assert len(personal_data.base_spans(f"1.2.3.{zeros}256")) == 0
+
+
+def test_digits_of_any_kind_are_no_letters(spark):
+    model = language.fit(spark.createDataFrame([(i, "one word", "en") for i in range(20)], "doc_id long, text string, lang string"))
+    assert [language.WordScorer(model).score(t)[0] for t in ("½ ²", "¾x", "٣ 5_")] == ["und", "en", "und"]
+
+
 def test_quality_measures(docs):
     got = {r["doc_id"]: r for r in quality.measured(docs.where("doc_id <> 3")).collect()}
     for i, text in enumerate(TEXTS):
