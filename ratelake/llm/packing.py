@@ -176,9 +176,13 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 def pack(cut: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length``.
 
-    Rows are dealt out evenly whatever their ids, so no key can fill a task.
+    Pieces as long as a sequence are one each, and stay where they are.  All
+    others are dealt out evenly whatever their ids, so no key can fill a task.
     An empty table gives an empty table.
     """
+    whole = cut.where(F.col("length") == sequence_tokens).withColumn("sequence_id", -1 - F.monotonically_increasing_id()).withColumn(
+        "offset", F.lit(0).cast("long"))
+    cut = cut.where(F.col("length") < sequence_tokens)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
@@ -191,7 +195,7 @@ def pack(cut: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, pieces_per_task
     size = cut.agg(F.count("*").alias("pieces"), F.coalesce(F.sum("length"), F.lit(0)).alias("tokens")).first()
     tasks = max(1, -(-size["pieces"] // pieces_per_task), -(-size["tokens"] // TOKENS_PER_TASK))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cut.schema.fields)
-    return cut.repartition(tasks).mapInArrow(fill, f"{fields}, sequence_id long, offset long")
+    return cut.repartition(tasks).mapInArrow(fill, f"{fields}, sequence_id long, offset long").unionByName(whole)
 
 
 def packed_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
