@@ -6,9 +6,9 @@ such a word stands in the corpus, with the words around it.  A phrase shifts the
 posting by the offset of its rarest word and compares the other words there, so
 the long lists of common words never have to be stored or moved.
 
-Changed copies are found by the phrase's three rarest words, so that two changed
-words can't hide one.  Where most words of the phrase stand near one of them, the
-words are compared in order, and few may differ.
+Changed copies are found by runs of words.  A phrase that may have two changes is
+cut into three runs, one of which every such copy keeps whole.  Runs are far rarer
+than words, so few places are left where the words are compared one by one.
 
 Everything is built of DataFrame functions.  The terms and phrases are broadcast
 in blocks of a fixed size; the corpus itself is only shuffled as the few places
@@ -17,6 +17,7 @@ that match.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,7 @@ from ratelake.llm.common import in_blocks, read_table, union_all, written
 
 PHRASE_WORDS = 10
 TERMS_PER_BROADCAST = 200_000
-NEAR_TERMS = 3
+RUN_WORDS = 3
 #: The share of a phrase's words that a changed copy must have.
 LEAST_SHARE = 0.8
 #: Everything in ASCII but digits and letters; all other characters belong to words.
@@ -60,36 +61,22 @@ def _tokens(docs: DataFrame, *columns: Column) -> DataFrame:
     return words.select(*columns, "words", F.posexplode_outer("words").alias("position", "word")).withColumn("term", F.lower("word"))
 
 
-def with_rare_terms(phrases: DataFrame, docs: DataFrame, n_terms: int = NEAR_TERMS) -> DataFrame:
-    """Give each distinct ``phrase`` its rarest terms in the corpus, one row for each ``offset`` where one stands.
+def with_rarest_term(phrases: DataFrame, docs: DataFrame) -> DataFrame:
+    """Give each distinct ``phrase`` its rarest ``term`` in the corpus and the term's ``offset``.
 
-    ``exact`` marks one row of the rarest term for each phrase whose words all
-    occur in the corpus; others can only occur with changes.
+    Phrases with a word that the corpus lacks are left out: they occur nowhere.
     """
     distinct = phrases.select("phrase").distinct()
     terms = distinct.select("phrase", F.posexplode(F.split("phrase", " ")).alias("offset", "word")).withColumn("term", F.lower("word"))
     wanted = in_blocks(terms.select("term").distinct(), "term", TERMS_PER_BROADCAST)
     counts = written(union_all([_tokens(docs).select("term").join(w, "term").groupBy("term").count() for w in wanted]), "terms")
-    by_term = terms.join(counts, "term", "left").groupBy("phrase", "term").agg(
-        F.first("count").alias("count"), F.sort_array(F.collect_list("offset")).alias("offsets"))
-    ranked = by_term.groupBy("phrase").agg(
-        F.sum(F.size("offsets")).alias("n_words"), F.every(F.col("count").isNotNull()).alias("known"),
-        F.slice(F.sort_array(F.collect_list(F.when(F.col("count").isNotNull(), F.struct("count", "term", "offsets")))), 1, n_terms).alias("rare"))
     return (
-        ranked.select("phrase", "n_words", "known", F.posexplode("rare").alias("rank", "rare"))
-        .select("phrase", "n_words", "known", "rank", "rare.term", F.posexplode("rare.offsets").alias("nth", "offset"))
-        .select("phrase", "n_words", "term", "offset", (F.col("known") & (F.col("rank") == 0) & (F.col("nth") == 0)).alias("exact"))
+        terms.join(counts, "term", "left").groupBy("phrase")
+        .agg(F.count("*").alias("n_words"), F.count("count").alias("n_known"), F.min(F.when(F.col("count").isNotNull(), F.struct("count", "term", "offset"))).alias("rarest"))
+        .where("n_known = n_words").select("phrase", "n_words", "rarest.term", "rarest.offset")
     )
 
 
-def with_rarest_term(phrases: DataFrame, docs: DataFrame) -> DataFrame:
-    """Give each distinct ``phrase`` its rarest ``term`` in the corpus and the term's ``offset``.
-
-    Phrases with a word that the corpus lacks are left out: they occur nowhere.
-    """
-    return with_rare_terms(phrases, docs, 1).where("exact").drop("exact")
-
-
 def build_index(docs: DataFrame, terms: DataFrame, reach: int = PHRASE_WORDS - 1) -> DataFrame:
     """Postings ``doc_id, text_hash, term, position, around, at`` of ``terms`` in ``docs``.
 
@@ -117,32 +104,79 @@ def find_phrases(index: DataFrame, phrases: DataFrame) -> DataFrame:
     ])
 
 
-def _in_order() -> Column:
-    """Whether the words around a posting are its phrase with few of them changed, added or left out."""
-    wanted, n = F.split("phrase", " "), F.col("n_words").cast("int")
-    first = F.col("at") - F.col("offset")
-    there = F.split(_lower_ascii(F.array_join(F.slice("around", F.greatest(first, F.lit(0)) + 1, n + F.least(first, F.lit(0))), " ")), " ")
-    # Each word becomes the character of its place in the phrase, and others a space.
-    spelt = lambda words: F.array_join(F.transform(words, lambda w: F.char(F.array_position(wanted, w) + 32)), "")
-    return F.levenshtein(spelt(there), spelt(wanted)) <= F.floor(n * (1 - LEAST_SHARE) + 1e-9)
-
-
 def find_nearby(index: DataFrame, phrases: DataFrame, min_share: float = LEAST_SHARE) -> DataFrame:
-    """Places where most words of a phrase stand near a rare one, in any order.
+    """Places where most words of a phrase stand near its rarest one, in any order.
 
-    Returns ``doc_id, text_hash, phrase, position, share, in_order``: the share of
-    the phrase's distinct words that the posting holds, and whether they also
-    stand in the phrase's order with few changes.
+    Returns ``doc_id, text_hash, phrase, position, share``, the last being the share
+    of the phrase's distinct words that the posting holds.
     """
     wanted = F.array_distinct(F.split("phrase", " "))
     share = F.size(F.array_intersect(wanted, F.split(_lower_ascii(F.array_join("around", " ")), " "))) / F.size(wanted)
     return union_all([
         index.join(p, "term").withColumn("share", share).where(F.col("share") >= min_share)
-        .select("doc_id", "text_hash", "phrase", "position", "share", _in_order().alias("in_order"))
+        .select("doc_id", "text_hash", "phrase", "position", "share")
         for p in in_blocks(phrases, "phrase", TERMS_PER_BROADCAST)
     ])
 
 
+def _run_key(word_at: Callable[[int], Column], length: int) -> Column:
+    return F.xxhash64(*[F.lower(word_at(i)) for i in range(length)])
+
+
+def phrase_runs(phrases: DataFrame) -> DataFrame:
+    """The runs by which changed copies of each ``phrase`` are found: ``phrase, wanted, changes, length, offset, key``.
+
+    There is one run more than the ``changes`` that the phrase may have.  Phrases
+    too short for any change have no runs.
+    """
+    n = F.size("wanted")
+    cut = (
+        phrases.select("phrase").distinct().withColumn("wanted", F.split("phrase", " "))
+        .withColumn("changes", F.floor(n * (1 - LEAST_SHARE) + 1e-9).cast("int")).where("changes > 0")
+        .withColumn("part", F.floor(n / (F.col("changes") + 1)).cast("int")).withColumn("length", F.least("part", F.lit(RUN_WORDS)))
+        .withColumn("offset", F.explode(F.transform(F.sequence(F.lit(0), F.col("changes")), lambda i: i * F.col("part")))).drop("part")
+    )
+    word_at = lambda i: F.get("wanted", F.col("offset") + i)
+    return cut.withColumn("key", F.when(F.col("length") == RUN_WORDS, _run_key(word_at, RUN_WORDS)).otherwise(_run_key(word_at, RUN_WORDS - 1)))
+
+
+def _is_changed_copy() -> Column:
+    """Whether words around a run are its phrase with at most ``changes`` words changed, added or left out."""
+    n, changes, first = F.size("wanted"), F.col("changes"), F.col("at") - F.col("offset")
+    begin = F.greatest(first - changes, F.lit(0))
+    around = F.slice(F.split("around", " "), begin + 1, first + n + changes - begin)
+    # Each word becomes the character of its place in the phrase, and others a space.
+    spelt = lambda words: F.array_join(F.transform(words, lambda w: F.char(F.array_position("wanted", w) + 32)), "")
+    shifts = F.sequence(-changes, changes)
+    stretch = lambda there, start, more: F.substring(there, F.greatest(start, F.lit(0)) - begin + 1, n + more + F.least(start, F.lit(0)))
+    alike = lambda there, whole: (F.length(F.replace(there, F.lit(" "), F.lit(""))) >= n - changes) & F.exists(
+        shifts, lambda d: F.exists(shifts, lambda more: F.levenshtein(stretch(there, first + d, more), whole) <= changes))
+    return F.exists(F.array(F.struct(spelt(around).alias("there"), spelt(F.col("wanted")).alias("whole"))), lambda s: alike(s["there"], s["whole"]))
+
+
+def find_changed(docs: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Documents with a copy of a phrase in which at most a fifth of the words are changed, added or left out.
+
+    Returns ``doc_id, text_hash, phrase``, once for each run that led to a copy.
+    """
+    runs = written(phrase_runs(phrases), "runs")
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    word_at = lambda i: F.get("words", F.col("position") + i)
+    found = [keyed.select("doc_id", "text_hash", F.lit("").alias("phrase")).limit(0)]
+    for length, reach in runs.groupBy("length").agg(F.max(F.size("wanted") + F.col("changes"))).collect():
+        of_length = runs.where(F.col("length") == length)
+        before = F.least("position", F.lit(reach))
+        around = _lower_ascii(F.array_join(F.slice("words", F.col("position") - before + 1, before + reach), " "))
+        tokens = _tokens(keyed, "doc_id", "text_hash").withColumn("key", _run_key(word_at, length))
+        # Written first, so that whole texts aren't carried along to the comparison.
+        postings = written(union_all([
+            tokens.join(k, "key").select("doc_id", "text_hash", "key", around.alias("around"), before.alias("at"))
+            for k in in_blocks(of_length.select("key").distinct(), "key", TERMS_PER_BROADCAST)]), "run-postings")
+        found += [postings.join(r, "key").where(_is_changed_copy()).select("doc_id", "text_hash", "phrase")
+                  for r in in_blocks(of_length, "phrase", TERMS_PER_BROADCAST)]
+    return union_all(found)
+
+
 def contamination(docs: DataFrame, items: DataFrame, phrase_words: int = PHRASE_WORDS) -> DataFrame:
     """One row per distinct document that holds a phrase of an item, or a changed copy of one.
 
@@ -152,11 +186,11 @@ def contamination(docs: DataFrame, items: DataFrame, phrase_words: int = PHRASE_
     ones included).
     """
     by_item = written(item_phrases(items, phrase_words), "phrases")
-    phrases = written(with_rare_terms(by_item, docs), "rarest")
+    phrases = written(with_rarest_term(by_item, docs), "rarest")
     index = build_index(docs, phrases, phrase_words - 1)
     span = F.struct(F.col("start").cast("long").alias("start"), F.col("stop").cast("long").alias("stop"))
-    exact = find_phrases(index, phrases.where("exact")).select("doc_id", "text_hash", "phrase", span.alias("span"))
-    near = find_nearby(index, phrases).where("in_order").select("doc_id", "text_hash", "phrase", F.lit(None).cast("struct<start: bigint, stop: bigint>").alias("span"))
+    exact = find_phrases(index, phrases).select("doc_id", "text_hash", "phrase", span.alias("span"))
+    near = find_changed(docs, by_item).select("doc_id", "text_hash", "phrase", F.lit(None).cast("struct<start: bigint, stop: bigint>").alias("span"))
     covered = F.aggregate(
         F.sort_array("spans"), F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
         lambda a, s: F.struct(

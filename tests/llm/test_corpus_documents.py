@@ -7,6 +7,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +115,42 @@ def test_changed_copies_are_found(spark):
         assert {r["doc_id"] for r in decontamination.clean_documents(docs, items).collect()} == set(range(7)) - near
 
 
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_changed_copies_match_direct_comparison(spark):
+    """Every stretch of every text is compared with every phrase, over random edits of made-up items."""
+    random = Random(5)
+    items = [[f"i{n}w{random.randrange(12)}" for _ in range(length)] for n, length in enumerate((14, 10, 9, 5, 4, 1))]
+    texts = []
+    for _ in range(120):
+        words = list(random.choice(items))
+        for _ in range(random.randrange(5)):
+            at = random.randrange(len(words) + 1)
+            words[at:at + random.randrange(2)] = random.choice(([], ["new"], [words[at - 1] if words else "x"]))
+        texts.append(["x"] * random.randrange(4) + words + ["y"] * random.randrange(4))
+    want = set()
+    for i, words in enumerate(texts):
+        for n, item in enumerate(items):
+            for phrase in (item[k:k + 10] for k in range(max(len(item) - 9, 1))):
+                most = len(phrase) // 5
+                stretches = (words[a:a + size] for a in range(len(words)) for size in range(len(phrase) - most, len(phrase) + most + 1))
+                if any(_edits(s, phrase) <= most for s in stretches):
+                    want.add((i, str(n)))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = decontamination.contamination(docs, spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(items)], "item_id long, text string"))
+    assert {(r["doc_id"], item) for r in found.collect() for item in r["near_items"]} == want
+    exact = {(i, str(n)) for i, t in enumerate(texts) for n, item in enumerate(items)
+             if any(f" {' '.join(item[k:k + 10])} " in f" {' '.join(t)} " for k in range(max(len(item) - 9, 1)))}
+    assert {(r["doc_id"], item) for r in found.collect() for item in r["items"]} == exact and exact < want
+
+
 def test_language_is_learnt_and_backs_off(spark):
     rows = [(i, t, g) for i in range(40) for t, g in (("the house stands over there", "en"), ("das haus steht dort drüben", "de"))]
     model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
