@@ -37,19 +37,29 @@ def target_users(users: DataFrame) -> DataFrame:
     return users.select("user_id").distinct()
 
 
-def unrated_items(working: DataFrame, targets: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def unrated_items(working: DataFrame, targets: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                  items_per_block: int = 10_000) -> DataFrame:
     """(user_id, item_id) for every target user and working-set item it has not rated.
 
     The output is the product of targets and items minus rated pairs, so the
-    target set is what bounds it.  Targets are broadcast when few.
+    target set is what bounds it.  The items are held in blocks, and each user
+    meets each block once with the items it has rated there.  Only these few rows
+    are joined and moved; the pairs are written out where the two meet.
     """
-    t = target_users(targets)
-    n_targets = t.count()
     items = working.select("item_id").distinct()
-    rated = distinct_pairs(working.join(t, "user_id", "left_semi"))
-    pairs = maybe_broadcast(t, n_targets, broadcast_rows).crossJoin(items)
-    # The product is never moved while the rated pairs are few enough to send around.
-    return pairs.join(maybe_broadcast(rated, rated.count(), broadcast_rows), ["user_id", "item_id"], "left_anti")
+    n_items = items.count()
+    n_blocks = max(1, -(-n_items // items_per_block))
+    block = F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)).alias("block")
+    blocks = items.groupBy(block).agg(F.collect_list("item_id").alias("held"))
+    t = target_users(targets)
+    rated = working.join(t, "user_id", "left_semi").groupBy("user_id", block).agg(F.collect_set("item_id").alias("rated"))
+    meetings = t.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))))
+    left = F.when(F.col("rated").isNull(), F.col("held")).otherwise(F.array_except("held", "rated"))
+    return (
+        meetings.join(rated, ["user_id", "block"], "left")
+        .join(maybe_broadcast(blocks, n_items, broadcast_rows), "block")
+        .select("user_id", F.explode(left).alias("item_id"))
+    )
 
 
 def cap_candidates(candidates: DataFrame, n: int = 1_000_000) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.operators import prepare, profile
+from ratelake.operators import core, prepare, profile
 from ratelake.plans.common import BASE_CTE, ITEMS_CTE, load_base, load_items, load_raw_ratings, with_ctes
 from ratelake.session import fresh_folder
 from ratelake.sources.tables import ITEM_META, read_table
@@ -168,6 +168,11 @@ REPEATED_PAIRS_SQL = _BASE + """SELECT user_id, item_id, count(*) AS n, count(DI
 FROM base GROUP BY user_id, item_id HAVING count(*) >= 2"""
 
 
+def core_ratings(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Base ratings of users and items that keep more than ``k`` ratings among themselves."""
+    return core.core_ratings(load_base(spark, data_dir), k)
+
+
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the item metadata covers the rated items, in one row."""
     return profile.catalog_coverage(load_base(spark, data_dir), read_table(spark, data_dir, ITEM_META))
