@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from html import unescape
 from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
@@ -29,9 +30,9 @@ SURGE = 80
 SURGE_SHARE = 0.25
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*+(?<=/)>|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/a-z][^>]*+>", re.IGNORECASE | re.DOTALL)
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"\shidden(?=[\s=/]|$)|display\s*:\s*none", re.IGNORECASE)
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
@@ -48,9 +49,12 @@ _NOT_ARTICLE = frozenset("nav aside footer form menu dialog button select head".
 _OTHER_PARTS = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent gdpr notice notices alert popup"
     " modal overlay sidebar widget widgets related recommended share sharing social newsletter subscribe signup login comment comments discussion"
-    " replies respond disqus menu nav navbar navigation breadcrumb breadcrumbs footer header masthead toolbar pagination pager search copyright"
+    " commentlist replies respond disqus menu nav navbar navigation breadcrumb breadcrumbs footer header masthead toolbar pagination pager search copyright"
     " complementary contentinfo".split())
 
+#: Elements whose ids are anchors to link to, and say what the text is about rather than what part of the page it is.
+_ANCHORED = _HEADINGS | frozenset("p a b i em strong span code mark dfn cite dt dd li figure blockquote".split())
+
 
 def _ends(tokens: list[re.Match]) -> dict[int, int]:
     """The place of the end tag of each start tag that has one."""
@@ -71,7 +75,11 @@ def _is_other(tag: str, rest: str, inside: bool) -> bool:
         return True
     if tag in ("html", "body", "main", "article") or "=" not in rest and "hidden" not in rest.lower():
         return False
-    words = re.findall(r"[a-z]+", " ".join(a or b or c for a, b, c in _NAMED.findall(rest)).lower())
+    words = []
+    for name, *values in _NAMED.findall(rest):
+        value = "".join(values).lower()
+        if name.lower() != "id" or tag not in _ANCHORED and not (inside and tag == "section" and value not in ("comments", "respond")):
+            words += re.findall(r"[a-z]+", value)
     if inside and tag == "header":
         words = [w for w in words if w != "header"]
     return bool(_HIDDEN.search(rest)) or not _OTHER_PARTS.isdisjoint(words)
@@ -99,6 +107,8 @@ class Line(NamedTuple):
     marked: bool
     #: The level of a heading, or 0.
     heading: int
+    #: Which of the page's article elements holds the line, counting from 1, or 0.
+    article: int
 
 
 def page_lines(html: str) -> tuple[list[Line], set[int]]:
@@ -115,11 +125,12 @@ def page_lines(html: str) -> tuple[list[Line], set[int]]:
     opened: dict[int, int] = {}
     parts: list[str] = []
     inside, linked, at, i, in_link, heading = 0, 0, 0, 0, False, 0
+    articles, depth = 0, 0
 
     def close() -> None:
         nonlocal linked
         if text := " ".join(unescape("".join(parts)).split()):
-            lines.append(Line(text, max(0, len(text) - linked), inside > 0, heading))
+            lines.append(Line(text, max(0, len(text) - linked), inside > 0, heading, articles if depth else 0))
         parts.clear()
         linked = 0
 
@@ -149,7 +160,11 @@ def page_lines(html: str) -> tuple[list[Line], set[int]]:
             elif len(lines) - (first := opened.get(i, len(lines))) > 1:
                 breaks |= {first, len(lines)}
         if tag in ("article", "main"):
-            inside = max(0, inside + (-1 if token["end"] else 1))
+            step = -1 if token["end"] else 1
+            inside = max(0, inside + step)
+            if tag == "article":
+                articles += step > 0 and not depth
+                depth = max(0, depth + step)
         elif tag and not token["end"] and _is_other(tag, token["rest"], inside > 0):
             end = ends.get(i)
             if end is None and tag in _OPEN_ENDED:
@@ -196,12 +211,24 @@ def article_range(lines: list[Line], breaks: set[int]) -> tuple[int, int]:
     return start, stop
 
 
+def without_teasers(lines: list[Line]) -> list[Line]:
+    """Leave out other article elements where one has most of their text; these lead to other pages."""
+    lengths = Counter()
+    for line in lines:
+        if line.article:
+            lengths[line.article] += line.length
+    for article, length in lengths.most_common(1):
+        if 2 * length > lengths.total():
+            return [line for line in lines if line.article in (0, article)]
+    return lines
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line a block; empty if the page has no text."""
     lines, breaks = page_lines(html or "")
     marked = [line for line in lines if line.marked]
     if marked and 2 * sum(x.length for x in marked) >= sum(x.length for x in lines):
-        lines = marked
+        lines = without_teasers(marked)
     else:
         start, stop = article_range(lines, breaks)
         lines = lines[start:stop]

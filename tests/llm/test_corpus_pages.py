@@ -25,6 +25,26 @@ def test_skipped_parts_do_not_split_the_text():
     assert extraction.main_text(f"<form>{page}<select><option>{'A long list. ' * 50}</select></form>") == "The first part of it.\nAnd the rest."
 
 
+def test_names_of_anchors_are_no_parts_of_the_page():
+    page = ("<article><h1>Title</h1><svg class=icon /><p>First.</p><h2 id='related-work'>Related work</h2><p>Second.</p><h2 id=search>Search</h2>"
+            "<section id='login'><h2>Login</h2><p>How users log in.</p></section><p>See <a id='comments-1' href=x>this</a>.</p>{}</article>")
+    want = "Title\nFirst.\nRelated work\nSecond.\nSearch\nLogin\nHow users log in.\nSee this."
+    for other in ("", "<ol class='commentlist'><li>Nice!</ol>", "<section id=comments><p>Nice!</section>", "<div id=related><a href=y>More</a></div>",
+                  "<svg><text>Label</text></svg>", "<h2 class=hidden hidden>Unseen</h2>"):
+        assert extraction.main_text(page.format(other)) == want
+    plain = "<div><p>The first part.</p><h2 id=search data-id=ad>Search</h2><p>The second part.</p></div>"
+    assert extraction.main_text(plain) == "The first part.\nSearch\nThe second part."
+
+
+def test_teasers_of_other_articles_are_left_out():
+    article = "<article><h1>Title</h1><p>A text that is longer than what leads to the other pages.</p></article>"
+    teaser = "<article><h3><a href=/2>Another title</a></h3><p>Read on.</p></article>"
+    want = "Title\nA text that is longer than what leads to the other pages."
+    assert extraction.main_text(f"<main>{article}{teaser}{teaser}</main>") == want
+    assert extraction.main_text(f"<main><p>Intro.</p>{article}</main>{teaser}") == f"Intro.\n{want}"
+    assert extraction.main_text(teaser * 3) == "\n".join(["Another title\nRead on."] * 3)
+
+
 def test_text_surges_and_dives():
     """No tag or class name tells the article from the rest."""
     body = ["A paragraph that is long enough to be the body of a page. " * 2, "Short.", "Another paragraph, which has as much to say as the first. " * 2, "The end."]
