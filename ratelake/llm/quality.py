@@ -48,10 +48,11 @@ def _repeated_words(ranked: Column) -> Column:
 def measured(docs: DataFrame) -> DataFrame:
     """Add counts of words, characters, symbols, lines and repetitions to ``docs``.
 
-    A null text has none of them.
+    A null text has none of them.  Columns that already have the name of a count
+    are replaced, and all others stay.
     """
-    text = F.coalesce("text", F.lit(""))
-    split = docs.withColumns({
+    text = F.coalesce("row.text", F.lit(""))
+    split = docs.select(F.struct("*").alias("row")).withColumns({
         "words": F.array_remove(F.split(text, _SPACE), ""),
         "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t\n\x0B\f\r]")),
         "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long"),
@@ -62,13 +63,16 @@ def measured(docs: DataFrame) -> DataFrame:
     repeats = F.size("hashes") > F.size(F.array_distinct("hashes"))
     ranked = hashed.select("*", F.when(repeats, F.sort_array(F.transform(
         "hashes", lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))).alias("ranked"))
-    return ranked.withColumns({
+    counts = {
+        "n_symbols": F.col("n_symbols"),
         "n_words": F.size("words").cast("long"),
         "word_chars": F.length(F.array_join("words", "")).cast("long"),
         "n_lines": F.size("lines").cast("long"),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         "n_repeat_words": F.coalesce(_repeated_words(F.col("ranked")), F.lit(0)).cast("long"),
-    }).drop("words", "lines", "hashes", "ranked")
+    }
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in counts]
+    return ranked.select("row", F.struct(*(count.alias(name) for name, count in counts.items())).alias("counts")).select(*kept, "counts.*")
 
 
 def binomial_tail(k: Column, n: Column, p: float | Column) -> Column:
@@ -115,7 +119,9 @@ def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     measures = written(measured(docs.select("doc_id", "lang", "text")).drop("text"), "measures").withColumns(
         {"stratum": F.coalesce(F.col("lang").cast("string"), F.lit("")),
          "base_failed": F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")} | {rule: F.expr(value) for rule, value in RULES.items()})
-    known = labels.where("quality in (0, 1)").select("doc_id", (F.col("quality") == 1).alias("good"), (F.crc32(F.col("doc_id").cast("string")) % 2 == 0).alias("proposes"))
+    # A document is evidence once, however often it is labelled, and good if any label says so.
+    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg((F.max("quality") == 1).alias("good")).withColumn(
+        "proposes", F.crc32(F.col("doc_id").cast("string")) % 2 == 0)
     cutoffs = certified_cutoffs(measures.where("not base_failed").join(known, "doc_id"))
     rejected = F.lit(False)
     for row in cutoffs.collect():  # a few for each language

@@ -223,6 +223,21 @@ def test_quality_measures(docs):
     assert got[13]["n_dup_lines"] == 2
 
 
+def test_measures_leave_other_columns_alone(docs):
+    clashing = docs.withColumns({"words": F.lit("w"), "ranked": F.lit(1), "n_words": F.lit(-1)})
+    got = quality.measured(clashing)
+    assert got.columns[:7] == [*docs.columns, "words", "ranked"] and got.columns.count("n_words") == 1
+    assert {(r["words"], r["ranked"]) for r in got.collect()} == {("w", 1)} and got.where("n_words < 0").count() == 0
+
+
+def test_repeated_labels_are_one_piece_of_evidence(spark):
+    """Forty documents prove nothing, however often each is labelled."""
+    docs = spark.range(40).selectExpr("id AS doc_id", "'en' AS lang", "concat('a b c d e f g h i j k', IF(id % 2 = 0, ' # # #', '')) AS text")
+    labels = spark.range(40_000).selectExpr("id % 40 AS doc_id", "CAST(id % 2 AS int) AS quality")
+    assert quality.judged(docs, labels).where("kept").count() == 40
+    assert quality.judged(docs.limit(0), labels.limit(0)).count() == 0
+
+
 def test_cutoffs_hold_their_risk(spark):
     """Good documents never have symbols, bad ones do; only the language with enough labels gets a cutoff."""
     rows = spark.range(20_000).selectExpr("IF(id < 19900, 'en', 'fr') AS stratum", "id % 4 <> 0 AS good", "id % 8 < 4 AS proposes",
