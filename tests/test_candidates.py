@@ -5,6 +5,7 @@ from __future__ import annotations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratelake.operators.recommend import unrated_items
 
@@ -26,3 +27,11 @@ def test_pairs_are_not_moved(spark):
     plan = unrated_items(working, working, 0)._jdf.queryExecution().executedPlan().toString()
     assert "Anti" not in plan and "CartesianProduct" not in plan and "NestedLoop" not in plan
     assert "Exchange" not in plan[:plan.index("Generate")]
+
+
+def test_pairs_are_listed_by_many_tasks(spark):
+    """Few users meet few blocks, yet the millions of pairs they stand for are not left to one task."""
+    working = spark.range(40_000).selectExpr("id % 100 as user_id", "id as item_id", "3.0D as rating")
+    pairs = unrated_items(working, working).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in pairs) == 100 * 40_000 - 40_000
+    assert max(r["count"] for r in pairs) < 3_000_000
