@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from ratelake.operators.recommend import unrated_items
+from ratelake.operators.recommend import cap_candidates, unrated_items
 
 
 @pytest.mark.parametrize("items_per_block,broadcast_rows", [(1, 0), (7, 0), (7, 1000), (10_000, 1000)])
@@ -29,6 +29,16 @@ def test_pairs_are_not_moved(spark):
     assert "Exchange" not in plan[:plan.index("Generate")]
 
 
+@pytest.mark.parametrize("items_per_block,n", [(1, 5), (7, 1), (7, 13), (7, 14), (10_000, 3), (7, 100)])
+def test_first_candidates_by_id(spark, items_per_block, n):
+    random = Random(2)
+    rated = {(u, i) for u in range(9) for i in range(0, 80, 2) if random.random() < u / 9} | {(90, i) for i in range(0, 80, 2)}
+    working = spark.createDataFrame([(u, i, 3.0) for u, i in rated], "user_id long, item_id long, rating double")
+    got = cap_candidates(working, working, n, items_per_block=items_per_block)
+    users = {u for u, _ in rated}
+    assert sorted(map(tuple, got.collect())) == sorted((u, i) for u in users for i in [i for i in range(0, 80, 2) if (u, i) not in rated][:n])
+
+
 def test_pairs_are_listed_by_many_tasks(spark):
     """Few users meet few blocks, yet the millions of pairs they stand for are not left to one task."""
     working = spark.range(40_000).selectExpr("id % 100 as user_id", "id as item_id", "3.0D as rating")
