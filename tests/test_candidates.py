@@ -7,7 +7,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from ratelake.operators.recommend import cap_candidates, unrated_items
+from ratelake.models.model import RatingModel
+from ratelake.operators.recommend import cap_candidates, score_candidates, score_unrated, unrated_items
 
 
 @pytest.mark.parametrize("items_per_block,broadcast_rows", [(1, 0), (7, 0), (7, 1000), (10_000, 1000)])
@@ -45,3 +46,12 @@ def test_pairs_are_listed_by_many_tasks(spark):
     pairs = unrated_items(working, working).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in pairs) == 100 * 40_000 - 40_000
     assert max(r["count"] for r in pairs) < 3_000_000
+
+
+def test_scores_with_the_candidates(spark):
+    working = spark.range(300).selectExpr("id % 7 as user_id", "id % 60 as item_id", "3.0D as rating")
+    users = spark.range(6).selectExpr("id as user_id", "id / 3 - 1 as bias")
+    items = spark.range(55).selectExpr("id as item_id", "id / 20 - 1 as bias")
+    model = RatingModel("als", 3.2, 1.0, 5.0, users, items, 1)
+    got = score_unrated(model, working, working, items_per_block=9)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, score_candidates(model, unrated_items(working, working)).collect()))
