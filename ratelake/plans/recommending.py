@@ -251,7 +251,7 @@ def write_predictions_frame(spark: SparkSession, data_dir: str, users: list[int]
         else default_users(fitted.base)
     )
     targets = targets.join(fitted.model.users.select("user_id"), "user_id", "left_semi")
-    return R.score_candidates(fitted.model, R.unrated_items(fitted.base, targets))
+    return R.score_unrated(fitted.model, fitted.base, targets)
 
 
 _SCORED_NEW = _ALS_WORKING + f""", cand AS (SELECT t.user_id, i.item_id FROM (SELECT DISTINCT user_id FROM kept) t
