@@ -1,10 +1,10 @@
 """Finding licence notices in text with a trained paragraph classifier.
 
 Each line of a document is a paragraph.  A multinomial logistic regression over
-sparse word pairs, fitted on the notices below and on lines of the corpus that
-hold none, names the licence family.  How sure it must be is calibrated: no more
-than ``FALSE_ALARMS`` of the other lines may pass.  A named paragraph counts only
-if a comparison with the family's notices confirms it.
+sparse word pairs, fitted on the notices below and on all lines of the corpus that
+share some pairs with them but hold none, names the licence family.  How sure it
+must be is calibrated: no more than ``FALSE_ALARMS`` of the other lines may pass.
+A named paragraph counts only if a comparison with the family's notices confirms it.
 
 Everything is built of DataFrame functions and Spark's own estimators.
 """
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from ratelake.llm.common import read_table, written
 
-#: Lines of the corpus that the classifier learns as "no licence", and as many to calibrate it.
-SAMPLED_LINES = 2_000
+#: The most that all lines without a licence weigh together, in notices, so that a large corpus doesn't drown these.
+LINES_WEIGHT = 2_000.0
 FALSE_ALARMS = 0.001
 #: Word pairs that a paragraph must share with a notice, and the share of either that they must make up.
 LEAST_PAIRS = 3
@@ -132,7 +132,7 @@ class LicenseClassifier:
 
 
 def fit(notices: DataFrame, others: DataFrame) -> LicenseClassifier:
-    """Fit on ``notices`` and on ``others``: the ``pairs`` of lines without a licence.
+    """Fit on ``notices`` and on ``others``: the ``pairs`` of all lines without a licence.
 
     Half of ``others`` calibrates the cutoff.  Parts of notices are learnt too,
     because texts often quote only some of one.
@@ -143,9 +143,11 @@ def fit(notices: DataFrame, others: DataFrame) -> LicenseClassifier:
     whole = notices.select(number.cast("double").alias("label"), "pairs")
     learnt = F.xxhash64("pairs") % 2 == 0
     nothing = notices.limit(1).select(F.lit(0.0).alias("label"), F.array().cast("array<string>").alias("pairs"))
-    rows = whole.union(parts).union(nothing).union(others.where(learnt).select(F.lit(0.0).alias("label"), "pairs"))
+    weight = F.lit(min(1.0, LINES_WEIGHT / max(others.where(learnt).count(), 1)))
+    rows = whole.union(parts).union(nothing).withColumn("weight", F.lit(1.0)).union(
+        others.where(learnt).select(F.lit(0.0).alias("label"), "pairs", weight.alias("weight")))
     vectors = CountVectorizer(inputCol="pairs", outputCol="features", binary=True).fit(notices)
-    model = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.5, maxIter=60).fit(vectors.transform(rows).cache())
+    model = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.5, maxIter=60, weightCol="weight").fit(vectors.transform(rows).cache())
     classifier = LicenseClassifier(vectors, model, 0.5)
     alarms = classifier.probabilities(others.where(~learnt).select("pairs")).select(F.when(F.col("family") != UNKNOWN, F.col("score")).otherwise(0.0).alias("score"))
     classifier.cutoff = max(0.5, alarms.select(F.percentile("score", 1 - FALSE_ALARMS)).first()[0] or 0.0)
@@ -164,7 +166,7 @@ def scan(docs: DataFrame) -> DataFrame:
     templates = notices.groupBy("family").agg(F.collect_list("pairs").alias("notices"))
     every = F.array(*(F.array(*map(F.lit, row["pairs"])) for row in notices.collect()))
     like = F.array_max(F.transform(every, lambda n: _likeness("pairs", "n_pairs", n)))
-    others = written(found.where(like < LEAST_SHARE / 2).select("pairs").orderBy(F.xxhash64("pairs", "doc_id")).limit(2 * SAMPLED_LINES), "other-lines")
+    others = written(found.where(like < LEAST_SHARE / 2).select("pairs"), "other-lines")
     classifier = fit(notices, others)
     named = classifier.probabilities(found).where((F.col("family") != UNKNOWN) & (F.col("score") >= classifier.cutoff))
     confirmed = F.exists("notices", lambda n: _likeness("pairs", "n_pairs", n) >= LEAST_SHARE)

@@ -250,3 +250,12 @@ def test_cutoffs_hold_their_risk(spark):
 
 def test_license_notices(docs):
     assert {r["doc_id"]: r["licenses"] for r in licenses.scan(docs).collect()} == {17: ["mit"]}
+
+
+def test_license_classifier_learns_from_every_line(spark, monkeypatch):
+    lines = [f"you may not use path {n} of this old park as a way to town {n}" for n in range(4500)]
+    docs = spark.createDataFrame([(n, f"{line}\n{lines[0]}\nReleased under the MIT License.") for n, line in enumerate(lines)], "doc_id long, text string")
+    learnt, fit = [], licenses.fit
+    monkeypatch.setattr(licenses, "fit", lambda notices, others: learnt.append(others.count()) or fit(notices, others))
+    assert {r["licenses"][0] for r in licenses.scan(docs).collect()} == {"mit"}
+    assert learnt == [9000]
