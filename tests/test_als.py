@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ratelake.models import als
+from ratelake.models.als_blocks import fit_epochs
 from ratelake.plans.common import load_base
 
 
@@ -39,3 +40,23 @@ def test_hot_keys_are_salted_and_copy_is_not_reshuffled(spark, odd):
     assert not any("Exchange" in line for line in lines[join:scan])
     copy.release()
     base.unpersist()
+
+
+def test_all_epochs_in_one_stage_match_joins(spark, odd):
+    base = load_base(spark, odd)
+    fitted = fit_epochs(base, [1, 6], n_blocks=4)
+    for epochs, model in fitted.models.items():
+        expected = als.fit_als(base, epochs, broadcast_rows=1000)
+        for got, want in zip(_biases(model), _biases(expected)):
+            assert got.keys() == want.keys() and max(abs(got[k] - want[k]) for k in want) < 1e-12
+    assert 0 < fitted.seconds[1] < fitted.seconds[6]
+
+
+def test_fit_has_as_many_jobs_for_many_epochs_as_for_one(spark, sf0001):
+    base, jobs = load_base(spark, sf0001), []
+    for epochs in (1, 40):
+        spark.sparkContext.setJobGroup(f"als-{epochs}", "")
+        als.fit_als(base, epochs)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"als-{epochs}")))
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs[0] == jobs[1]
