@@ -104,3 +104,27 @@ def test_models_beat_the_mean(spark):
         model = sgd.fit_sgd(df, 20, 0.02, n_factors=n_factors)
         scored = predict(model, df)
         assert scored.agg(rmse(scored)).first()[0] < base
+
+
+def test_runs_of_one_user_or_item_equal_the_plain_loop():
+    rng = np.random.default_rng(4)
+    user, item = rng.integers(0, 150, 3000), rng.integers(0, 120, 3000)
+    user[:900], item[900:1700] = 3, 7  # a user with repeated pairs, and an item, that have very many ratings
+    item[:300] = 5
+    mix = rng.permutation(3000)
+    user, item, rating = user[mix], item[mix], rng.integers(1, 11, 3000) / 2
+    cell = sgd.layout(user, item, rating, True)
+    assert sorted(zip(cell.user, cell.item, cell.rating)) == sorted(zip(user, item, rating))
+    assert len(cell.kinds) < 600 and set(cell.kinds) == {sgd.LEVEL, sgd.USER_RUN, sgd.ITEM_RUN, sgd.PAIR_RUN}
+    rates, reg = np.array([0.02, 0.005]), 0.02
+    p, q = rng.normal(0, 0.1, (150, 2, 7)), rng.normal(0, 0.1, (120, 2, 7))
+    p[:, :, 1] = q[:, :, 0] = 1
+    p1, q1 = p.copy(), q.copy()
+    sgd.update_factors(cell, 3.5, rates, reg, p1, q1)
+    for u, i, r in zip(cell.user, cell.item, cell.rating):
+        for t, lr in enumerate(rates):
+            x, y = p[u, t].copy(), q[i, t].copy()
+            e = r - 3.5 - x @ y
+            p[u, t], q[i, t] = x + lr * (e * y - reg * x), y + lr * (e * x - reg * y)
+            p[u, t, 1] = q[i, t, 0] = 1
+    assert np.allclose(p, p1, atol=1e-10) and np.allclose(q, q1, atol=1e-10)
