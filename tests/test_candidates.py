@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from random import Random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ratelake.models.model import RatingModel
+from ratelake.operators import recommend as R
 from ratelake.operators.recommend import cap_candidates, score_candidates, score_unrated, unrated_items
 
 
@@ -55,3 +59,24 @@ def test_scores_with_the_candidates(spark):
     model = RatingModel("als", 3.2, 1.0, 5.0, users, items, 1)
     got = score_unrated(model, working, working, items_per_block=9)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, score_candidates(model, unrated_items(working, working)).collect()))
+
+
+def test_blocks_are_ranked_a_few_users_at_a_time():
+    draw = np.random.default_rng(2)
+    n_users, n_items = 3000, 5000
+    users = pd.DataFrame({"kind": 0, "user_id": np.arange(n_users), "item_id": 0, "u_bias": draw.normal(0, 1, n_users), "u_factors": list(draw.normal(0, 0.5, (n_users, 3)))})
+    rated = pd.DataFrame({"kind": 1, "user_id": np.repeat(np.arange(n_users), 4), "item_id": draw.integers(0, n_items, 4 * n_users), "u_bias": 0.0, "u_factors": None})
+    items = pd.DataFrame({"i_item": draw.permutation(n_items), "i_bias": draw.normal(0, 1, n_items), "i_factors": list(draw.normal(0, 0.5, (n_items, 3)))})
+    tracemalloc.start()
+    found = R._block_ranker(3.5, 0.5, 5.0, 10)(pd.concat([users, rated]), items)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * n_users * n_items  # less than one table of all scores
+    items = items.sort_values("i_item")
+    for user in range(0, n_users, 300):
+        raw = 3.5 + users["u_bias"][user] + items["i_bias"].to_numpy() + np.stack(items["i_factors"]) @ users["u_factors"][user]
+        score = np.round(np.clip(raw, 0.5, 5.0), 6)
+        score[rated["item_id"][rated["user_id"] == user]] = -np.inf
+        best = np.lexsort((np.arange(n_items), -score))[:10]
+        mine = found[found["user_id"] == user]
+        assert mine["item_id"].tolist() == best.tolist() and np.allclose(mine["prediction"], score[best])
