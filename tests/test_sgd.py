@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,3 +129,21 @@ def test_runs_of_one_user_or_item_equal_the_plain_loop():
             p[u, t], q[i, t] = x + lr * (e * y - reg * x), y + lr * (e * x - reg * y)
             p[u, t, 1] = q[i, t, 0] = 1
     assert np.allclose(p, p1, atol=1e-10) and np.allclose(q, q1, atol=1e-10)
+
+
+def test_a_task_holds_the_ratings_of_one_step(tmp_path):
+    start = sgd.Exchange(f"file://{tmp_path}")
+    for block in (2, 3):
+        start.save(f"start-{block}", ids=np.arange(50), parts=np.array(0))
+    user = np.arange(400) % 20
+    rows = pa.table({"step": np.repeat(np.array([0, 1], np.int32), 200), "hot": np.zeros(400, bool), "user_id": user, "item_id": np.arange(400) % 50, "rating": np.arange(400) / 2})
+    sgd._save_cells(iter(rows.to_batches(max_chunksize=150)), start, start, 0, 2, np.arange(20), np.zeros(0, np.int64), False)
+    for step in (0, 1):
+        cell = sgd.Cell(**start.load(f"cell-0-{step}"))
+        part = slice(200 * step, 200 * step + 200)
+        assert cell.user.tolist() == user[part].tolist() and cell.rating.tolist() == (np.arange(400) / 2)[part].tolist()
+
+
+def test_fitted_vectors_leave_a_task_in_parts():
+    parts = list(sgd._rows("u", np.arange(12_000), np.ones((12_000, 2, 5)), 0))
+    assert max(p.num_rows for p in parts) <= 5_000 and sum(p.num_rows for p in parts) == 24_000
