@@ -2,22 +2,26 @@
 
 For one user the score ``round(clip(mu + b_u + b_i))`` of a bias model never falls
 as ``b_i`` rises.  With the items sorted by bias, those at or above a score are
-the first so many, and a binary search finds how many.  All searches run side by
-side, each of their steps as one join on a position.  The user's rated items, which
-are no candidates, are then subtracted.  The work is a few rows per user, edge and
-genre, and one per rating, whatever the number of items.
+the first so many, and a binary search finds how many.  The sorted items are held in
+blocks: a search first finds its block by the blocks' lowest biases, then meets that
+block only.  How many of these first items carry a genre follows from their places.  The user's
+rated items, which are no candidates, are then subtracted.  The work is a few rows per user,
+edge and genre, and one per rating, whatever the number of items.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelake.functions.expressions import NO_GENRE, clip_score
-from ratelake.models.model import DEFAULT_BROADCAST_ROWS, RatingModel, maybe_broadcast, predict
+from ratelake.models.model import RatingModel, predict
 from ratelake.operators.indexing import dense_positions
 from ratelake.operators.recommend import distinct_pairs, target_users
-from ratelake.session import written
+from ratelake.session import tasks_for, written
 
 
 def _half(score: Column) -> Column:
@@ -32,22 +36,32 @@ def _with_genre(items: DataFrame, genres: DataFrame | None) -> DataFrame:
     return items.join(genres, "item_id", "left").withColumn("genre", tokens).drop("genres")
 
 
-def _first_with(model: RatingModel, searches: DataFrame, ranked: DataFrame, longest: int) -> DataFrame:
-    """Add ``found``: how many of the ``size`` items from position ``first`` on score at least ``edge``, or more if ``above``."""
-    score = clip_score(F.lit(model.mu) + F.col("bu") + F.col("at_bias"), model.min_rating, model.max_rating)
-    reached = F.when(F.col("above"), score > F.col("edge")).otherwise(score >= F.col("edge"))
-    kept = searches.columns
-    searches = searches.withColumn("found", F.lit(0).cast("long"))
-    for step in (1 << b for b in reversed(range(longest.bit_length()))):
-        further = F.col("found") + step
-        at = F.when(further <= F.col("size"), F.col("first") + further - 1)
-        searches = searches.withColumn("pos", at).join(ranked, "pos", "left").select(
-            *kept, F.when(F.col("at_bias").isNotNull() & reached, further).otherwise(F.col("found")).alias("found"))
-    return searches
+def _how_many(values: Column, holds: Callable[[Column], Column], longest: int) -> Column:
+    """How many of the first values hold, by binary search; none holds after one that does not."""
+    steps = F.array(*(F.lit(1 << b) for b in reversed(range(max(1, longest).bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda found, step: F.when(
+        (found + step <= F.size(values)) & holds(F.get(values, found + step - 1)), found + step).otherwise(found))
+
+
+def _by_genre(found: DataFrame, ranked: DataFrame, genres: DataFrame, per_block: int) -> DataFrame:
+    """Split ``found``, a number of first items, by genre: how many of them carry each token."""
+    block, place = F.floor(F.col("pos") / per_block), (F.col("pos") % per_block).cast("int")
+    held = written(_with_genre(ranked.select("item_id", "pos"), genres).groupBy(block.alias("block"), "genre").agg(
+        F.sort_array(F.collect_list(place)).alias("places")), "genre-places")
+    earlier = F.sum("size").over(Window.partitionBy("genre").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    ends = found.select(F.floor(F.col("found") / per_block).alias("block")).distinct()
+    sizes = held.select("block", "genre", F.size("places").alias("size")).unionByName(
+        ends.crossJoin(held.select("genre").distinct()).withColumn("size", F.lit(0))).groupBy("block", "genre").agg(F.sum("size").alias("size"))
+    lists = sizes.select("block", "genre", F.coalesce(earlier, F.lit(0)).alias("before")).join(held, ["block", "genre"], "left")
+    # Few rows meet, but each gives one per genre, so they are dealt out by what they become.
+    tasks = tasks_for(found.sparkSession, found.count() * held.select("genre").distinct().count())
+    placed = found.withColumn("block", F.floor(F.col("found") / per_block)).withColumn("rest", (F.col("found") % per_block).cast("int"))
+    return placed.repartition(tasks, "block").join(lists.repartition(tasks, "block"), "block").select(
+        "user_id", "edge", "above", "genre", (F.col("before") + _how_many(F.col("places"), lambda at: at < F.col("rest"), per_block)).alias("found"))
 
 
 def half_point_counts(model: RatingModel, working: DataFrame, targets: DataFrame, genres: DataFrame | None = None,
-                      broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                      per_block: int = 1_000) -> DataFrame:
     """Unrated items of each target user per half point of their score: ``user_id, half, genre, n, least, most``.
 
     ``least`` and ``most`` lie in the same half point as the lowest and highest
@@ -56,18 +70,31 @@ def half_point_counts(model: RatingModel, working: DataFrame, targets: DataFrame
     """
     if model.n_factors:
         raise ValueError("scores follow the items' biases only in a bias-only model")
-    listed = _with_genre(model.items.select("item_id", F.col("bias").alias("at_bias")), genres)
-    ranked = dense_positions(listed, [F.asc("genre"), F.desc("at_bias"), F.asc("item_id")], "pos")
-    lists = written(ranked.groupBy("genre").agg(F.min("pos").alias("first"), F.count("*").alias("size")), "ranked-lists")
-    total = lists.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("rows"), F.coalesce(F.max("size"), F.lit(0)).alias("longest")).first()
+    ranked = dense_positions(model.items.select("item_id", "bias"), [F.desc("bias"), F.asc("item_id")], "pos")
+    blocks = written(ranked.groupBy(F.floor(F.col("pos") / per_block).alias("block")).agg(
+        F.sort_array(F.collect_list("bias"), asc=False).alias("biases")), "bias-blocks")
+    n_items, n_blocks = blocks.agg(F.coalesce(F.sum(F.size("biases")), F.lit(0)), F.count("*")).first()
+    lowest = blocks.agg(F.sort_array(F.collect_list(F.array_min("biases")), asc=False).alias("lowest"))
+
+    def reached(search: Column) -> Callable[[Column], Column]:
+        def holds(bias: Column) -> Column:
+            score = clip_score(F.lit(model.mu) + F.col("bu") + bias, model.min_rating, model.max_rating)
+            return (score > search["edge"]) | (~search["above"] & (score == search["edge"]))
+
+        return holds
 
     t = target_users(targets)
-    edges = F.sequence(F.floor(F.lit(model.min_rating) * 2).cast("int"), F.floor(F.lit(model.max_rating) * 2).cast("int"))
-    searches = model.users.join(t, "user_id", "left_semi").select(
-        "user_id", F.col("bias").alias("bu"), F.explode(edges).alias("edge")).withColumn("edge", F.col("edge") / 2).withColumn(
-        "above", F.explode(F.array(F.lit(False), F.lit(True)))).join(lists)
-    found = _first_with(model, searches, maybe_broadcast(ranked.select("pos", "at_bias"), total["rows"], broadcast_rows), total["longest"])
-    found = written(found, "found")
+    edges = range(math.floor(model.min_rating * 2), math.floor(model.max_rating * 2) + 1)
+    searches = F.array(*(F.struct(F.lit(edge / 2).alias("edge"), F.lit(above).alias("above")) for edge in edges for above in (False, True)))
+    # Whole blocks first, then the items of the block where the scores fall below the edge.
+    passed = F.transform(searches, lambda search: F.struct(
+        search["edge"].alias("edge"), search["above"].alias("above"), _how_many(F.col("lowest"), reached(search), n_blocks).cast("long").alias("block")))
+    met = model.users.join(t, "user_id", "left_semi").select("user_id", F.col("bias").alias("bu")).crossJoin(F.broadcast(lowest)).select(
+        "user_id", "bu", F.explode(passed).alias("search")).select("user_id", "bu", "search.*")
+    within = _how_many(F.col("biases"), reached(F.struct("edge", "above")), per_block)
+    found = written(met.join(blocks, "block", "left").select(
+        "user_id", "edge", "above", (F.least(F.col("block") * per_block, F.lit(n_items)) + within).alias("found")), "found")
+    found = found.withColumn("genre", F.lit("")) if genres is None else written(_by_genre(found, ranked, genres, per_block), "found-by-genre")
 
     # A half point has the items from its edge on, less those from the next edge on.
     from_edge = found.where("not above").select("user_id", "genre", F.explode(F.array(

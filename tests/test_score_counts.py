@@ -29,3 +29,6 @@ def test_histograms_equal_scoring_every_pair(spark, n_items):
     assert rows(R.histogram_of(half_point_counts(model, working, users))) == rows(R.prediction_histogram(scored))
     counts = half_point_counts(model, working, users, genres)
     assert rows(R.genre_histogram_of(counts)) == rows(R.genre_histogram(scored, genres))
+    for per_block in (1, 4):  # searches end in many blocks, on their edges and behind the last one
+        assert rows(half_point_counts(model, working, users, genres, per_block)) == rows(counts)
+        assert rows(half_point_counts(model, working, users, None, per_block)) == rows(half_point_counts(model, working, users))
