@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ratelake.models.model import RatingModel
+from ratelake.models.model import RatingModel, maybe_broadcast
 from ratelake.operators import recommend as R
 from ratelake.operators.recommend import cap_candidates, score_candidates, score_unrated, unrated_items
 
@@ -80,3 +80,23 @@ def test_blocks_are_ranked_a_few_users_at_a_time():
         best = np.lexsort((np.arange(n_items), -score))[:10]
         mine = found[found["user_id"] == user]
         assert mine["item_id"].tolist() == best.tolist() and np.allclose(mine["prediction"], score[best])
+
+
+def test_only_the_first_items_are_broadcast(spark):
+    random = Random(5)
+    items = spark.createDataFrame([(i, random.randrange(-8, 8) / 4) for i in range(60)], "item_id long, bias double")
+    users = spark.createDataFrame([(u, random.randrange(-16, 16) / 4) for u in range(9)], "user_id long, bias double")
+    working = spark.createDataFrame([(u, i, 3.0) for u in range(9) for i in range(60) if random.random() < u / 9], "user_id long, item_id long, rating double")
+    model = RatingModel("als", 2.75, 0.5, 5.0, users, items, 1)
+    every = R.rank_top(score_candidates(model, users.select("user_id").crossJoin(items.select("item_id")).join(working, ["user_id", "item_id"], "left_anti")), 4)
+    want = sorted(map(tuple, every.select("user_id", "rank", "item_id", "prediction").collect()))
+    for broadcast_rows in (0, 5, 59, 60):
+        assert sorted(map(tuple, R.top_n_bias(model, users, working, 4, broadcast_rows).collect())) == want
+
+
+def test_a_large_table_is_not_broadcast_for_its_small_files(spark):
+    """Spark by itself broadcasts what takes up little room on disk."""
+    small = spark.range(100).withColumnRenamed("id", "item_id")
+    for n_rows, joined in ((1000, "BroadcastHashJoin"), (1001, "SortMergeJoin")):
+        plan = small.join(maybe_broadcast(small, n_rows, 1000), "item_id")._jdf.queryExecution().executedPlan().toString()
+        assert joined in plan
