@@ -176,7 +176,7 @@ def top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     fitted = fit_on_working_set(spark, data_dir)
     top = R.top_n_bias(fitted.model, fitted.kept, fitted.training, n)
     items = load_items(spark, data_dir).select("item_id", F.col("title").alias("name"), "genres")
-    return top.join(items, "item_id", "left").select("user_id", "rank", "item_id", "name", "genres", "prediction")
+    return top.join(items.hint("merge"), "item_id", "left").select("user_id", "rank", "item_id", "name", "genres", "prediction")
 
 
 TOP_N_SQL = _ALS_WORKING + _top_sql(
