@@ -33,7 +33,7 @@ def _with_genre(items: DataFrame, genres: DataFrame | None) -> DataFrame:
     if genres is None:
         return items.withColumn("genre", F.lit(""))
     tokens = F.explode(F.array_distinct(F.coalesce("genres", F.array(F.lit(NO_GENRE)))))
-    return items.join(genres, "item_id", "left").withColumn("genre", tokens).drop("genres")
+    return items.join(genres.hint("merge"), "item_id", "left").withColumn("genre", tokens).drop("genres")
 
 
 def _how_many(values: Column, holds: Callable[[Column], Column], longest: int) -> Column:
@@ -104,6 +104,8 @@ def half_point_counts(model: RatingModel, working: DataFrame, targets: DataFrame
     rated = _with_genre(predict(model, distinct_pairs(working.join(t, "user_id", "left_semi"))), genres).select(
         "user_id", "genre", _half(F.col("prediction")).alias("half"), F.lit(-1).cast("long").alias("n"),
         F.when(F.col("prediction") > _half(F.col("prediction")), -1).otherwise(0).cast("long").alias("inside"))
-    counts = from_edge.unionByName(above_edge).unionByName(rated).groupBy("user_id", "half", "genre").agg(F.sum("n").alias("n"), F.sum("inside").alias("inside"))
+    # The found numbers take up little room as files, so few tasks would read them and hold all their groups.
+    tasks = tasks_for(found.sparkSession, 2 * found.count())
+    counts = from_edge.unionByName(above_edge).unionByName(rated).repartition(tasks, "user_id").groupBy("user_id", "half", "genre").agg(F.sum("n").alias("n"), F.sum("inside").alias("inside"))
     return counts.where("n > 0").select(
         "user_id", "half", "genre", "n", F.col("half").alias("least"), F.when(F.col("inside") > 0, F.col("half") + 0.25).otherwise(F.col("half")).alias("most"))
