@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from random import Random
 
+from ratelake.operators import core
 from ratelake.operators.core import core_ratings
 
 SCHEMA = "user_id long, item_id long, rating double"
@@ -37,3 +38,15 @@ def test_core_matches_single_removals(spark):
     assert sorted(map(tuple, core_ratings(got, 5).collect())) == want
     assert core_ratings(ratings, 1000).count() == 0
     assert core_ratings(ratings.limit(0)).count() == 0
+
+
+def test_few_users_and_items_fall_out_without_moving_the_pairs(spark, monkeypatch):
+    ratings = spark.createDataFrame([(u, i, 3.0) for u in range(9) for i in range(9)] + [(99, 1, 3.0), (99, 77, 3.0)], SCHEMA)
+    plans = []
+    keep = core.written
+    monkeypatch.setattr(core, "written", lambda df, purpose: plans.append((purpose, df._jdf.queryExecution().executedPlan().toString())) or keep(df, purpose))
+    for broadcast_rows in (1, 0):
+        plans.clear()
+        assert core_ratings(ratings, 5, broadcast_rows).count() == 81
+        moved = [("SortMergeJoin" in plan) for purpose, plan in plans[1:] if purpose == "core-pairs"]
+        assert moved and any(moved) == (broadcast_rows == 0)
