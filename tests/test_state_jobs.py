@@ -113,6 +113,14 @@ def test_csv_export_round_trip_keeps_odd_text(spark):
         assert fh.readline().strip() == "user_id,item_id,rating,name,genre"
 
 
+def test_csv_files_do_not_grow_with_the_data(spark):
+    path = os.path.join(tempfile.mkdtemp(), "out")
+    store.write_csv(spark.range(1000).coalesce(1), path, rows_per_file=300)
+    files = [f for f in os.listdir(path) if f.endswith(".csv")]
+    assert len(files) == 4
+    assert sorted(r["id"] for r in store.read_csv(spark, path, "id long").collect()) == list(range(1000))
+
+
 def test_streams_restart_without_double_counting(spark):
     folder = tempfile.mkdtemp(prefix="stream-in-")
     schema = "user_id bigint, item_id bigint, rating double, rated_at timestamp, loaded_at timestamp, source string"
