@@ -51,6 +51,22 @@ def test_settings_of_a_round_are_trained_together(spark, sf0001):
             assert 1 <= epochs <= 100 and 0.001 <= lr <= 0.02 and seconds > 0
 
 
+def test_requested_models_of_an_algorithm_share_a_fit(spark, sf0001, monkeypatch):
+    data = evaluating.SplitData(spark, sf0001)
+    fits = []
+    for name in ("fit_epochs", "fit_settings"):
+        monkeypatch.setattr(tuning, name, lambda *args, fit=getattr(tuning, name), **options: fits.append(fit) or fit(*args, **options))
+    settings = [(3, 0.01), (1, 0.005), (3, 0.002)]
+    for alg, expected in (("als", 1), ("sgd", 2)):
+        fits.clear()
+        found = dict(tuning.fit_together(alg, data.train, settings, data.min_rating, data.max_rating, at_once=2))
+        assert len(fits) == expected and sorted(found) == [0, 1, 2]
+        for n, (epochs, lr) in enumerate(settings):
+            alone = tuning.fit_by_name(alg, data.train, epochs, lr, data.min_rating, data.max_rating)
+            assert (found[n].alg, found[n].n_epochs, found[n].lr) == (alg, epochs, lr)
+            assert abs(evaluating.test_rmse(found[n], data.test) - evaluating.test_rmse(alone, data.test)) < 1e-9
+
+
 def test_winner_of_the_search_recommends(spark, sf0001, monkeypatch, tmp_path):
     from ratelake.plans.common import load_base, load_kept
     from ratelake.sources import store
